@@ -90,6 +90,11 @@ FROM x
 
 INGEST_FEED_RESULTS_SQL = f"SELECT * EXCLUDE (load_ts) FROM ({FEED_RESULT_ROWS_SQL})"
 
+# The continuously flattened table holds the same rows as the batch ingest.
+STREAM_FLATTEN_RESULTS_SQL = (
+    f"SELECT series, season, round, driverId, position, points, status FROM ({FEED_RESULT_ROWS_SQL})"
+)
+
 
 # ---- pit stops --------------------------------------------------------------
 
