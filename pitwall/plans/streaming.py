@@ -4,18 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.session import checkpoint_dir, run_folder, warehouse_dir
+from pitwall.session import checkpoint_dir, ensure_checkpoint_dir, run_folder, warehouse_dir
 from pitwall.streaming.results_stream import read_stream_landed, start_results_stream
 
 STREAM_COLUMNS = ["series", "season", "round", "driverId", "position", "points", "status"]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the session's checkpoint folder; name one only when none is set."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-
-
 def stream_flatten_results_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the feed document table through the flattener and read the result.
 

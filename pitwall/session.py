@@ -65,6 +65,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make reliable checkpoints use the session's folder; name one only if unset."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    return spark.sparkContext.getCheckpointDir()
+
+
 def run_folder(base: str, name: str) -> str:
     """A new folder name under `base` for one run of a job; never reused."""
     return f"{base}/{name}/run={uuid.uuid4().hex}"

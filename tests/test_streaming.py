@@ -8,7 +8,7 @@ import tempfile
 import duckdb
 
 from pitwall.operators.flatten import flatten_race_results
-from pitwall.plans.streaming import ensure_checkpoint_dir
+from pitwall.session import ensure_checkpoint_dir
 from pitwall.sources.landed import read_landed
 from pitwall.streaming.results_stream import read_stream_landed, start_results_stream
 
