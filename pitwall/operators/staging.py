@@ -9,9 +9,11 @@ stay, and de-duplication belongs to the core tables.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall.functions import parse_date, parse_double, parse_int, time_to_seconds
 
@@ -39,6 +41,21 @@ def project_derived_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataF
     return df.withColumns(dict(exprs))
 
 
+def union_all_seasons(tables: Mapping[str | int, DataFrame], tag: str | None = None) -> DataFrame:
+    """Stack per-season tables by column name, keeping duplicates.
+
+    With `tag`, each table's key is added as a text column of that name, as
+    staging does with the source table's year.
+    """
+    frames = [df if tag is None else project_literal_tag(df, tag, str(k)) for k, df in tables.items()]
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def union_literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType | str) -> DataFrame:
+    """A relation from literal rows; a NULL takes the column's declared type."""
+    return spark.createDataFrame(rows, schema)
+
+
 def season_text(col: str = "season") -> Column:
     return F.col(col).cast("string")
 

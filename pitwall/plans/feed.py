@@ -19,7 +19,10 @@ from pitwall.plans import sqltext as q
 from pitwall.session import run_folder, warehouse_dir
 from pitwall.sources import feed as fd
 from pitwall.sources.landed import FEED_DOCUMENT, RACE_RESULT, read_landed
-from pitwall.sources.sinks import materialize_view, sink_parquet_partitioned
+from pitwall.operators.lake import lake_race_results
+from pitwall.plans.lake import MONTH_PARTITIONS, lake_results_sql, write_lake
+from pitwall.sources import files
+from pitwall.sources.sinks import materialize_view, sink_json, sink_parquet_partitioned
 
 SEASON_PARTITIONS = ["series", "season"]
 
@@ -96,6 +99,30 @@ STREAM_FLATTEN_RESULTS_SQL = (
 )
 
 
+def feed_results_lake(feed_documents: DataFrame, folder: str) -> DataFrame:
+    """Land feed results through JSON Lines and CSV into the monthly lake.
+
+    The exchange formats of the original ingest are kept as steps: flattened
+    records are written as JSON Lines, converted to CSV with a header, read
+    back binding columns by header name, typed, and written partitioned by
+    (year, month). Each step writes under `folder`, which must be new.
+    """
+    spark = feed_documents.sparkSession
+    rows = flatten.flatten_race_results(feed_documents).select(*flatten.RESULT_COLUMNS, "load_ts")
+    sink_json(rows, f"{folder}/json")
+    files.convert_json_to_csv(spark, f"{folder}/json", f"{folder}/csv", rows.schema)
+    landed = files.scan_csv_typed(spark, f"{folder}/csv", rows.schema)
+    return write_lake(lake_race_results(landed), f"{folder}/lake", MONTH_PARTITIONS)
+
+
+def feed_results_lake_job(spark: SparkSession, root: str) -> DataFrame:
+    """Feed results landed through JSON, CSV and typing into the monthly lake."""
+    return feed_results_lake(read_feed(spark, root), run_folder(f"{warehouse_dir(spark)}/exchange", "race_result"))
+
+
+FEED_RESULTS_LAKE_SQL = lake_results_sql(f"({FEED_RESULT_ROWS_SQL})")
+
+
 # ---- pit stops --------------------------------------------------------------
 
 

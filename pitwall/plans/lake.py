@@ -44,14 +44,20 @@ def lake_race_results_job(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
-LAKE_RACE_RESULTS_SQL = (
-    "SELECT raceResultId, series, driverId, season, round, raceName, driverName, constructorId, constructorName, "
-    f"{q.sql_int('grid')} AS grid, {q.sql_int('position')} AS position, {q.sql_double('points')} AS points, "
-    f"status, {q.sql_int('laps')} AS laps, {q.sql_int('fastest_rank')} AS fastest_rank, "
-    f"{q.sql_int('fastest_lap')} AS fastest_lap, {q.sql_seconds('fastest_time')} AS fastest_time, "
-    f"{q.sql_double('fastest_speed')} AS fastest_speed, load_ts, {q.sql_date('date')} AS race_date, "
-    f"year({q.sql_date('date')}) AS year, month({q.sql_date('date')}) AS month FROM race_result"
-)
+def lake_results_sql(source: str) -> str:
+    """Reference SQL of the typed result lake over any landed-result relation."""
+    return (
+        "SELECT raceResultId, series, driverId, season, round, raceName, driverName, constructorId, "
+        f"constructorName, {q.sql_int('grid')} AS grid, {q.sql_int('position')} AS position, "
+        f"{q.sql_double('points')} AS points, status, {q.sql_int('laps')} AS laps, "
+        f"{q.sql_int('fastest_rank')} AS fastest_rank, {q.sql_int('fastest_lap')} AS fastest_lap, "
+        f"{q.sql_seconds('fastest_time')} AS fastest_time, {q.sql_double('fastest_speed')} AS fastest_speed, "
+        f"load_ts, {q.sql_date('date')} AS race_date, year({q.sql_date('date')}) AS year, "
+        f"month({q.sql_date('date')}) AS month FROM {source}"
+    )
+
+
+LAKE_RACE_RESULTS_SQL = lake_results_sql("race_result")
 
 
 def lake_race_schedule_job(spark: SparkSession, root: str) -> DataFrame:
