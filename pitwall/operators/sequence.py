@@ -32,17 +32,19 @@ def number_elements(
     n = F.coalesce(F.size(F.col(elements)), F.lit(0))
     sized = docs.withColumn("_n", F.greatest(n, F.lit(0)).cast("bigint"))
     if order_keys:
+        # NULL keys (e.g. a document without a round) sort last and still join.
         earlier = (
             Window.partitionBy(*partition_keys)
-            .orderBy(*order_keys)
+            .orderBy(*[F.asc_nulls_last(k) for k in order_keys])
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        offsets = sized.select(*partition_keys, *order_keys, "_n").select(
-            *partition_keys,
-            *order_keys,
+        keys = partition_keys + order_keys
+        offsets = sized.select(
+            *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
         )
-        sized = sized.join(offsets, partition_keys + order_keys, "inner")
+        cond = [sized[k].eqNullSafe(offsets[f"_k{i}"]) for i, k in enumerate(keys)]
+        sized = sized.join(offsets, cond, "inner").drop(*[f"_k{i}" for i in range(len(keys))])
     else:
         sized = sized.withColumn("_offset", F.lit(0).cast("bigint"))
     keep = [c for c in sized.columns if c not in (elements, "_n", "_offset")]

@@ -78,7 +78,8 @@ FEED_RESULT_ROWS_SQL = f"""
 WITH d AS ({_latest('results', 'series, season, round')}),
 r AS (SELECT series, season, round, fetched_at, {_unnest('body', '$.MRData.RaceTable.Races', 'race', 'rpos')} FROM d),
 x AS (SELECT series, season, round, fetched_at, race, rpos, {_unnest('race', '$.Results', 'x', 'xpos')} FROM r)
-SELECT CAST(row_number() OVER (PARTITION BY series, season ORDER BY round, rpos, xpos) AS INTEGER) AS raceResultId,
+SELECT CAST(row_number() OVER (PARTITION BY series, season ORDER BY round ASC NULLS LAST, rpos, xpos) AS INTEGER)
+    AS raceResultId,
   series, {_na('x', '$.Driver.driverId')} AS driverId, season, round,
   {_na('race', '$.raceName')} AS raceName, {_na('race', '$.date')} AS date,
   concat_ws(' ', {_na('x', '$.Driver.givenName')}, {_na('x', '$.Driver.familyName')}) AS driverName,
@@ -139,7 +140,8 @@ WITH d AS ({_latest('pitstops', 'series, season, round, page_offset')}),
 r AS (SELECT series, season, round, page_offset, {_unnest('body', '$.MRData.RaceTable.Races', 'race', 'rpos')} FROM d),
 p AS (SELECT series, season, round, page_offset, race, rpos, {_unnest('race', '$.PitStops', 'p', 'ppos')} FROM r),
 k AS (SELECT * FROM p WHERE {_STOP_OK})
-SELECT CAST(row_number() OVER (PARTITION BY series, season ORDER BY round, page_offset, rpos, ppos) AS INTEGER)
+SELECT CAST(row_number() OVER (PARTITION BY series, season ORDER BY round ASC NULLS LAST, page_offset ASC NULLS LAST,
+                                   rpos, ppos) AS INTEGER)
     AS pitstopId,
   series, season, round, {_na('race', '$.raceName')} AS raceName, {_na('race', '$.date')} AS date,
   {_na('race', '$.Circuit.circuitId')} AS circuitId, {_js('p', '$.driverId')} AS driverId,

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.operators.flatten import RESULT_COLUMNS, flatten_race_results
+from pitwall.operators.joins import join_null_safe
 
 FEED_SCHEMA = (
     "doc_id bigint, series string, season int, round int, endpoint string, page_offset int, "
@@ -49,7 +50,7 @@ def with_element_index(rows: DataFrame) -> DataFrame:
     order, so the position is the id minus the round's first id, plus one.
     """
     first = rows.groupBy(*ROUND).agg(F.min("raceResultId").alias("_first"))
-    out = rows.join(first, ROUND)
+    out = join_null_safe(rows, first, ROUND)
     return out.withColumn("element_index", (F.col("raceResultId") - F.col("_first") + 1).cast("int")).drop("_first")
 
 
@@ -60,9 +61,13 @@ def renumber(rows: DataFrame) -> DataFrame:
     one row per round, so no window spans a whole season of rows.
     """
     per_round = rows.groupBy(*ROUND).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("series", "season").orderBy("round").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy("series", "season")
+        .orderBy(F.asc_nulls_last("round"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     offsets = per_round.select(*ROUND, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    out = rows.join(offsets, ROUND)
+    out = join_null_safe(rows, offsets, ROUND)
     new_id = (F.col("_offset") + F.col("element_index")).cast("int")
     return out.withColumn("raceResultId", new_id).select(*rows.columns)
 
@@ -72,12 +77,12 @@ def merge_batch(landed: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
     incoming = batch_rows.select(*LANDED_COLUMNS)
     if landed is not None:
         seasons = incoming.select("series", "season").distinct()
-        current = landed.select(*LANDED_COLUMNS).join(seasons, ["series", "season"], "left_semi")
+        current = join_null_safe(landed.select(*LANDED_COLUMNS), seasons, ["series", "season"], "left_semi")
         both = current.unionByName(incoming)
     else:
         both = incoming
     winners = both.groupBy(*ROUND).agg(F.max(F.struct("load_ts", "doc_id")).alias("_win"))
-    kept = both.join(winners, ROUND).filter(
+    kept = join_null_safe(both, winners, ROUND).filter(
         (F.col("load_ts") == F.col("_win.load_ts")) & (F.col("doc_id") == F.col("_win.doc_id"))
     ).drop("_win").dropDuplicates(["series", "season", "round", "doc_id", "element_index"])
     return renumber(kept)

@@ -68,3 +68,17 @@ def test_stream_stop_midway_and_resume(spark, mid_root):
     got = _rows(read_stream_landed(spark, landed))
     want = _rows(flatten_race_results(read_landed(spark, mid_root, "feed_document")))
     assert got == want
+
+
+def test_stream_on_odd_rows_equals_batch_ingest(spark):
+    from tests.conftest import data_root
+
+    root = os.path.join(data_root(), "odd")
+    ensure_checkpoint_dir(spark)
+    src, _ = _split_feed(root, 3)
+    base = tempfile.mkdtemp(prefix="pitwall-stream-")
+    q = start_results_stream(spark, src, f"{base}/landed", f"{base}/checkpoint", max_files_per_trigger=1)
+    q.awaitTermination()
+    got = _rows(read_stream_landed(spark, f"{base}/landed"))
+    want = _rows(flatten_race_results(read_landed(spark, root, "feed_document")))
+    assert got == want
