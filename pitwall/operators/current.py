@@ -41,13 +41,18 @@ def latest_per_key(
     keys: list[str],
     newest: str,
     then_smallest: list[str] = (),
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """One row per key: latest `newest`, ties by the smallest `then_smallest`.
 
-    Output columns keep the input order. Rows equal in every ordering column
-    are interchangeable only if they are exact repeats, which the callers'
-    tie-breaks guarantee.
+    Output columns keep the input order. Pass `columns` to carry only those
+    (plus the keys and ordering columns): the picked row travels as one
+    struct, which Catalyst cannot prune, so naming the columns is what keeps
+    the Parquet scan to them.
     """
+    if columns is not None:
+        wanted = set(keys) | {newest} | set(then_smallest) | set(columns)
+        df = df.select(*[c for c in df.columns if c in wanted])
     rest = [c for c in df.columns if c not in keys]
     order = F.struct(
         (-epoch_micros(df, newest)).alias("_newest"),
@@ -61,27 +66,27 @@ RESULT_KEY = ["series", "season", "round", "driverId"]
 STOP_KEY = ["series", "season", "round", "driverId", "stop"]
 
 
-def current_results(race_result: DataFrame) -> DataFrame:
+def current_results(race_result: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Current row per race entry (series, season, round, driverId).
 
     Latest load_ts wins; ties go to the smallest raceResultId, then the
     smallest status text. Exact repeats collapse to one row.
     """
-    return latest_per_key(race_result, RESULT_KEY, "load_ts", ["raceResultId", "status"])
+    return latest_per_key(race_result, RESULT_KEY, "load_ts", ["raceResultId", "status"], columns)
 
 
-def current_stops(pit_stop: DataFrame) -> DataFrame:
+def current_stops(pit_stop: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Current row per stop (series, season, round, driverId, stop)."""
-    return latest_per_key(pit_stop, STOP_KEY, "load_ts", ["pitstopId"])
+    return latest_per_key(pit_stop, STOP_KEY, "load_ts", ["pitstopId"], columns)
 
 
-def current_drivers(driver_roster: DataFrame) -> DataFrame:
+def current_drivers(driver_roster: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One roster row per (series, season, driverId): latest, then smallest id."""
-    return latest_per_key(driver_roster, ["series", "season", "driverId"], "load_ts", ["driverKeyId"])
+    return latest_per_key(driver_roster, ["series", "season", "driverId"], "load_ts", ["driverKeyId"], columns)
 
 
-def current_constructors(constructor_roster: DataFrame) -> DataFrame:
+def current_constructors(constructor_roster: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One roster row per (series, season, constructorId)."""
     return latest_per_key(
-        constructor_roster, ["series", "season", "constructorId"], "load_ts", ["constructorKeyId"]
+        constructor_roster, ["series", "season", "constructorId"], "load_ts", ["constructorKeyId"], columns
     )

@@ -33,7 +33,7 @@ FEATURES = [
 
 def entry_features(race_result: DataFrame, form_races: int = FORM_RACES) -> DataFrame:
     """One row per current entry with pre-race features and the actual outcome."""
-    cur = current_results(race_result).select(
+    cur = current_results(race_result, ["constructorId", "grid", "position", "points"]).select(
         "series", "season", "round",
         F.col("driverId").alias("driver_id"), F.col("constructorId").alias("constructor_id"),
         parse_int("grid").alias("grid"), parse_int("position").alias("position"),

@@ -75,7 +75,10 @@ def dim_pitstop(pit_stop: DataFrame) -> DataFrame:
 def typed_current_results(race_result: DataFrame) -> DataFrame:
     """Current results with the typed columns the core tables use."""
     t = typed_result_columns()
-    cur = current_results(race_result)
+    cur = current_results(
+        race_result,
+        ["raceName", "driverName", "constructorId", "constructorName", "grid", "position", "points", "laps", "date"],
+    )
     return cur.select(
         surrogate_key("series", "season", "raceResultId", "raceName").alias("race_result_sk"),
         "series",

@@ -75,7 +75,7 @@ CHECK_UNIQUE_KEYS_SQL = " UNION ALL ".join(
 
 
 def _orphans(spark: SparkSession, root: str) -> DataFrame:
-    cur = current_results(read_landed(spark, root, RACE_RESULT))
+    cur = current_results(read_landed(spark, root, RACE_RESULT), ["constructorId"])
     return quality.result_orphans(
         cur, read_landed(spark, root, DRIVER_ROSTER), read_landed(spark, root, CONSTRUCTOR_ROSTER)
     )
