@@ -98,8 +98,13 @@ WHERE constructorId IS NOT NULL AND NOT EXISTS (SELECT 1 FROM constructor_roster
 
 
 def quality_suite_job(spark: SparkSession, root: str) -> DataFrame:
-    """One failure count per declared check; passing checks report 0."""
-    return quality.quality_suite(core_tables(spark, root), _orphans(spark, root))
+    """One failure count per declared check; passing checks report 0.
+
+    Computed from one aggregation per dimension (see
+    `quality.suite_from_dimensions`) rather than one pass per check.
+    """
+    t = core_tables(spark, root)
+    return quality.suite_from_dimensions(t["dim_driver"], t["dim_constructors"], t["dim_pitstop"], t["dim_race_result"])
 
 
 QUALITY_SUITE_SQL = f"""

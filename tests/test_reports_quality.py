@@ -34,3 +34,12 @@ MAY_BE_EMPTY = {"check_unique_keys"}
 def test_report_matches_reference_sql(spark, mid_root, name, job, sql):
     n = assert_same_rows(job(spark, mid_root), sql, mid_root)
     assert n > 0 or name in MAY_BE_EMPTY
+
+
+def test_suite_from_dimensions_equals_suite_of_separate_checks(spark, mid_root):
+    from pitwall.operators import quality as qo
+
+    t = quality.core_tables(spark, mid_root)
+    combined = qo.suite_from_dimensions(t["dim_driver"], t["dim_constructors"], t["dim_pitstop"], t["dim_race_result"])
+    separate = qo.quality_suite(t, quality._orphans(spark, mid_root))
+    assert sorted(combined.collect()) == sorted(separate.collect())
