@@ -168,11 +168,17 @@ def fetch_partition(
     return run
 
 
-def fetch(requests: DataFrame, transport: Transport, **kwargs) -> DataFrame:
-    """Fetch every request row; returns document rows (no doc_id yet)."""
-    return requests.select(*REQUEST_SCHEMA.fieldNames()).mapInPandas(
-        fetch_partition(transport, **kwargs), DOCUMENT_SCHEMA
-    )
+def fetch(requests: DataFrame, transport: Transport, concurrency: int | None = None, **kwargs) -> DataFrame:
+    """Fetch every request row; returns document rows (no doc_id yet).
+
+    With `concurrency`, requests are spread over exactly that many tasks, so
+    at most that many calls are in flight and the service sees at most
+    `concurrency / min_interval` calls per second.
+    """
+    req = requests.select(*REQUEST_SCHEMA.fieldNames())
+    if concurrency:
+        req = req.repartition(concurrency)
+    return req.mapInPandas(fetch_partition(transport, **kwargs), DOCUMENT_SCHEMA)
 
 
 def with_doc_id(documents: DataFrame) -> DataFrame:

@@ -38,12 +38,14 @@ def materialize_table(df: DataFrame, name: str, namespace: str = "pitwall", path
 def sink_parquet_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write Parquet partitioned by `partition_cols`, replacing only those written.
 
-    Rows are first shuffled by the partition columns so each partition folder
-    is written by few tasks and gets few, large files. A NULL partition value
-    lands in Spark's default partition folder and is kept.
+    Rows are rebalanced on the partition columns first, so each partition
+    folder is written by few tasks and gets few, large files; AQE splits a
+    partition value that holds a large share of the rows across several
+    tasks instead of leaving it to one. A NULL partition value lands in
+    Spark's default partition folder and is kept.
     """
     (
-        df.repartition(*partition_cols)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

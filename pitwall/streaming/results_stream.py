@@ -99,7 +99,7 @@ def results_batch_writer(landed_path: str):
         # A reliable checkpoint cuts the lineage to the files being replaced.
         merged = merged.checkpoint(eager=True)
         (
-            merged.repartition("series", "season")
+            merged.hint("rebalance", "series", "season")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("series", "season")
