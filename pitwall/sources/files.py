@@ -30,7 +30,7 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str) -
     """
     return (
         spark.read.schema(schema)
-        .options(header=True, enforceSchema=False, mode="PERMISSIVE", nullValue=CSV_NULL, emptyValue="")
+        .options(header=True, enforceSchema=False, mode="PERMISSIVE", nullValue=CSV_NULL)
         .options(**KEEP_SPACES)
         .csv(path)
     )
@@ -59,7 +59,7 @@ def scan_parquet_glob(spark: SparkSession, name: str, pattern: str, base_path: s
 
 def sink_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header and the NULL marker."""
-    df.write.mode("errorifexists").options(header=True, nullValue=CSV_NULL, emptyValue="", **KEEP_SPACES).csv(path)
+    df.write.mode("errorifexists").options(header=True, nullValue=CSV_NULL, **KEEP_SPACES).csv(path)
 
 
 def convert_json_to_csv(
