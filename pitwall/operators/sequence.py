@@ -4,10 +4,11 @@ Feed ids number rows 1.. per series-season in document order. Spark has no
 arrival order, so the order is made explicit: documents are ordered by their
 key columns (round, page), and elements by their position in the document.
 
-Rather than a `row_number` over every row of a season (one task per season,
-however large), each document's element count is summed over the earlier
-documents of its season. That window runs over one small row per document;
-each element then gets `offset + position + 1` without any further shuffle.
+Rather than a `row_number` over every row of a season (one task sorting a
+season's rows, however many), each document's element count is summed over
+the earlier documents of its season. That window runs over one row per
+document (a season holds a calendar's worth of documents); each element then
+gets `offset + position + 1` as it is exploded, with no further shuffle.
 """
 
 from __future__ import annotations
@@ -32,19 +33,13 @@ def number_elements(
     n = F.coalesce(F.size(F.col(elements)), F.lit(0))
     sized = docs.withColumn("_n", F.greatest(n, F.lit(0)).cast("bigint"))
     if order_keys:
-        # NULL keys (e.g. a document without a round) sort last and still join.
+        # A document without a round (NULL key) sorts after the others.
         earlier = (
             Window.partitionBy(*partition_keys)
             .orderBy(*[F.asc_nulls_last(k) for k in order_keys])
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        keys = partition_keys + order_keys
-        offsets = sized.select(
-            *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-        )
-        cond = [sized[k].eqNullSafe(offsets[f"_k{i}"]) for i, k in enumerate(keys)]
-        sized = sized.join(offsets, cond, "inner").drop(*[f"_k{i}" for i in range(len(keys))])
+        sized = sized.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     else:
         sized = sized.withColumn("_offset", F.lit(0).cast("bigint"))
     keep = [c for c in sized.columns if c not in (elements, "_n", "_offset")]

@@ -358,7 +358,7 @@ def feed_fetch_health(feed: DataFrame) -> DataFrame:
     A request is a (round, page_offset) pair; it is missing when no attempt
     for it returned HTTP 200 with valid JSON.
     """
-    parsed = fd.with_parsed(feed).select(
+    parsed = fd.with_parsed(feed, fd.ENVELOPE).select(
         "series", "season", "endpoint", "round", "page_offset", "http_status", "is_json", "is_valid"
     )
     per_request = parsed.groupBy("series", "season", "endpoint", "round", "page_offset").agg(
@@ -399,7 +399,7 @@ def feed_round_coverage(feed: DataFrame) -> DataFrame:
     """For each scheduled round: results fetched, pit-stop pages expected and fetched."""
     rounds = flatten.flatten_schedule(feed).select("series", "season", "round").distinct()
     parsed = fd.with_parsed(
-        feed.filter(F.col("endpoint").isin("results", "pitstops"))
+        feed.filter(F.col("endpoint").isin("results", "pitstops")), fd.ENVELOPE
     ).filter("is_valid")
     results = (
         parsed.filter(F.col("endpoint") == "results")

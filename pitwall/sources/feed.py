@@ -66,17 +66,54 @@ MRDATA = _struct(
 )
 DOCUMENT = T.StructType([T.StructField("MRData", MRDATA), T.StructField(CORRUPT, S)])
 
+# The table each endpoint's documents carry; parsing only that table keeps
+# the parser from building structs the job never reads.
+ENDPOINT_TABLE = {
+    "schedule": "RaceTable",
+    "results": "RaceTable",
+    "pitstops": "RaceTable",
+    "circuits": "CircuitTable",
+    "drivers": "DriverTable",
+    "constructors": "ConstructorTable",
+    "driverStandings": "StandingsTable",
+    "constructorStandings": "StandingsTable",
+}
+
 OK_STATUS = 200
 
 
-def parse_body(body: Column) -> Column:
-    """Parse a body into the document struct; malformed text sets `_corrupt_record`."""
-    return F.from_json(body, DOCUMENT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+ENVELOPE = "envelope"
+
+
+def document_schema(endpoint: str | None = None) -> T.StructType:
+    """The document schema, narrowed to one endpoint's table when given.
+
+    `ENVELOPE` keeps only the paging fields, for jobs that need validity,
+    totals and limits but no table.
+    """
+    if endpoint is None:
+        return DOCUMENT
+    keep = {"series", "url", "limit", "offset", "total"}
+    if endpoint != ENVELOPE:
+        keep.add(ENDPOINT_TABLE[endpoint])
+    mr = T.StructType([f for f in MRDATA.fields if f.name in keep])
+    return T.StructType([T.StructField("MRData", mr), T.StructField(CORRUPT, S)])
+
+
+def parse_body(body: Column, endpoint: str | None = None) -> Column:
+    """Parse a body into the document struct; malformed text sets `_corrupt_record`.
+
+    Validity does not depend on the schema: the parser reads the whole text
+    either way and flags text that is not one JSON value.
+    """
+    return F.from_json(
+        body, document_schema(endpoint), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    )
 
 
-def with_parsed(feed: DataFrame) -> DataFrame:
+def with_parsed(feed: DataFrame, endpoint: str | None = None) -> DataFrame:
     """Add `doc` (parsed body), `is_json` and `is_valid` (HTTP 200 and JSON)."""
-    doc = parse_body(F.col("body"))
+    doc = parse_body(F.col("body"), endpoint)
     parsed = feed.withColumn("doc", doc)
     is_json = F.col("body").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
     return parsed.withColumns(
@@ -91,14 +128,17 @@ def latest_valid(feed: DataFrame, endpoint: str, keys: list[str]) -> DataFrame:
     """The latest valid fetch of each key for one endpoint.
 
     Latest means greatest `fetched_at`, ties to the greater `doc_id`. Picked
-    with a grouped `max_by`, which reduces repeated fetches map-side.
+    with a grouped `max_by`, which reduces repeated fetches map-side. Validity
+    is the first ordering key and is filtered after the pick, so each body is
+    parsed once (a filter before it would be pushed below the parse and
+    repeat it); a key with no valid fetch drops out.
     """
-    docs = with_parsed(feed.filter(F.col("endpoint") == endpoint)).filter("is_valid")
-    cols = [c for c in ["doc_id", "fetched_at", "page_offset", "round", "doc"] if c not in keys]
+    docs = with_parsed(feed.filter(F.col("endpoint") == endpoint), endpoint)
+    cols = [c for c in ["doc_id", "fetched_at", "page_offset", "round", "doc", "is_valid"] if c not in keys]
     picked = docs.groupBy(*keys).agg(
-        F.max_by(F.struct(*cols), F.struct("fetched_at", "doc_id")).alias("_d")
+        F.max_by(F.struct(*cols), F.struct("is_valid", "fetched_at", "doc_id")).alias("_d")
     )
-    return picked.select(*keys, "_d.*")
+    return picked.filter(F.col("_d.is_valid")).select(*keys, "_d.*").drop("is_valid")
 
 
 SEASON_KEYS = ["series", "season"]

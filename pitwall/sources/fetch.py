@@ -106,7 +106,7 @@ def season_requests(seasons: DataFrame, base_url: str) -> DataFrame:
 
 def round_requests(documents: DataFrame, base_url: str) -> DataFrame:
     """First-page requests for every round listed in fetched schedule documents."""
-    sched = fd.with_parsed(documents.filter(F.col("endpoint") == "schedule")).filter("is_valid")
+    sched = fd.with_parsed(documents.filter(F.col("endpoint") == "schedule"), "schedule").filter("is_valid")
     rounds = sched.select(
         "series", "season", F.explode("doc.MRData.RaceTable.Races").alias("race")
     ).select("series", "season", F.col("race.round").try_cast("int").alias("round")).filter(
@@ -119,7 +119,7 @@ def round_requests(documents: DataFrame, base_url: str) -> DataFrame:
 
 def page_requests(documents: DataFrame, base_url: str) -> DataFrame:
     """Requests for the pages after each valid first page, from its total and limit."""
-    first = fd.with_parsed(documents.filter(F.col("page_offset") == 0)).filter("is_valid")
+    first = fd.with_parsed(documents.filter(F.col("page_offset") == 0), fd.ENVELOPE).filter("is_valid")
     total = F.col("doc.MRData.total").try_cast("int")
     limit = F.col("doc.MRData.limit").try_cast("int")
     offs = F.when(
