@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions import parse_decimal
-from pitwall.operators import flatten, staging
+from pitwall.operators import flatten, marts, staging, warehouse
 from pitwall.operators.current import current_results, latest_per_key
+from pitwall.plans import marts as marts_sql
 from pitwall.plans import sqltext as q
 from pitwall.session import run_folder, warehouse_dir
 from pitwall.sources import feed as fd
@@ -31,10 +32,16 @@ def read_feed(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, root, FEED_DOCUMENT)
 
 
-def land(df: DataFrame, name: str) -> DataFrame:
-    """Write landed rows partitioned by (series, season) and read them back."""
+def land(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write landed rows partitioned by (series, season) and read them back.
+
+    With `path`, the rows go into that landed table and replace exactly the
+    (series, season) partitions they contain, so rerunning an ingest for some
+    seasons leaves every other season as it was. Without it, a new run folder
+    under the warehouse is used.
+    """
     spark = df.sparkSession
-    path = run_folder(f"{warehouse_dir(spark)}/landed", name)
+    path = path or run_folder(f"{warehouse_dir(spark)}/landed", name)
     sink_parquet_partitioned(df, path, SEASON_PARTITIONS)
     return spark.read.schema(df.schema).option("basePath", path).parquet(path).select(*df.columns)
 
@@ -68,10 +75,10 @@ def _unnest(src: str, path: str, alias: str, pos: str) -> str:
 # ---- results ----------------------------------------------------------------
 
 
-def ingest_feed_results_job(spark: SparkSession, root: str) -> DataFrame:
+def ingest_feed_results_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Results documents flattened and landed by (series, season)."""
     rows = flatten.flatten_race_results(read_feed(spark, root)).select(*flatten.RESULT_COLUMNS)
-    return land(rows, "race_result")
+    return land(rows, "race_result", landed_path)
 
 
 FEED_RESULT_ROWS_SQL = f"""
@@ -127,10 +134,10 @@ FEED_RESULTS_LAKE_SQL = lake_results_sql(f"({FEED_RESULT_ROWS_SQL})")
 # ---- pit stops --------------------------------------------------------------
 
 
-def ingest_feed_pitstops_job(spark: SparkSession, root: str) -> DataFrame:
+def ingest_feed_pitstops_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """All pages of pit-stop documents flattened and landed by (series, season)."""
     rows = flatten.flatten_pit_stops(read_feed(spark, root)).drop("load_ts")
-    return land(rows, "pit_stop")
+    return land(rows, "pit_stop", landed_path)
 
 
 _STOP_OK = " AND ".join(f"{_js('p', '$.' + k)} IS NOT NULL" for k in ["driverId", "stop", "lap", "time", "duration"])
@@ -154,9 +161,9 @@ FROM k
 # ---- rosters ----------------------------------------------------------------
 
 
-def ingest_feed_drivers_job(spark: SparkSession, root: str) -> DataFrame:
+def ingest_feed_drivers_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Driver roster documents flattened and landed by (series, season)."""
-    return land(flatten.flatten_drivers(read_feed(spark, root)).drop("load_ts"), "driver_roster")
+    return land(flatten.flatten_drivers(read_feed(spark, root)).drop("load_ts"), "driver_roster", landed_path)
 
 
 _DRIVER_BAD = " OR ".join(
@@ -177,20 +184,23 @@ def _bad_docs(endpoint: str, path: str, bad: str) -> str:
     )
 
 
-INGEST_FEED_DRIVERS_SQL = f"""
+FEED_DRIVER_ROWS_SQL = f"""
 WITH d AS ({_latest('drivers', 'series, season')}),
 k AS (SELECT * FROM d WHERE doc_id NOT IN ({_bad_docs('drivers', '$.MRData.DriverTable.Drivers', _DRIVER_BAD)})),
-e AS (SELECT series, season, {_unnest('body', '$.MRData.DriverTable.Drivers', 'e', 'pos')} FROM k)
+e AS (SELECT series, season, fetched_at, {_unnest('body', '$.MRData.DriverTable.Drivers', 'e', 'pos')} FROM k)
 SELECT CAST(pos AS INTEGER) AS driverKeyId, series, season, {_js('e', '$.driverId')} AS driverId,
   concat_ws(' ', {_js('e', '$.givenName')}, {_js('e', '$.familyName')}) AS driverName,
-  {q.sql_date(_js('e', '$.dateOfBirth'))} AS dateOfBirth, {_js('e', '$.nationality')} AS nationality
+  {q.sql_date(_js('e', '$.dateOfBirth'))} AS dateOfBirth, {_js('e', '$.nationality')} AS nationality,
+  fetched_at AS load_ts
 FROM e
 """
 
+INGEST_FEED_DRIVERS_SQL = f"SELECT * EXCLUDE (load_ts) FROM ({FEED_DRIVER_ROWS_SQL})"
+
 
-def ingest_feed_constructors_job(spark: SparkSession, root: str) -> DataFrame:
+def ingest_feed_constructors_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Team roster documents flattened and landed by (series, season)."""
-    return land(flatten.flatten_constructors(read_feed(spark, root)).drop("load_ts"), "constructor_roster")
+    return land(flatten.flatten_constructors(read_feed(spark, root)).drop("load_ts"), "constructor_roster", landed_path)
 
 
 INGEST_FEED_CONSTRUCTORS_SQL = f"""
@@ -212,10 +222,10 @@ DRIVER_STANDINGS_COLUMNS = [
 ]
 
 
-def ingest_feed_driver_standings_job(spark: SparkSession, root: str) -> DataFrame:
+def ingest_feed_driver_standings_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Published driver standings, every list, one row per driver and list."""
     rows = flatten.flatten_driver_standings(read_feed(spark, root)).select(*DRIVER_STANDINGS_COLUMNS)
-    return land(rows, "driver_performance")
+    return land(rows, "driver_performance", landed_path)
 
 
 FEED_DRIVER_STANDING_ROWS_SQL = f"""
@@ -237,10 +247,10 @@ FROM e
 INGEST_FEED_DRIVER_STANDINGS_SQL = f"SELECT * EXCLUDE (list_index) FROM ({FEED_DRIVER_STANDING_ROWS_SQL})"
 
 
-def ingest_feed_constructor_standings_job(spark: SparkSession, root: str) -> DataFrame:
+def ingest_feed_constructor_standings_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Published team standings of the first list, one row per team."""
     rows = flatten.flatten_constructor_standings(read_feed(spark, root))
-    return land(rows, "constructor_performance")
+    return land(rows, "constructor_performance", landed_path)
 
 
 INGEST_FEED_CONSTRUCTOR_STANDINGS_SQL = f"""
@@ -260,9 +270,9 @@ FROM k
 # ---- circuits and schedule --------------------------------------------------
 
 
-def ingest_feed_circuits_job(spark: SparkSession, root: str) -> DataFrame:
+def ingest_feed_circuits_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Season circuit documents flattened, one row per circuit and season."""
-    return land(flatten.flatten_circuits(read_feed(spark, root)), "circuits")
+    return land(flatten.flatten_circuits(read_feed(spark, root)), "circuits", landed_path)
 
 
 INGEST_FEED_CIRCUITS_SQL = f"""
@@ -276,9 +286,9 @@ FROM e
 """
 
 
-def ingest_feed_schedule_job(spark: SparkSession, root: str) -> DataFrame:
+def ingest_feed_schedule_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Season schedules flattened, one row per scheduled round."""
-    return land(flatten.flatten_schedule(read_feed(spark, root)), "race_schedule")
+    return land(flatten.flatten_schedule(read_feed(spark, root)), "race_schedule", landed_path)
 
 
 def _session(part: str, leaf: str, absent: str | None) -> str:
@@ -349,6 +359,27 @@ FROM ({INGEST_FEED_CONSTRUCTOR_STANDINGS_SQL})
 """
 
 
+# ---- reports straight from the feed -------------------------------------------
+
+
+def feed_driver_standings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Season driver standings computed directly from fetched documents.
+
+    The results and roster documents are flattened, the roster becomes the
+    driver dimension, and the standings are built as for landed tables: the
+    whole path from service documents to a report in one job.
+    """
+    docs = read_feed(spark, root)
+    drivers = warehouse.dim_driver(flatten.flatten_drivers(docs))
+    return marts.driver_standings(flatten.flatten_race_results(docs), drivers)
+
+
+FEED_DRIVER_STANDINGS_SQL = (
+    f"WITH race_result AS ({FEED_RESULT_ROWS_SQL}), driver_roster AS ({FEED_DRIVER_ROWS_SQL}) "
+    f"SELECT * FROM ({marts_sql.DRIVER_STANDINGS_SQL})"
+)
+
+
 # ---- feed reports -----------------------------------------------------------
 
 

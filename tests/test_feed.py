@@ -29,6 +29,7 @@ CASES = [
     ("reconcile_published_standings", feed.reconcile_published_standings_job, feed.RECONCILE_PUBLISHED_STANDINGS_SQL),
     ("upsert_feed_results", feed.upsert_feed_results_job, feed.UPSERT_FEED_RESULTS_SQL),
     ("feed_results_lake", feed.feed_results_lake_job, feed.FEED_RESULTS_LAKE_SQL),
+    ("feed_driver_standings", feed.feed_driver_standings_job, feed.FEED_DRIVER_STANDINGS_SQL),
 ]
 
 

@@ -91,3 +91,17 @@ def test_sequence_ids_are_gap_free_per_season(spark, mid_root):
         assert stats
         for r in stats:
             assert (r["lo"], r["hi"], r["d"]) == (1, r["n"], r["n"])
+
+
+def test_rerun_of_an_ingest_replaces_only_its_seasons(spark, mid_root):
+    path = tempfile.mkdtemp(prefix="pitwall-landed-") + "/race_result"
+    docs = read_landed(spark, mid_root, "feed_document")
+    rows = flatten.flatten_race_results(docs).select(*flatten.RESULT_COLUMNS)
+    feed.land(rows, "race_result", path)
+    one = rows.select("series").orderBy("series").first()[0]
+    changed = rows.filter(F.col("series") == one).withColumn("status", F.lit("rerun"))
+    back = feed.land(changed, "race_result", path)
+    assert back.count() == rows.count()
+    assert back.filter((F.col("series") == one) & (F.col("status") != "rerun")).count() == 0
+    others = sorted(back.filter(F.col("series") != one).collect())
+    assert others == sorted(rows.filter(F.col("series") != one).collect())
