@@ -81,8 +81,8 @@ def time_to_seconds(c) -> Column:
 def plain_seconds(c) -> Column:
     """Seconds only when written as plain decimal seconds ("s.fff").
 
-    The pit-stop report keeps the reference behaviour of dropping stops of a
-    minute or more ("m:ss.fff"), which a plain numeric cast cannot read.
+    The pit-stop report counts only such durations: a stop of a minute or
+    more ("m:ss.fff") is not a plain number and stays out of its statistics.
     """
     t = F.trim(as_col(c))
     return F.when(t.rlike(SECONDS_PATTERN), _exact_seconds(None, t))

@@ -1,11 +1,11 @@
-"""The original warehouse's literal join logic, computed without its blow-up.
-
-The original models join results to rosters and stops on the id alone. Since
-rosters are per-season snapshots and stops span a whole career, every result
-row meets every roster row of its driver and team and every stop its driver
-ever made, so counts and points are multiplied. These functions reproduce
-those numbers exactly while never building the multiplied rows (eager
-aggregation, Yan and Larson, VLDB 1995):
+"""Reports under id-only join semantics, computed without the row blow-up.
+
+A warehouse that joins results to rosters and stops on the id alone, as the
+"as written" reports do, multiplies its counts and points: rosters are
+per-season snapshots and stops span a whole career, so every result row meets
+every roster row of its driver and team and every stop its driver ever made.
+These functions reproduce those numbers exactly while never building the
+multiplied rows (eager aggregation, Yan and Larson, VLDB 1995):
 
 * the fact is kept as one row per distinct result with its multiplicity
   `fact_rows = team_keys * driver_keys * max(1, career_stops)`, where

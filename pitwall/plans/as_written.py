@@ -1,6 +1,6 @@
-"""Jobs for the reports as the original warehouse's SQL literally computes them.
+"""Jobs for the reports under id-only join semantics ("as written").
 
-These jobs reproduce the fan-out of id-only joins (see
+These jobs reproduce the fan-out of joins on the id alone (see
 `pitwall.operators.as_written`) with weighted sums, so they run in time linear
 in the landed tables. The literal SQL beside them builds the multiplied rows
 outright; it states the same numbers and serves as a brute-force check on

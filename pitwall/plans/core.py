@@ -3,7 +3,7 @@
 Each job takes a Spark session and the folder holding the landed tables, and
 returns a DataFrame. Jobs whose output other jobs build on are materialized:
 written once to the warehouse and read back, which also cuts their lineage.
-Beside each job is its reference SQL (DuckDB dialect over the landed tables),
+Beside each job is its check SQL (DuckDB dialect over the landed tables),
 a second statement of what the job returns.
 """
 

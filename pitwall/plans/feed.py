@@ -46,7 +46,7 @@ def land(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).option("basePath", path).parquet(path).select(*df.columns)
 
 
-# ---- reference SQL pieces -------------------------------------------------
+# ---- check SQL pieces -------------------------------------------------
 
 VALID = "(http_status = 200 AND body IS NOT NULL AND json_valid(body))"
 
@@ -110,10 +110,9 @@ STREAM_FLATTEN_RESULTS_SQL = (
 def feed_results_lake(feed_documents: DataFrame, folder: str) -> DataFrame:
     """Land feed results through JSON Lines and CSV into the monthly lake.
 
-    The exchange formats of the original ingest are kept as steps: flattened
-    records are written as JSON Lines, converted to CSV with a header, read
-    back binding columns by header name, typed, and written partitioned by
-    (year, month). Each step writes under `folder`, which must be new.
+    The file exchange formats are kept as steps: flattened records are
+    written as JSON Lines, converted to CSV with a header, read back binding
+    columns by header name, typed, and written partitioned by (year, month). Each step writes under `folder`, which must be new.
     """
     spark = feed_documents.sparkSession
     rows = flatten.flatten_race_results(feed_documents).select(*flatten.RESULT_COLUMNS, "load_ts")

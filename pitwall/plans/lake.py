@@ -45,7 +45,7 @@ def lake_race_results_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lake_results_sql(source: str) -> str:
-    """Reference SQL of the typed result lake over any landed-result relation."""
+    """Check SQL of the typed result lake over any landed-result relation."""
     return (
         "SELECT raceResultId, series, driverId, season, round, raceName, driverName, constructorId, "
         f"constructorName, {q.sql_int('grid')} AS grid, {q.sql_int('position')} AS position, "

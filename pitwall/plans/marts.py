@@ -1,6 +1,6 @@
 """Jobs for the three published reports: driver and team standings, pit stops.
 
-Each report is materialized as a table of the same name. The reference SQL
+Each report is materialized as a table of the same name. The check SQL
 beside each job states the same report in DuckDB's dialect.
 """
 

@@ -1,4 +1,4 @@
-"""Jobs that run the data checks over the core tables, with reference SQL."""
+"""Jobs that run the data checks over the core tables, with check SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Text fragments for the reference SQL kept beside each job.
+"""Text fragments for the check SQL kept beside each job.
 
 Each job states what it returns a second time as one standard SQL query over
 the landed tables (DuckDB dialect). Tests run both and compare. These helpers

@@ -68,7 +68,7 @@ def assert_same_rows(spark_df, sql: str, root: str, columns: list[str] | None =
     cols = columns or spark_df.columns
     got = sorted(rows_of(spark_df.toPandas(), cols), key=_key)
     want_pdf = duckdb_frame(sql, root)
-    assert set(cols) <= set(want_pdf.columns), f"reference lacks {set(cols) - set(want_pdf.columns)}"
+    assert set(cols) <= set(want_pdf.columns), f"check SQL lacks {set(cols) - set(want_pdf.columns)}"
     want = sorted(rows_of(want_pdf, cols), key=_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):

@@ -1,4 +1,4 @@
-"""Core tables and reports against their reference SQL on the landed tables."""
+"""Core tables and reports against their check SQL on the landed tables."""
 
 from __future__ import annotations
 
@@ -30,6 +30,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, mid_root, name, job, sql):
+def test_job_matches_check_sql(spark, mid_root, name, job, sql):
     n = assert_same_rows(job(spark, mid_root), sql, mid_root)
     assert n > 0

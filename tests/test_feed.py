@@ -1,4 +1,4 @@
-"""Feed flattening and feed reports against their reference SQL."""
+"""Feed flattening and feed reports against their check SQL."""
 
 from __future__ import annotations
 
@@ -34,6 +34,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_feed_job_matches_reference_sql(spark, mid_root, name, job, sql):
+def test_feed_job_matches_check_sql(spark, mid_root, name, job, sql):
     n = assert_same_rows(job(spark, mid_root), sql, mid_root)
     assert n > 0

@@ -1,4 +1,4 @@
-"""Reports and data checks against their reference SQL."""
+"""Reports and data checks against their check SQL."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ MAY_BE_EMPTY = {"check_unique_keys"}
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference_sql(spark, mid_root, name, job, sql):
+def test_report_matches_check_sql(spark, mid_root, name, job, sql):
     n = assert_same_rows(job(spark, mid_root), sql, mid_root)
     assert n > 0 or name in MAY_BE_EMPTY
 
