@@ -58,11 +58,6 @@ def sink_json(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").json(path)
 
 
-def sink_csv(df: DataFrame, path: str) -> None:
-    """Write rows as CSV with a header line."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
-
-
 def partition_manifest(spark: SparkSession, path: str, partition_cols: list[str]) -> DataFrame:
     """Rows and data files per partition of a partitioned Parquet folder."""
     stored = spark.read.parquet(path)
