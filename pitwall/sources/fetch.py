@@ -22,11 +22,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import sys
 import time
 import urllib.parse
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -201,3 +203,8 @@ def fetch_feed_documents(seasons: DataFrame, base_url: str, transport: Transport
     first_pages = season_docs.unionByName(round_docs)
     more = fetch(page_requests(first_pages, base_url), transport, **kwargs)
     return with_doc_id(first_pages.unionByName(more))
+
+
+# Task functions and transports defined here travel to executors by value, so
+# a fetch runs even where the package is not on the executors' Python path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
