@@ -1,9 +1,10 @@
 """Predicting race outcomes from earlier results.
 
 Every current race entry gets features known before the race starts: its
-grid slot, and the driver's and team's form over their previous races in the
-series (mean finish, mean points, podium rate, starts so far). Form windows
-look strictly backwards (rows ..-1), so no feature sees the race it predicts.
+grid slot, the driver's and team's form over their previous races of the
+season, the driver's previous season and starts so far. Form windows look
+strictly backwards (rows ..-1) and the previous season ends before the
+current one starts, so no feature sees the race it predicts.
 
 A logistic regression (Spark ML, trained distributed) estimates each entry's
 podium probability; entries are then ranked within their race to give a
@@ -27,17 +28,24 @@ from pitwall.operators.current import current_results
 FORM_RACES = 5
 FEATURES = [
     "grid_slot", "drv_avg_finish", "drv_avg_points", "drv_podium_rate", "drv_starts",
-    "team_avg_points", "has_history",
+    "prev_avg_finish", "prev_avg_points", "team_avg_points", "has_history",
 ]
 
 
 def entry_features(race_result: DataFrame, form_races: int = FORM_RACES) -> DataFrame:
-    """One row per current entry with pre-race features and the actual outcome."""
+    """One row per current entry with pre-race features and the actual outcome.
+
+    Form is taken inside the season (the previous `form_races` races of the
+    driver, and twice that of the team) plus the driver's previous season as
+    a whole. Every window is bounded by a calendar: one driver-season, one
+    team-season, one race, or one row per driver-season for the career
+    totals, so no task ever sorts a whole career.
+    """
     cur = current_results(race_result, ["constructorId", "grid", "position", "points"]).select(
         "series", "season", "round",
         F.col("driverId").alias("driver_id"), F.col("constructorId").alias("constructor_id"),
         parse_int("grid").alias("grid"), parse_int("position").alias("position"),
-        parse_decimal("points").cast("double").alias("points"),
+        F.coalesce(parse_decimal("points").cast("double"), F.lit(0.0)).alias("pts"),
     )
     field = Window.partitionBy("series", "season", "round")
     cur = cur.withColumn("field_size", F.count(F.lit(1)).over(field))
@@ -45,30 +53,51 @@ def entry_features(race_result: DataFrame, form_races: int = FORM_RACES) -> Data
     # Unclassified entries count as finishing last for form purposes.
     finish = F.coalesce(F.col("position").cast("double"), F.col("field_size").cast("double"))
     cur = cur.withColumns({"label": podium, "_finish": finish})
-    order = ["season", "round"]
-    drv = Window.partitionBy("series", "driver_id").orderBy(*order)
-    back = drv.rowsBetween(-form_races, -1)
-    team = Window.partitionBy("series", "constructor_id").orderBy(*order).rowsBetween(-2 * form_races, -1)
+
+    season_key = ["series", "driver_id", "season"]
+    in_season = Window.partitionBy(*season_key).orderBy("round")
+    back = in_season.rowsBetween(-form_races, -1)
+    team = (
+        Window.partitionBy("series", "constructor_id", "season").orderBy("round")
+        .rowsBetween(-2 * form_races, -1)
+    )
     # A pit-lane start (grid 0) or a missing grid is placed at the back.
     grid_slot = F.when(F.col("grid") > 0, F.col("grid")).otherwise(F.col("field_size")).cast("double")
     feats = cur.select(
         "*",
         grid_slot.alias("grid_slot"),
-        F.avg("_finish").over(back).alias("drv_avg_finish"),
-        F.avg(F.coalesce("points", F.lit(0.0))).over(back).alias("drv_avg_points"),
-        F.avg("label").over(back).alias("drv_podium_rate"),
-        (F.row_number().over(drv) - 1).cast("double").alias("drv_starts"),
-        F.avg(F.coalesce("points", F.lit(0.0))).over(team).alias("team_avg_points"),
+        F.avg("_finish").over(back).alias("_avg_finish"),
+        F.avg("pts").over(back).alias("_avg_points"),
+        F.avg("label").over(back).alias("_podium_rate"),
+        (F.row_number().over(in_season) - 1).alias("_season_starts"),
+        F.avg("pts").over(team).alias("_team_points"),
+    )
+
+    # One row per driver-season: its summary, the previous season's, and the
+    # starts made in all earlier seasons.
+    seasons = cur.groupBy(*season_key).agg(
+        F.count(F.lit(1)).alias("_n"), F.avg("_finish").alias("_s_finish"), F.avg("pts").alias("_s_points"),
+    )
+    career = Window.partitionBy("series", "driver_id").orderBy("season")
+    history = seasons.select(
+        *season_key,
+        F.lag("_s_finish").over(career).alias("prev_avg_finish"),
+        F.lag("_s_points").over(career).alias("prev_avg_points"),
+        F.coalesce(F.sum("_n").over(career.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
     )
-    has = F.col("drv_avg_finish").isNotNull()
+    feats = feats.join(history, season_key, "left")
+    has = F.col("_avg_finish").isNotNull() | F.col("prev_avg_finish").isNotNull()
+    size = F.col("field_size").cast("double")
     return feats.select(
         "series", "season", "round", "driver_id", "constructor_id", "grid", "position", "label",
         "grid_slot",
-        F.coalesce("drv_avg_finish", F.col("field_size").cast("double")).alias("drv_avg_finish"),
-        F.coalesce("drv_avg_points", F.lit(0.0)).alias("drv_avg_points"),
-        F.coalesce("drv_podium_rate", F.lit(0.0)).alias("drv_podium_rate"),
-        "drv_starts",
-        F.coalesce("team_avg_points", F.lit(0.0)).alias("team_avg_points"),
+        F.coalesce("_avg_finish", "prev_avg_finish", size).alias("drv_avg_finish"),
+        F.coalesce("_avg_points", "prev_avg_points", F.lit(0.0)).alias("drv_avg_points"),
+        F.coalesce("_podium_rate", F.lit(0.0)).alias("drv_podium_rate"),
+        (F.col("_before") + F.col("_season_starts")).cast("double").alias("drv_starts"),
+        F.coalesce("prev_avg_finish", size).alias("prev_avg_finish"),
+        F.coalesce("prev_avg_points", F.lit(0.0)).alias("prev_avg_points"),
+        F.coalesce("_team_points", F.lit(0.0)).alias("team_avg_points"),
         has.cast("double").alias("has_history"),
     )
 
