@@ -3,6 +3,7 @@
 from pitwall.functions.arith import exact_ratio, round_ratio, safe_divide
 from pitwall.functions.json import first_element, required, when_present, with_default
 from pitwall.functions.keys import NULL_MARKER, surrogate_key
+from pitwall.functions.predicates import contains_or_present, filter_equal, flag, is_podium, status_contains
 from pitwall.functions.text import (
     NOT_SENT,
     full_name,
@@ -22,6 +23,11 @@ from pitwall.functions.text import (
 __all__ = [
     "NOT_SENT",
     "NULL_MARKER",
+    "contains_or_present",
+    "filter_equal",
+    "flag",
+    "is_podium",
+    "status_contains",
     "exact_ratio",
     "first_element",
     "full_name",

@@ -24,7 +24,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions import exact_ratio, parse_date, parse_decimal, parse_int, plain_micros, round_ratio
+from pitwall.functions import (
+    contains_or_present,
+    exact_ratio,
+    is_podium,
+    parse_date,
+    parse_decimal,
+    parse_int,
+    plain_micros,
+    round_ratio,
+)
 
 MICRO = 1_000_000
 
@@ -119,7 +128,7 @@ def _weighted_sums(fact: DataFrame, keys: list[str]) -> DataFrame:
         ws(pos == 1).alias("wins"),
         ws(pos == 2).alias("seconds"),
         ws(pos == 3).alias("thirds"),
-        ws(pos.isin(1, 2, 3)).alias("podiums"),
+        ws(is_podium(pos)).alias("podiums"),
     )
 
 
@@ -189,7 +198,7 @@ def pitstop_performance_as_written(fact: DataFrame) -> DataFrame:
     w = F.col("fact_rows")
     k = F.col("team_keys") * F.col("driver_keys")
     gained = F.col("grid") - F.col("position")
-    completed = F.coalesce(F.col("status").contains("Finished") | F.col("position").isNotNull(), F.lit(False))
+    completed = F.coalesce(contains_or_present("status", "Finished", "position"), F.lit(False))
 
     def wsum(x):
         return F.sum(w * x)

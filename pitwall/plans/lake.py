@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions import filter_equal
 from pitwall.operators.lake import lake_race_results, lake_race_schedule
 from pitwall.operators.staging import project_rename, season_text
 from pitwall.plans import sqltext as q
@@ -127,7 +128,7 @@ def publish_season(landed: DataFrame, path: str, series: str, season: int) -> No
     Dynamic partition overwrite replaces that partition only; other seasons
     are untouched, and running it again gives the same table.
     """
-    part = landed.filter((F.col("series") == series) & (F.col("season") == season))
+    part = filter_equal(landed, series=series, season=season)
     sink_parquet_partitioned(part, path, SEASON_PARTITIONS)
 
 

@@ -83,3 +83,19 @@ def test_round_ratio_half_cases_and_zero_divisor(spark):
     df = spark.createDataFrame([(1005, 1000), (-1005, 1000), (285, 1000), (1, 0), (None, 3)], "a long, b long")
     got = [r["r"] for r in df.select(round_ratio("a", "b", 2).alias("r")).collect()]
     assert got == [1.01, -1.01, 0.29, None, None]
+
+
+def test_predicates_and_flags(spark):
+    from pitwall.functions import contains_or_present, filter_equal, flag, is_podium, status_contains
+
+    df = spark.createDataFrame(
+        [(1, "Finished", "a"), (4, "+1 Lap", "b"), (None, "Withdrew", "a"), (3, "finished", "a")],
+        "position int, status string, k string",
+    )
+    got = df.select(
+        flag(is_podium("position")).alias("p"),
+        flag(status_contains("status", "Finished")).alias("f"),
+        flag(contains_or_present("status", "Finished", "position")).alias("c"),
+    ).collect()
+    assert [tuple(r) for r in got] == [(1, 1, 1), (0, 0, 1), (0, 0, 0), (1, 0, 1)]
+    assert filter_equal(df, k="a", position=3).count() == 1
