@@ -75,4 +75,5 @@ JOBS: dict[str, Job] = {
     "check_relationships": quality.check_relationships_job,
     "quality_suite": quality.quality_suite_job,
     "quarantine_results": quality.quarantine_results_job,
+    "declared_checks": quality.declared_checks_job,
 }

@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators import quality, warehouse
+from pitwall.operators import flatten, marts, quality, staging, warehouse
 from pitwall.operators.current import current_results
 from pitwall.plans import sqltext as q
 from pitwall.session import run_folder, warehouse_dir
-from pitwall.sources.landed import CONSTRUCTOR_ROSTER, DRIVER_ROSTER, PIT_STOP, RACE_RESULT, read_landed
+from pitwall.sources.landed import (
+    CONSTRUCTOR_ROSTER,
+    DRIVER_ROSTER,
+    FEED_DOCUMENT,
+    PIT_STOP,
+    RACE_RESULT,
+    read_landed,
+)
 
 
 def core_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -147,3 +154,84 @@ SELECT raceResultId, series, season, round, driverId, reason FROM (
   END AS reason FROM race_result
 ) WHERE reason IS NOT NULL
 """
+
+
+# Not-null declarations of the staging views and the reports.
+DECLARED_NOT_NULL = {
+    "stg_race_result": ["race_resultid", "driver_id"],
+    "stg_pitstop": ["pitstop_id", "driver_id"],
+    "stg_driver": ["driver_keyid", "driver_id"],
+    "stg_driver_performance": ["circuit_perf_keyid", "driver_id"],
+    "stg_constructors": ["constructor_keyid", "constructor_id"],
+    "stg_constructor_performance": ["constructor_perf_keyid", "constructor_id"],
+    "stg_circuits": ["circuit_keyid", "circuit_id"],
+    "driver_standings": ["driver_id"],
+    "constructor_standings": ["constructor_id"],
+    "pitstop_performance": ["season", "round", "constructor_name"],
+}
+
+
+def declared_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The staging views and reports the declarations cover, built lazily."""
+    rr = read_landed(spark, root, RACE_RESULT)
+    docs = read_landed(spark, root, FEED_DOCUMENT)
+    return {
+        "stg_race_result": staging.stage_race_results(rr),
+        "stg_pitstop": staging.stage_pit_stops(read_landed(spark, root, PIT_STOP)),
+        "stg_driver": staging.stage_drivers(read_landed(spark, root, DRIVER_ROSTER)),
+        "stg_driver_performance": staging.stage_driver_standings(flatten.flatten_driver_standings(docs)),
+        "stg_constructors": staging.stage_constructors(read_landed(spark, root, CONSTRUCTOR_ROSTER)),
+        "stg_constructor_performance": staging.stage_constructor_standings(
+            flatten.flatten_constructor_standings(docs)
+        ),
+        "stg_circuits": staging.stage_circuits(flatten.flatten_circuits(docs)),
+        "driver_standings": marts.driver_standings(rr, warehouse.dim_driver(read_landed(spark, root, DRIVER_ROSTER))),
+        "constructor_standings": marts.constructor_standings(
+            rr, warehouse.dim_constructors(read_landed(spark, root, CONSTRUCTOR_ROSTER))
+        ),
+        "pitstop_performance": marts.pitstop_performance(rr, read_landed(spark, root, PIT_STOP)),
+    }
+
+
+def declared_checks_job(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of every declared not-null column of staging and reports.
+
+    One aggregation per table; every declared check is reported, passing
+    ones with 0.
+    """
+    tables = declared_tables(spark, root)
+    parts = [
+        quality.check_not_null(tables[t], t, cols).withColumn("check", F.lit("not_null"))
+        for t, cols in DECLARED_NOT_NULL.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("table_name", "column_name", "check", "failures")
+
+
+def _declared_sql() -> str:
+    from pitwall.plans import core, feed
+    from pitwall.plans import marts as marts_sql
+
+    sources = {
+        "stg_race_result": core.STAGE_RACE_RESULTS_SQL,
+        "stg_pitstop": core.STAGE_PIT_STOPS_SQL,
+        "stg_driver": core.STAGE_DRIVERS_SQL,
+        "stg_driver_performance": feed.STAGE_DRIVER_STANDINGS_SQL,
+        "stg_constructors": core.STAGE_CONSTRUCTORS_SQL,
+        "stg_constructor_performance": feed.STAGE_CONSTRUCTOR_STANDINGS_SQL,
+        "stg_circuits": feed.STAGE_CIRCUITS_SQL,
+        "driver_standings": marts_sql.DRIVER_STANDINGS_SQL,
+        "constructor_standings": marts_sql.CONSTRUCTOR_STANDINGS_SQL,
+        "pitstop_performance": marts_sql.PITSTOP_PERFORMANCE_SQL,
+    }
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'not_null' AS \"check\", "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM ({sources[t]})"
+        for t, cols in DECLARED_NOT_NULL.items()
+        for c in cols
+    )
+
+
+DECLARED_CHECKS_SQL = _declared_sql()

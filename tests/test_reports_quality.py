@@ -25,6 +25,7 @@ CASES = [
     ("check_relationships", quality.check_relationships_job, quality.CHECK_RELATIONSHIPS_SQL),
     ("quality_suite", quality.quality_suite_job, quality.QUALITY_SUITE_SQL),
     ("quarantine_results", quality.quarantine_results_job, quality.QUARANTINE_RESULTS_SQL),
+    ("declared_checks", quality.declared_checks_job, quality.DECLARED_CHECKS_SQL),
 ]
 
 MAY_BE_EMPTY = {"check_unique_keys"}
