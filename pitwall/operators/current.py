@@ -54,10 +54,12 @@ def latest_per_key(
         wanted = set(keys) | {newest} | set(then_smallest) | set(columns)
         df = df.select(*[c for c in df.columns if c in wanted])
     rest = [c for c in df.columns if c not in keys]
-    order = F.struct(
-        (-epoch_micros(df, newest)).alias("_newest"),
-        *[F.col(c) for c in then_smallest],
-    )
+    # A NULL never wins: each ordering value is preceded by its NULL flag,
+    # since struct comparison would otherwise rank NULL smallest.
+    parts = [F.col(newest).isNull().alias("_newest_null"), (-epoch_micros(df, newest)).alias("_newest")]
+    for i, c in enumerate(then_smallest):
+        parts += [F.col(c).isNull().alias(f"_null{i}"), F.col(c).alias(f"_by{i}")]
+    order = F.struct(*parts)
     picked = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), order).alias("_row"))
     return picked.select(*keys, "_row.*").select(*df.columns)
 
