@@ -105,3 +105,23 @@ def test_rerun_of_an_ingest_replaces_only_its_seasons(spark, mid_root):
     assert back.filter((F.col("series") == one) & (F.col("status") != "rerun")).count() == 0
     others = sorted(back.filter(F.col("series") != one).collect())
     assert others == sorted(rows.filter(F.col("series") != one).collect())
+
+
+def test_flattened_ids_do_not_depend_on_input_partitioning(spark, mid_root):
+    docs = read_landed(spark, mid_root, "feed_document")
+    a = flatten.flatten_pit_stops(docs).drop("load_ts").collect()
+    b = flatten.flatten_pit_stops(docs.repartition(5).sortWithinPartitions(F.rand(7))).drop("load_ts").collect()
+    assert sorted(a) == sorted(b)
+
+
+def test_weighted_fact_does_not_depend_on_input_partitioning(spark, mid_root):
+    from pitwall.operators import as_written
+
+    t = {n: read_landed(spark, mid_root, n) for n in ["race_result", "driver_roster", "constructor_roster", "pit_stop"]}
+    a = as_written.weighted_fact(t["race_result"], t["driver_roster"], t["constructor_roster"], t["pit_stop"])
+    shuffled = {n: df.repartition(6) for n, df in t.items()}
+    b = as_written.weighted_fact(
+        shuffled["race_result"], shuffled["driver_roster"], shuffled["constructor_roster"], shuffled["pit_stop"]
+    )
+    cols = ["series", "season", "round", "race_resultid", "driver_id", "status", "fact_rows", "stop_micros"]
+    assert sorted(a.select(*cols).collect()) == sorted(b.select(*cols).collect())
