@@ -202,7 +202,18 @@ def fetch_feed_documents(seasons: DataFrame, base_url: str, transport: Transport
     round_docs = fetch(round_requests(season_docs, base_url), transport, **kwargs).checkpoint(eager=True)
     first_pages = season_docs.unionByName(round_docs)
     more = fetch(page_requests(first_pages, base_url), transport, **kwargs)
-    return with_doc_id(first_pages.unionByName(more))
+    # Stored once more, so every later action sees the same fetches.
+    return with_doc_id(first_pages.unionByName(more)).checkpoint(eager=True)
+
+
+def store_documents(documents: DataFrame, path: str) -> DataFrame:
+    """Append fetched documents to the document table at `path` and read it back.
+
+    The table is partitioned by (series, season); appending keeps every
+    earlier attempt, as the document table records each fetch.
+    """
+    documents.hint("rebalance", "series", "season").write.mode("append").partitionBy("series", "season").parquet(path)
+    return documents.sparkSession.read.schema(documents.schema).option("basePath", path).parquet(path)
 
 
 # Task functions and transports defined here travel to executors by value, so
