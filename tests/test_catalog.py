@@ -20,3 +20,9 @@ def test_command_line_writes_a_job_result(spark, small_root):
     out = os.path.join(tempfile.mkdtemp(prefix="pitwall-cli-"), "standings")
     assert main(["season_summary", small_root, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_command_line_lists_jobs(capsys):
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert listed == sorted(JOBS)
