@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.wordgrams import held_out, labelled_sample, text_words
+from pitwall.llm.wordgrams import fit_on_sample, held_out, labelled_sample, text_words
 
 SIZES = range(2, 5)
 BUCKETS = 1 << 12
@@ -128,14 +128,15 @@ def with_language(docs: DataFrame, per_language: int = PER_LANGUAGE) -> DataFram
     replaced. Repeated rows get the same answer; an empty table gives no rows.
     """
     known = docs.where("lang is not null and text is not null and doc_id is not null").where(~held_out(F.col("doc_id")))
-    learned = labelled_sample(known.select("doc_id", "lang", "text"), "lang", per_language).select("text", "lang").toArrow().combine_chunks()
-    model = train(learned.column("text").combine_chunks(), learned.column("lang").to_pylist()) if learned.num_rows else None
+    sample = labelled_sample(known.select("doc_id", "lang", "text"), "lang", per_language).select("text", "lang")
+    fitted = fit_on_sample(sample, lambda rows: train(rows.column("text").combine_chunks(), rows.column("lang").to_pylist()))
+    model = Model(*fitted) if fitted else None
     columns = [c for c in docs.columns if c not in ("lang_pred", "lang_score", "lang_ambiguous")]
     names = pa.array(model.languages if model else [UNKNOWN])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            letters = batch.column("lang_letters")
+            letters = batch.column("_has_letter")
             if model and len(batch):
                 which, best, close = identify(model, batch.column("text"))
                 mask = letters.to_numpy(zero_copy_only=False)
@@ -150,7 +151,7 @@ def with_language(docs: DataFrame, per_language: int = PER_LANGUAGE) -> DataFram
     schema = docs.select(columns).withColumns(
         {"lang_pred": F.lit(""), "lang_score": F.lit(0.0), "lang_ambiguous": F.lit(False)}
     ).schema
-    return docs.select(*columns, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lang_letters")).mapInArrow(run, schema)
+    return docs.select(*columns, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_has_letter")).mapInArrow(run, schema)
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ KIND[[9, 10, 11, 12, 13, 32]] = SPACE
 #: An apostrophe may start a contraction, and "<" a special token.
 KIND[[39, 60]] = OTHER
 #: Pieces whose ids are kept at a time.
-KEPT = 300_000
+KEPT = 200_000
 
 #: The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]

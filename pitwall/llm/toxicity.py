@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.wordgrams import Words, held_out, labelled_sample, text_words
+from pitwall.llm.wordgrams import Words, fit_on_sample, held_out, labelled_sample, text_words
 
 SIZES = range(3, 7)
 BUCKETS = 1 << 17
@@ -137,16 +137,19 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, per_label: int = PER_LAB
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "toxic").dropDuplicates(["doc_id"])
     sample = labelled_sample(known, "toxic", per_label)
-    learned = docs.join(F.broadcast(sample), "doc_id").select("text", "toxic").toArrow().combine_chunks()
-    toxic = np.array(learned.column("toxic").to_pylist(), dtype=bool)
+    counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     model = None
-    if toxic.any() and not toxic.all():
-        texts = learned.column("text").combine_chunks()
-        model = train(next(text_words(texts, SIZES, BUCKETS, limit=1 << 40)), toxic)
+    if len(counts) == 2:
         # Training weighs the classes alike; lean halfway back to how common each is.
-        clean, bad = (known.where(F.col("toxic") == t).count() for t in (0, 1))
-        model = model._replace(bias=model.bias - np.log(clean / bad) / 2)
-    del learned
+        lean = np.log(counts[0] / counts[1]) / 2
+
+        def learn(rows: pa.Table) -> Model:
+            words = next(text_words(rows.column("text").combine_chunks(), SIZES, BUCKETS, limit=1 << 40))
+            fitted = train(words, np.array(rows.column("toxic").to_pylist(), dtype=bool))
+            return fitted._replace(bias=fitted.bias - lean)
+
+        fitted = fit_on_sample(docs.join(F.broadcast(sample), "doc_id").select("text", "toxic"), learn)
+        model = Model(*fitted) if fitted else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -74,3 +75,16 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int, seed: int = 5)
     share = rows.groupBy(F.col(label).alias("_label")).agg((F.lit(per_label * 1e6) / F.count(F.lit(1))).alias("_share"))
     rows = rows.join(share, F.col(label) == F.col("_label"))
     return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < F.col("_share")).drop("_label", "_share")
+
+
+def fit_on_sample(sample: DataFrame, train: Callable[[pa.Table], tuple]) -> tuple | None:
+    """What `train` makes of all rows of a bounded sample, in one task; nothing for an empty one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if b.num_rows]
+        if batches:
+            model = pickle.dumps(tuple(train(pa.Table.from_batches(batches).combine_chunks())))
+            yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], names=["model"])
+
+    found = sample.repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(found[0][0]) if found else None
