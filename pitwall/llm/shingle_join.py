@@ -28,7 +28,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
-from pitwall.llm.storage import shuffle_partitions, stored
+from pitwall.llm.storage import likely_members, shuffle_partitions, stored
 from pitwall.llm.textbytes import IS_SPACE, LOWER, mix, row_bounds, span_hashes, spans, text_slices
 
 WORDS = 5
@@ -294,21 +294,24 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         described.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("id")),
         "shingle-classes",
     )
-    first = described.join(classes, (described.doc_id == classes.id) & (described.set_key == classes.set_key), "left_semi")
-    first = stored(first.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id"), "shingle-firsts")
+    # Each class is stood for by one document. Sizes and bitmaps are kept apart from the long lists of shingles.
+    first = (described.doc_id == classes.id) & (described.set_key == classes.set_key)
+    heads = described.join(classes, first, "left_semi").select(F.col("doc_id").alias("id"), F.explode("heads").alias("shingle"))
+    sizes = described.select("doc_id", "set_key", "n_shingles", "marks").join(classes, first, "left_semi")
+    sizes = stored(sizes.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "n_shingles", "marks"), "bitmaps")
 
-    heads = first.select("id", F.explode("heads").alias("shingle"))
     shared = heads.withColumn("n", F.count(F.lit(1)).over(W.partitionBy("shingle"))).where("n > 1").drop("n")
     near = (
-        shared.join(first.select("id", "n_shingles", "marks"), "id")
+        shared.join(sizes, "id")
         .repartition(shuffle_partitions(docs), "shingle")
         .mapInArrow(_tile_candidates(percent), "a long, b long")
     )
-    members = connected_components(near).join(first.select("id", "n_shingles"), "id")
+    members = connected_components(near).join(sizes.select("id", "n_shingles"), "id")
     tiles = stored(_tiles(stored(members, "neighbourhoods")), "tiles")
 
-    sets = docs.withColumnRenamed("doc_id", "id").join(tiles.select("id").distinct(), "id")
-    sets = stored(sets.dropDuplicates(["id"]).mapInArrow(_block_sets, "id long, shingles binary"), "shingle-sets")
+    texts = likely_members(docs.withColumnRenamed("doc_id", "id"), tiles)
+    sets = texts.join(tiles.select("id").distinct(), "id").dropDuplicates(["id"])
+    sets = stored(sets.mapInArrow(_block_sets, "id long, shingles binary"), "shingle-sets")
     links = (
         sets.join(tiles, "id").repartition(shuffle_partitions(docs), "tile").sortWithinPartitions("tile")
         .mapInArrow(_tile_links(percent), "a long, b long")

@@ -7,6 +7,7 @@ later costs a reread of stored files, never the work that made them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitwall.session import checkpoint_dir, run_folder
 
@@ -18,6 +19,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bits of a membership filter: 2 MB, whatever the tables hold.
+FILTER_BITS = 1 << 24
+
+
+def likely_members(rows: DataFrame, wanted: DataFrame, column: str = "id") -> DataFrame:
+    """The rows whose `column` may be in `wanted`, before a join that would otherwise move them all.
+
+    Ids are hashed into a bit table of fixed size, which is broadcast. No wanted
+    row is lost; some others pass, more of them as the table fills up.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    word, bit = (place / 64).cast("long"), (place % 64).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bits = wanted.select(word.alias("_word"), one.alias("_one")).groupBy("_word").agg(F.bit_or("_one").alias("_bits"))
+    passed = rows.join(F.broadcast(bits), word == F.col("_word")).where(F.getbit("_bits", bit) == 1)
+    return passed.select(*rows.columns)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions, which deployments size with their data."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

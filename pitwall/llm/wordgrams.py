@@ -73,7 +73,7 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int, seed: int = 5)
     A row is taken if a hash of its doc_id is below its label's share.
     """
     share = rows.groupBy(F.col(label).alias("_label")).agg((F.lit(per_label * 1e6) / F.count(F.lit(1))).alias("_share"))
-    rows = rows.join(share, F.col(label) == F.col("_label"))
+    rows = rows.join(F.broadcast(share), F.col(label) == F.col("_label"))  # one row per label
     return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < F.col("_share")).drop("_label", "_share")
 
 
