@@ -70,8 +70,8 @@ def _enough(size_a, size_b, percent: int):
 
 
 def _bits(n: int) -> int:
-    """Bitmap width for a set of n shingles: about half as many bits, from 256 to 8192."""
-    return min(8192, max(256, 1 << int(n).bit_length() >> 1))
+    """Bitmap width for a set of n shingles: one to two bits for each, so that unlike sets differ in many bits."""
+    return min(1 << 15, max(256, 1 << int(n).bit_length()))
 
 
 def bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
