@@ -166,10 +166,13 @@ def _runs(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]]) if len(keys) else np.zeros(1, int)
 
 
-def _common_width(marks: list[bytes]) -> np.ndarray:
-    maps = [np.frombuffer(m, dtype=np.uint64) for m in marks]
-    words = min(map(len, maps))
-    return np.stack([m if len(m) == words else _fold(m, words) for m in maps])
+def _size_bands(sizes: np.ndarray, maps: list[np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each bitmap width, the documents that have it or can match one that has, with bitmaps of that width."""
+    words = np.array([len(m) for m in maps])
+    for width in np.unique(words):
+        near = np.flatnonzero((words == width) | ((words == 2 * width) & (percent * sizes <= 100 * 64 * width)))
+        if len(near) > 1:
+            yield near, np.stack([maps[i] if words[i] == width else _fold(maps[i], width) for i in near])
 
 
 def _tile_candidates(percent: int):
@@ -205,8 +208,10 @@ def _tile_candidates(percent: int):
         for s, e in zip(edge[:-1], edge[1:]):
             if e - s > SMALL_TILE and (who := ids[s:e].tobytes()) not in seen:
                 seen.add(who)
-                found = list(spanning_links(sizes[s:e], _common_width([maps[k] for k in kind[s:e]]), percent))
-                yield _edge_batch([int(ids[s + u]) for u, _ in found], [int(ids[s + v]) for _, v in found])
+                for near, marks in _size_bands(sizes[s:e], [maps[k] for k in kind[s:e]], percent):
+                    own = ids[s:e][near]
+                    found = list(spanning_links(sizes[s:e][near], marks, percent))
+                    yield _edge_batch([int(own[u]) for u, _ in found], [int(own[v]) for _, v in found])
 
     return run
 
