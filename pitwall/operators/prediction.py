@@ -36,7 +36,7 @@ def entry_features(race_result: DataFrame, form_races: int = FORM_RACES) -> Data
     """One row per current entry with pre-race features and the actual outcome.
 
     Form is taken inside the season (the previous `form_races` races of the
-    driver, and twice that of the team) plus the driver's previous season as
+    driver and of the team) plus the driver's previous season as
     a whole. Every window is bounded by a calendar: one driver-season, one
     team-season, one race, or one row per driver-season for the career
     totals, so no task ever sorts a whole career.
@@ -57,10 +57,6 @@ def entry_features(race_result: DataFrame, form_races: int = FORM_RACES) -> Data
     season_key = ["series", "driver_id", "season"]
     in_season = Window.partitionBy(*season_key).orderBy("round")
     back = in_season.rowsBetween(-form_races, -1)
-    team = (
-        Window.partitionBy("series", "constructor_id", "season").orderBy("round")
-        .rowsBetween(-2 * form_races, -1)
-    )
     # A pit-lane start (grid 0) or a missing grid is placed at the back.
     grid_slot = F.when(F.col("grid") > 0, F.col("grid")).otherwise(F.col("field_size")).cast("double")
     feats = cur.select(
@@ -70,9 +66,16 @@ def entry_features(race_result: DataFrame, form_races: int = FORM_RACES) -> Data
         F.avg("pts").over(back).alias("_avg_points"),
         F.avg("label").over(back).alias("_podium_rate"),
         (F.row_number().over(in_season) - 1).alias("_season_starts"),
-        F.avg("pts").over(team).alias("_team_points"),
     )
 
+    # Team-mates share a race, so a team's points are summed per race before earlier races are looked at.
+    team_key = ["series", "season", "constructor_id", "round"]
+    team = Window.partitionBy(*team_key[:3]).orderBy("round").rowsBetween(-form_races, -1)
+    teams = cur.groupBy(*team_key).agg(F.sum("pts").alias("_pts"), F.count(F.lit(1)).alias("_cars")).select(
+        *team_key, (F.sum("_pts").over(team) / F.sum("_cars").over(team)).alias("_team_points")
+    )
+    feats = feats.join(teams, team_key, "left")
+
     # One row per driver-season: its summary, the previous season's, and the
     # starts made in all earlier seasons.
     seasons = cur.groupBy(*season_key).agg(
@@ -113,15 +116,19 @@ def predict_outcomes(race_result: DataFrame, holdout_season: int | None = None)
     """Podium probability and predicted finishing order of every current entry.
 
     Trains on seasons before `holdout_season` (default: the latest season in
-    the data) and scores all entries.
+    the data) and scores all entries. Without an earlier season there is
+    nothing to learn from: probabilities are NULL and the grid gives the order.
     """
     feats = entry_features(race_result)
     if holdout_season is None:
         holdout_season = feats.agg(F.max("season")).first()[0]
-    model = podium_model(feats.filter(F.col("season") < holdout_season))
-    scored = model.transform(feats).withColumn(
-        "podium_probability", F.get(vector_to_array(F.col("probability")), 1)
-    )
+    earlier = feats.filter(F.col("season") < F.lit(holdout_season))
+    if earlier.isEmpty():
+        scored = feats.withColumn("podium_probability", F.lit(None).cast("double"))
+    else:
+        scored = podium_model(earlier).transform(feats).withColumn(
+            "podium_probability", F.get(vector_to_array(F.col("probability")), 1)
+        )
     race = Window.partitionBy("series", "season", "round").orderBy(
         F.desc("podium_probability"), F.asc("grid_slot"), F.asc("driver_id")
     )
@@ -130,5 +137,5 @@ def predict_outcomes(race_result: DataFrame, holdout_season: int | None = None)
         F.col("podium_probability"),
         F.row_number().over(race).cast("bigint").alias("predicted_rank"),
         F.col("position").alias("actual_position"),
-        (F.col("season") >= holdout_season).alias("is_holdout"),
+        (F.col("season") >= F.lit(holdout_season)).alias("is_holdout"),
     )
