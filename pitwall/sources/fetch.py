@@ -24,6 +24,8 @@ import datetime as dt
 import os
 import sys
 import time
+import urllib.error
+import urllib.request
 import urllib.parse
 from collections.abc import Callable, Iterator
 
@@ -38,7 +40,11 @@ from pitwall.sources import feed as fd
 
 SEASON_ENDPOINTS = ["schedule", "circuits", "drivers", "constructors", "driverStandings", "constructorStandings"]
 ROUND_ENDPOINTS = ["results", "pitstops"]
-RETRY_STATUSES = {429, 500, 502, 503, 504}
+#: Status recorded for a call that got no answer.
+NO_ANSWER = 599
+RETRY_STATUSES = {429, 500, 502, 503, 504, NO_ANSWER}
+#: Tasks that fetch at the same time unless a job says otherwise.
+CONCURRENCY = 8
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -135,13 +141,31 @@ def page_requests(documents: DataFrame, base_url: str) -> DataFrame:
     return req.withColumn("request_url", url)
 
 
+class HttpTransport:
+    """Calls the service over HTTP; `opener` stands in for urllib's in tests.
+
+    A status other than 200 comes back without a body. No answer within
+    `timeout` seconds, or no connection, raises OSError, which is retried.
+    """
+
+    def __init__(self, timeout: float = 30.0, opener: Callable = urllib.request.urlopen):
+        self.timeout, self.opener = timeout, opener
+
+    def __call__(self, url: str) -> tuple[int, str | None]:
+        try:
+            with self.opener(url, timeout=self.timeout) as answer:
+                return answer.status, answer.read().decode("utf-8")
+        except urllib.error.HTTPError as error:
+            return error.code, None
+
+
 def fetch_partition(
     transport: Transport, min_interval: float = 0.0, attempts: int = 3, backoff: float = 0.0
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A mapInPandas function that fetches each request row through `transport`.
 
     Calls within a task are spaced by at least `min_interval` seconds. A call
-    answered with a throttling or server status is retried up to `attempts`
+    answered with a throttling or server status, or not at all, is retried up to `attempts`
     times in all, waiting `backoff * 2**k`. Each attempt yields one row.
     """
 
@@ -157,7 +181,7 @@ def fetch_partition(
                     try:
                         status, body = transport(rec.request_url)
                     except OSError:
-                        status, body = 599, None
+                        status, body = NO_ANSWER, None
                     last = time.monotonic()
                     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                     out.append((*rec, now, int(status), body if status == 200 else None))
@@ -170,16 +194,14 @@ def fetch_partition(
     return run
 
 
-def fetch(requests: DataFrame, transport: Transport, concurrency: int | None = None, **kwargs) -> DataFrame:
+def fetch(requests: DataFrame, transport: Transport, concurrency: int = CONCURRENCY, **kwargs) -> DataFrame:
     """Fetch every request row; returns document rows (no doc_id yet).
 
-    With `concurrency`, requests are spread over exactly that many tasks, so
+    Requests are spread over exactly `concurrency` tasks, so
     at most that many calls are in flight and the service sees at most
     `concurrency / min_interval` calls per second.
     """
-    req = requests.select(*REQUEST_SCHEMA.fieldNames())
-    if concurrency:
-        req = req.repartition(concurrency)
+    req = requests.select(*REQUEST_SCHEMA.fieldNames()).repartition(concurrency)
     return req.mapInPandas(fetch_partition(transport, **kwargs), DOCUMENT_SCHEMA)
 
 
