@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import parse_decimal
 from pitwall.operators import flatten, marts, staging, warehouse
-from pitwall.operators.current import current_results, latest_per_key
+from pitwall.operators.current import latest_per_key
 from pitwall.plans import marts as marts_sql
 from pitwall.plans import sqltext as q
 from pitwall.session import run_folder, warehouse_dir
@@ -26,6 +26,8 @@ from pitwall.sources import files
 from pitwall.sources.sinks import materialize_view, sink_json, sink_parquet_partitioned
 
 SEASON_PARTITIONS = ["series", "season"]
+#: Landed results carry when they landed, which decides between repeats later on.
+LANDED_RESULT_COLUMNS = [*flatten.RESULT_COLUMNS, "load_ts"]
 
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -77,8 +79,8 @@ def _unnest(src: str, path: str, alias: str, pos: str) -> str:
 
 def ingest_feed_results_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Results documents flattened and landed by (series, season)."""
-    rows = flatten.flatten_race_results(read_feed(spark, root)).select(*flatten.RESULT_COLUMNS)
-    return land(rows, "race_result", landed_path)
+    rows = flatten.flatten_race_results(read_feed(spark, root)).select(*LANDED_RESULT_COLUMNS)
+    return land(rows, "race_result", landed_path).select(*flatten.RESULT_COLUMNS)
 
 
 FEED_RESULT_ROWS_SQL = f"""
@@ -577,20 +579,21 @@ def upsert_results(landed: DataFrame, incoming: DataFrame) -> DataFrame:
     An incoming row replaces the landed one only when its load_ts is later;
     on equal load_ts the landed row stays. Unmatched rows of both sides are
     kept. The merge is a union and one grouped pick, so applying it again to
-    its own output with the same incoming rows changes nothing.
+    its own output with the same incoming rows changes nothing. All landed
+    columns are kept, so the merged table serves wherever the landed one does.
     """
-    target = current_results(landed).select(*UPSERT_COLUMNS).withColumn("_incoming", F.lit(0))
-    source = incoming.select(*UPSERT_COLUMNS).withColumn("_incoming", F.lit(1))
+    target = landed.select(*LANDED_RESULT_COLUMNS).withColumn("_incoming", F.lit(0))
+    source = incoming.select(*LANDED_RESULT_COLUMNS).withColumn("_incoming", F.lit(1))
     both = target.unionByName(source)
     merged = latest_per_key(both, ["series", "season", "round", "driverId"], "load_ts", ["_incoming", "raceResultId", "status"])
-    return merged.select(*UPSERT_COLUMNS)
+    return merged.select(*LANDED_RESULT_COLUMNS)
 
 
-def upsert_feed_results_job(spark: SparkSession, root: str) -> DataFrame:
+def upsert_feed_results_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Feed results merged into the landed results table, written by season."""
     incoming = flatten.flatten_race_results(read_feed(spark, root))
     merged = upsert_results(read_landed(spark, root, RACE_RESULT), incoming)
-    return land(merged, "race_result_merged")
+    return land(merged, "race_result_merged", landed_path).select(*UPSERT_COLUMNS)
 
 
 UPSERT_FEED_RESULTS_SQL = f"""

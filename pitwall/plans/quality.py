@@ -150,7 +150,7 @@ SELECT raceResultId, series, season, round, driverId, reason FROM (
     WHEN coalesce({q.sql_int('grid')} < 0, true) THEN 'bad_grid'
     WHEN coalesce({q.sql_decimal('points')} < 0, true) THEN 'bad_points'
     WHEN coalesce({q.sql_int('laps')} < 0, true) THEN 'bad_laps'
-    WHEN NOT (trim(position) = 'N/A' OR coalesce({q.sql_int('position')} > 0, false)) THEN 'bad_position'
+    WHEN NOT (coalesce(trim(position) = 'N/A', false) OR coalesce({q.sql_int('position')} > 0, false)) THEN 'bad_position'
   END AS reason FROM race_result
 ) WHERE reason IS NOT NULL
 """

@@ -100,11 +100,22 @@ def document_schema(endpoint: str | None = None) -> T.StructType:
     return T.StructType([T.StructField("MRData", mr), T.StructField(CORRUPT, S)])
 
 
+def is_json_text(body: Column) -> Column:
+    """Whether a body is exactly one JSON value, whatever its shape.
+
+    An empty body, a body that is cut off, and text after the value are not.
+    The parser stops at the end of the first value, so the body is read inside
+    two brackets: what follows it then breaks the value or adds an element.
+    """
+    inside = F.try_parse_json(F.concat(F.lit("[["), body, F.lit("]]")))
+    one = F.try_variant_get(inside, "$[1]", "variant").isNull() & F.try_variant_get(inside, "$[0][1]", "variant").isNull()
+    return F.coalesce(inside.isNotNull() & one & (F.length(F.trim(body)) > 0), F.lit(False))
+
+
 def parse_body(body: Column, endpoint: str | None = None) -> Column:
-    """Parse a body into the document struct; malformed text sets `_corrupt_record`.
+    """Parse a body into the document struct; what does not fit the schema is NULL.
 
-    Validity does not depend on the schema: the parser reads the whole text
-    either way and flags text that is not one JSON value.
+    Whether a body is valid is a question of its own: see `is_json_text`.
     """
     return F.from_json(
         body, document_schema(endpoint), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
@@ -115,7 +126,7 @@ def with_parsed(feed: DataFrame, endpoint: str | None = None) -> DataFrame:
     """Add `doc` (parsed body), `is_json` and `is_valid` (HTTP 200 and JSON)."""
     doc = parse_body(F.col("body"), endpoint)
     parsed = feed.withColumn("doc", doc)
-    is_json = F.col("body").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
+    is_json = is_json_text(F.col("body"))
     return parsed.withColumns(
         {
             "is_json": F.coalesce(is_json, F.lit(False)),

@@ -27,10 +27,11 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str) -
 
     A header that does not match the schema is an error rather than a silent
     shift of columns; a cell that does not parse as its type becomes NULL.
+    Values may hold line breaks, so one task reads a whole file.
     """
     return (
         spark.read.schema(schema)
-        .options(header=True, enforceSchema=False, mode="PERMISSIVE", nullValue=CSV_NULL)
+        .options(header=True, enforceSchema=False, mode="PERMISSIVE", nullValue=CSV_NULL, multiLine=True)
         .options(**KEEP_SPACES)
         .csv(path)
     )
@@ -38,7 +39,7 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str) -
 
 def scan_csv_external(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Expose CSV files as view `name`, with types inferred from the data."""
-    df = spark.read.options(header=True, inferSchema=True, nullValue=CSV_NULL, **KEEP_SPACES).csv(path)
+    df = spark.read.options(header=True, inferSchema=True, nullValue=CSV_NULL, multiLine=True, **KEEP_SPACES).csv(path)
     df.createOrReplaceTempView(name)
     return df
 
