@@ -8,7 +8,7 @@
 3. Documents that share such a shingle form a tile, ordered by set size. Hashed
    bitmaps bound the overlap of two sets from above, and only size bands that
    can reach the threshold are compared. What passes groups documents into
-   neighbourhoods.
+   neighbourhoods. A tile too large for one task is a neighbourhood as it is.
 4. A neighbourhood is cut into size-banded tiles of bounded volume, and pairs
    that pass the bitmaps are decided by intersecting the sorted arrays.
 
@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ COMMON = 1 << 16
 #: Shingles in one block of a neighbourhood.
 BLOCK = 1 << 20
 SMALL_TILE = 8
+#: Documents in a tile that one task compares. Larger tiles become one neighbourhood unseen.
+LARGEST_TILE = 1 << 13
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -176,10 +179,18 @@ def _size_bands(sizes: np.ndarray, maps: list[np.ndarray], percent: int) -> Iter
 
 
 def _tile_candidates(percent: int):
-    """From rows (shingle, id, size, marks) of whole tiles to links that pass the bitmaps."""
+    """From rows (shingle, id, size, marks, hub) of whole tiles to links that pass the bitmaps.
+
+    Rows with a `hub` come from tiles that are too large, in any order, and are linked with it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
+        whole = []
+        for batch in batches:
+            large = batch.column("hub").is_valid()
+            yield _edge_batch(batch.column("id").filter(large), batch.column("hub").filter(large))
+            whole.append(batch.filter(pc.invert(large)))
+        table = pa.Table.from_batches(whole) if whole else None
         if table is None or not table.num_rows:
             return
         marks = table.column("marks").combine_chunks().dictionary_encode()
@@ -274,7 +285,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     return rows.join(ends, ["component", "block"]).select("id", "tile", "side")
 
 
-def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def similar_documents(docs: DataFrame, percent: int = PERCENT, largest_tile: int = LARGEST_TILE) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of `docs` (doc_id, text).
 
     Two documents are linked when they share at least `percent` percent of their
@@ -305,10 +316,13 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sizes = described.select("doc_id", "set_key", "n_shingles", "marks").join(classes, first, "left_semi")
     sizes = stored(sizes.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "n_shingles", "marks"), "bitmaps")
 
-    shared = heads.withColumn("n", F.count(F.lit(1)).over(W.partitionBy("shingle"))).where("n > 1").drop("n")
+    tile = W.partitionBy("shingle")
+    shared = heads.select("*", F.count(F.lit(1)).over(tile).alias("n"), F.min("id").over(tile).alias("least")).where("n > 1")
+    shared = shared.select("id", "shingle", F.when(F.col("n") > largest_tile, F.col("least")).alias("hub"))
+    alone = F.col("hub").isNull()
     near = (
-        shared.join(sizes, "id")
-        .repartition(shuffle_partitions(docs), "shingle")
+        shared.join(sizes, "id").withColumn("marks", F.when(alone, F.col("marks")))
+        .repartition(shuffle_partitions(docs), F.when(alone, F.col("shingle")).otherwise(F.col("id")))
         .mapInArrow(_tile_candidates(percent), "a long, b long")
     )
     members = connected_components(near).join(sizes.select("id", "n_shingles"), "id")

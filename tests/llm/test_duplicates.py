@@ -68,6 +68,8 @@ def test_similar_documents_match_all_pairs(spark, rows):
     ]
     groups = brute_components(links, set(sets))
     assert got == {i: (len(sets[i]), groups[i]) for i in sets}
+    large = similar_documents(spark.createDataFrame(rows, SCHEMA), largest_tile=3).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in large} == got
     kept = keep_one_of_each(spark.createDataFrame(rows, SCHEMA))
     assert kept.columns == ["doc_id", "text", "n", "size"]
     assert {r.doc_id for r in kept.collect()} == {i for i in sets if groups[i] == i}
