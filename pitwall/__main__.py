@@ -1,16 +1,18 @@
 """Run one job from the command line.
 
-    python -m pitwall JOB ROOT [--out PATH] [--show N] [--master URL]
+    python -m pitwall JOB ROOT [--into TABLE] [--out PATH] [--show N] [--master URL]
 
 JOB is a name from `pitwall.plans.catalog.JOBS` (`--list` prints them), ROOT
 the folder holding the landed tables. The result is written as Parquet to
 PATH (which must not exist yet) or, with `--show`, its first N rows are
-printed.
+printed. Jobs that land tables or write the lake keep them in TABLE from run to
+run; a rerun replaces only the seasons or months it writes.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pitwall.plans.catalog import JOBS
@@ -22,6 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("job", nargs="?")
     p.add_argument("root", nargs="?")
     p.add_argument("--out", help="write the result as Parquet to this new folder")
+    p.add_argument("--into", help="folder of the table that the job lands rows in, kept between runs")
     p.add_argument("--show", type=int, default=0, help="print the first N rows")
     p.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     p.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -31,8 +34,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not args.job or not args.root or args.job not in JOBS:
         p.error("give a job from --list and the landed-table folder")
+    job, target = JOBS[args.job], {"landed_path": args.into} if args.into else {}
+    if not target.keys() <= inspect.signature(job).parameters.keys():
+        p.error(f"{args.job} lands no table, so it takes no --into")
     spark = build_session(args.master, f"pitwall-{args.job}")
-    df = JOBS[args.job](spark, args.root)
+    df = job(spark, args.root, **target)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:

@@ -78,13 +78,8 @@ def missing_required(endpoint: str) -> Column | None:
     return None
 
 
-def flatten_race_results(feed: DataFrame) -> DataFrame:
-    """One landed row per Races[].Results[] element of the latest results fetch.
-
-    Season and round come from the fetch row. Missing leaves become "N/A";
-    values stay text. raceResultId runs per series-season by round, then
-    document order.
-    """
+def result_documents(feed: DataFrame) -> DataFrame:
+    """The latest valid results fetch of each round, with its result entries in `elems`."""
     docs = fd.latest_valid(feed, "results", fd.ROUND_KEYS)
     elems = F.flatten(
         F.transform(
@@ -95,10 +90,17 @@ def flatten_race_results(feed: DataFrame) -> DataFrame:
             ),
         )
     )
-    rows = number_elements(
-        docs.select(*fd.ROUND_KEYS, "fetched_at", "doc_id", elems.alias("elems")),
-        "elems", fd.SEASON_KEYS, ["round"], "raceResultId",
-    )
+    return docs.select(*fd.ROUND_KEYS, "fetched_at", "doc_id", elems.alias("elems"))
+
+
+def result_rows(documents: DataFrame) -> DataFrame:
+    """One landed row per entry of `result_documents`; a round without entries has none.
+
+    Season and round come from the fetch row. Missing leaves become "N/A";
+    values stay text. raceResultId runs per series-season by round, then
+    document order.
+    """
+    rows = number_elements(documents, "elems", fd.SEASON_KEYS, ["round"], "raceResultId")
     x = F.col("_el.x")
     return rows.select(
         "raceResultId",
@@ -126,6 +128,11 @@ def flatten_race_results(feed: DataFrame) -> DataFrame:
     )
 
 
+def flatten_race_results(feed: DataFrame) -> DataFrame:
+    """One landed row per Races[].Results[] element of the latest results fetch."""
+    return result_rows(result_documents(feed))
+
+
 RESULT_COLUMNS = [
     "raceResultId", "series", "driverId", "season", "round", "raceName", "date", "driverName",
     "constructorId", "constructorName", "grid", "position", "points", "status", "laps", "time",
@@ -133,12 +140,8 @@ RESULT_COLUMNS = [
 ]
 
 
-def flatten_pit_stops(feed: DataFrame) -> DataFrame:
-    """One landed row per stop over all pages of the latest fetch of each page.
-
-    Race fields default to "N/A"; a stop missing a required leaf is left out.
-    pitstopId runs per series-season by round, page offset, document order.
-    """
+def pit_stop_documents(feed: DataFrame) -> DataFrame:
+    """The latest valid fetch of each pit-stop page, with its complete stops in `elems`."""
     docs = fd.latest_valid(feed, "pitstops", fd.PAGE_KEYS)
     elems = F.flatten(
         F.transform(
@@ -154,10 +157,16 @@ def flatten_pit_stops(feed: DataFrame) -> DataFrame:
             ),
         )
     )
-    rows = number_elements(
-        docs.select(*fd.PAGE_KEYS, "fetched_at", elems.alias("elems")),
-        "elems", fd.SEASON_KEYS, ["round", "page_offset"], "pitstopId",
-    )
+    return docs.select(*fd.PAGE_KEYS, "fetched_at", "doc_id", elems.alias("elems"))
+
+
+def pit_stop_rows(documents: DataFrame) -> DataFrame:
+    """One landed row per stop of `pit_stop_documents`, over all pages.
+
+    Race fields default to "N/A"; a stop missing a required leaf is left out.
+    pitstopId runs per series-season by round, page offset, document order.
+    """
+    rows = number_elements(documents, "elems", fd.SEASON_KEYS, ["round", "page_offset"], "pitstopId")
     p = F.col("_el.p")
     return rows.select(
         "pitstopId",
@@ -176,6 +185,11 @@ def flatten_pit_stops(feed: DataFrame) -> DataFrame:
     )
 
 
+def flatten_pit_stops(feed: DataFrame) -> DataFrame:
+    """One landed row per stop over all pages of the latest fetch of each page."""
+    return pit_stop_rows(pit_stop_documents(feed))
+
+
 def flatten_drivers(feed: DataFrame) -> DataFrame:
     """One roster row per driver of the latest drivers fetch of each season.
 

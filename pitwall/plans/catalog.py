@@ -48,6 +48,7 @@ JOBS: dict[str, Job] = {
     "feed_results_lake": feed.feed_results_lake_job,
     "feed_driver_standings": feed.feed_driver_standings_job,
     "stream_flatten_results": streaming.stream_flatten_results_job,
+    "stream_flatten_pitstops": streaming.stream_flatten_pitstops_job,
     # reports
     "driver_standings": marts.driver_standings_job,
     "constructor_standings": marts.constructor_standings_job,
@@ -58,6 +59,8 @@ JOBS: dict[str, Job] = {
     "pitstop_performance_as_written": as_written.pitstop_performance_as_written_job,
     "season_summary": reports.season_summary_job,
     "points_progression": reports.points_progression_job,
+    "standings_after_round": reports.standings_after_round_job,
+    "stint_lengths": reports.stint_lengths_job,
     "positions_gained": reports.positions_gained_job,
     "driver_career_summary": reports.driver_career_summary_job,
     "constructor_name_history": reports.constructor_name_history_job,

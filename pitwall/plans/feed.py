@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pitwall.functions import parse_decimal
 from pitwall.operators import flatten, marts, staging, warehouse
 from pitwall.operators.current import latest_per_key
+from pitwall.operators.joins import join_null_safe
 from pitwall.plans import marts as marts_sql
 from pitwall.plans import sqltext as q
 from pitwall.session import run_folder, warehouse_dir
@@ -23,7 +24,7 @@ from pitwall.sources.landed import FEED_DOCUMENT, RACE_RESULT, read_landed
 from pitwall.operators.lake import lake_race_results
 from pitwall.plans.lake import MONTH_PARTITIONS, lake_results_sql, write_lake
 from pitwall.sources import files
-from pitwall.sources.sinks import materialize_view, sink_json, sink_parquet_partitioned
+from pitwall.sources.sinks import has_rows, materialize_view, sink_json, sink_parquet_partitioned
 
 SEASON_PARTITIONS = ["series", "season"]
 #: Landed results carry when they landed, which decides between repeats later on.
@@ -34,15 +35,33 @@ def read_feed(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, root, FEED_DOCUMENT)
 
 
-def land(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+def empty_seasons(df: DataFrame, path: str, seasons: DataFrame) -> None:
+    """Empty the seasons of the landed table at `path` that are in `seasons` but have no row in `df`.
+
+    A partitioned write replaces only the partitions it has rows for. Such seasons
+    are rare, so each is overwritten by itself with a table without rows.
+    """
+    spark = df.sparkSession
+    landed = spark.read.schema(df.schema).option("basePath", path).parquet(path)
+    gone = join_null_safe(seasons.distinct(), df.select(*SEASON_PARTITIONS).distinct(), SEASON_PARTITIONS, "left_anti")
+    files = landed.select(*SEASON_PARTITIONS, F.col("_metadata.file_path").alias("file")).distinct()
+    folder = F.url_decode(F.replace(F.regexp_replace("file", "/[^/]*$", ""), F.lit("+"), F.lit("%2B")))
+    for row in join_null_safe(files, gone, SEASON_PARTITIONS, "left_semi").select(folder.alias("folder")).distinct().collect():
+        spark.createDataFrame([], df.drop(*SEASON_PARTITIONS).schema).write.mode("overwrite").parquet(row.folder)
+
+
+def land(df: DataFrame, name: str, path: str | None = None, seasons: DataFrame | None = None) -> DataFrame:
     """Write landed rows partitioned by (series, season) and read them back.
 
     With `path`, the rows go into that landed table and replace exactly the
     (series, season) partitions they contain, so rerunning an ingest for some
-    seasons leaves every other season as it was. Without it, a new run folder
-    under the warehouse is used.
+    seasons leaves every other season as it was. `seasons` (series, season) names
+    those that were read: one that gave no rows is emptied. Without `path`, a new
+    run folder under the warehouse is used.
     """
     spark = df.sparkSession
+    if path and seasons is not None and has_rows(spark, path):
+        empty_seasons(df, path, seasons)
     path = path or run_folder(f"{warehouse_dir(spark)}/landed", name)
     sink_parquet_partitioned(df, path, SEASON_PARTITIONS)
     return spark.read.schema(df.schema).option("basePath", path).parquet(path).select(*df.columns)
@@ -79,8 +98,9 @@ def _unnest(src: str, path: str, alias: str, pos: str) -> str:
 
 def ingest_feed_results_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Results documents flattened and landed by (series, season)."""
-    rows = flatten.flatten_race_results(read_feed(spark, root)).select(*LANDED_RESULT_COLUMNS)
-    return land(rows, "race_result", landed_path).select(*flatten.RESULT_COLUMNS)
+    documents = flatten.result_documents(read_feed(spark, root))
+    rows = flatten.result_rows(documents).select(*LANDED_RESULT_COLUMNS)
+    return land(rows, "race_result", landed_path, documents.select(*SEASON_PARTITIONS)).select(*flatten.RESULT_COLUMNS)
 
 
 FEED_RESULT_ROWS_SQL = f"""
@@ -137,8 +157,9 @@ FEED_RESULTS_LAKE_SQL = lake_results_sql(f"({FEED_RESULT_ROWS_SQL})")
 
 def ingest_feed_pitstops_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """All pages of pit-stop documents flattened and landed by (series, season)."""
-    rows = flatten.flatten_pit_stops(read_feed(spark, root)).drop("load_ts")
-    return land(rows, "pit_stop", landed_path)
+    documents = flatten.pit_stop_documents(read_feed(spark, root))
+    rows = flatten.pit_stop_rows(documents).drop("load_ts")
+    return land(rows, "pit_stop", landed_path, documents.select(*SEASON_PARTITIONS))
 
 
 _STOP_OK = " AND ".join(f"{_js('p', '$.' + k)} IS NOT NULL" for k in ["driverId", "stop", "lap", "time", "duration"])

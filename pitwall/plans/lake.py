@@ -1,9 +1,10 @@
 """Jobs that write the typed lake and republish seasons.
 
 The lake is Parquet partitioned by calendar (year, month) of the race date,
-so queries on a period read only its folders. Each run writes into a new run
-folder under the warehouse; inside it, a rerun of the same months replaces
-exactly those partitions (dynamic partition overwrite).
+so queries on a period read only its folders. Jobs take the lake's folder: a
+rerun replaces exactly the months it writes, and jobs that only read the lake
+build it first if it is not there. Without a folder, each run makes a new one
+under the warehouse.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pitwall.operators.staging import project_rename, season_text
 from pitwall.plans import sqltext as q
 from pitwall.session import run_folder, warehouse_dir
 from pitwall.sources.landed import RACE_RESULT, RACE_SCHEDULE, read_landed
-from pitwall.sources.sinks import materialize_view, partition_manifest, sink_parquet_partitioned
+from pitwall.sources.sinks import has_rows, materialize_view, partition_manifest, sink_parquet_partitioned
 
 MONTH_PARTITIONS = ["year", "month"]
 SEASON_PARTITIONS = ["series", "season"]
@@ -33,18 +34,29 @@ def lake_path(spark: SparkSession, name: str) -> str:
     return run_folder(f"{warehouse_dir(spark)}/lake", name)
 
 
-def lake_race_results_job(spark: SparkSession, root: str) -> DataFrame:
-    """Typed results written to the lake by (year, month), plus a manifest.
+def lake_race_results_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
+    """Typed results written to the lake at `landed_path` by (year, month), plus a manifest.
 
-    The manifest (rows and files per partition) is written beside the data in
-    `_manifest`, which Parquet readers of the lake skip.
+    The manifest (rows and files per partition of the whole lake) is written anew
+    beside the data in `_manifest`, which Parquet readers of the lake skip.
     """
-    path = lake_path(spark, "race_result")
+    path = landed_path or lake_path(spark, "race_result")
     stored = write_lake(lake_race_results(read_landed(spark, root, RACE_RESULT)), path, MONTH_PARTITIONS)
-    partition_manifest(spark, path, MONTH_PARTITIONS).coalesce(1).write.parquet(path + "/_manifest")
+    partition_manifest(spark, path, MONTH_PARTITIONS).coalesce(1).write.mode("overwrite").parquet(path + "/_manifest")
     return stored
 
 
+def stored_lake(spark: SparkSession, root: str, path: str | None) -> DataFrame:
+    """The result lake at `path`, or typed landed results if no lake is stored there.
+
+    A view or a count over the lake never rewrites it.
+    """
+    if path and has_rows(spark, path):
+        return spark.read.option("basePath", path).parquet(path)
+    typed = lake_race_results(read_landed(spark, root, RACE_RESULT))
+    return write_lake(typed, path, MONTH_PARTITIONS) if path else typed
+
+
 def lake_results_sql(source: str) -> str:
     """Check SQL of the typed result lake over any landed-result relation."""
     return (
@@ -75,11 +87,9 @@ LAKE_RACE_SCHEDULE_SQL = (
 )
 
 
-def partition_manifest_job(spark: SparkSession, root: str) -> DataFrame:
+def partition_manifest_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Rows per (year, month) partition of the typed result lake."""
-    path = lake_path(spark, "race_result")
-    write_lake(lake_race_results(read_landed(spark, root, RACE_RESULT)), path, MONTH_PARTITIONS)
-    return partition_manifest(spark, path, MONTH_PARTITIONS).select("year", "month", "rows")
+    return stored_lake(spark, root, landed_path).groupBy(*MONTH_PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
 
 
 PARTITION_MANIFEST_SQL = (
@@ -88,12 +98,10 @@ PARTITION_MANIFEST_SQL = (
 )
 
 
-def stage_race_results_job(spark: SparkSession, root: str) -> DataFrame:
+def stage_race_results_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Staging view `stg_race_result` over the typed result lake."""
-    path = lake_path(spark, "race_result")
-    lake = write_lake(lake_race_results(read_landed(spark, root, RACE_RESULT)), path, MONTH_PARTITIONS)
     staged = project_rename(
-        lake,
+        stored_lake(spark, root, landed_path),
         [
             ("race_year", season_text()),
             ("race_resultid", "raceResultId"),

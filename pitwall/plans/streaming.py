@@ -1,27 +1,41 @@
-"""Job that runs the continuous results flattener over the document table."""
+"""Jobs that run the continuous flatteners over the document table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.session import checkpoint_dir, ensure_checkpoint_dir, run_folder, warehouse_dir
-from pitwall.streaming.results_stream import read_stream_landed, start_results_stream
+from pitwall.plans.feed import INGEST_FEED_PITSTOPS_SQL
+from pitwall.session import checkpoint_dir, run_folder, warehouse_dir
+from pitwall.streaming.results_stream import PIT_STOPS, RESULTS, Endpoint, read_stream_landed, start_stream
 
 STREAM_COLUMNS = ["series", "season", "round", "driverId", "position", "points", "status"]
 
 
+def _run(spark: SparkSession, root: str, endpoint: Endpoint) -> DataFrame:
+    """Stream all documents available under `root` into a new landed folder and read it."""
+    landed = run_folder(f"{warehouse_dir(spark)}/streams", endpoint.name)
+    ckpt = run_folder(checkpoint_dir(spark), f"stream_flatten_{endpoint.name}")
+    query = start_stream(spark, root, landed, ckpt, endpoint, file_glob="feed_document.parquet")
+    query.awaitTermination()
+    return read_stream_landed(spark, landed, endpoint)
+
+
 def stream_flatten_results_job(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the feed document table through the flattener and read the result.
+    """Race results flattened as their documents arrive.
 
     The stream reads `feed_document.parquet` under `root` as a file source,
     processes everything available, and stops; a later run with the same
-    checkpoint folder would pick up only new files.
+    folders would pick up only new files.
     """
-    ensure_checkpoint_dir(spark)
-    landed = run_folder(f"{warehouse_dir(spark)}/streams", "race_result")
-    ckpt = run_folder(checkpoint_dir(spark), "stream_flatten_results")
-    query = start_results_stream(spark, root, landed, ckpt, file_glob="feed_document.parquet")
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return read_stream_landed(spark, landed).select(*STREAM_COLUMNS)
+    return _run(spark, root, RESULTS).select(*STREAM_COLUMNS)
+
+
+def stream_flatten_pitstops_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pit stops flattened as their pages arrive; the latest fetch of a page replaces earlier ones.
+
+    Documents with incomplete stops are listed by the `quarantine_documents` job.
+    """
+    return _run(spark, root, PIT_STOPS).drop("pitstopId", "load_ts")
+
+
+STREAM_FLATTEN_PITSTOPS_SQL = f"SELECT * EXCLUDE (pitstopId) FROM ({INGEST_FEED_PITSTOPS_SQL})"

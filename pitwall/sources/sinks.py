@@ -8,6 +8,7 @@ writes and leaves every other partition as it was.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +54,16 @@ def sink_parquet_partitioned(df: DataFrame, path: str, partition_cols: list[str]
     )
 
 
+def has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table with rows is stored at `path`; only a missing or empty folder counts as none."""
+    try:
+        return not spark.read.parquet(path).isEmpty()
+    except AnalysisException as problem:
+        if problem.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return False
+
+
 def sink_json(df: DataFrame, path: str) -> None:
     """Write rows as JSON Lines (one object per line, any number of files)."""
     df.write.mode("errorifexists").json(path)

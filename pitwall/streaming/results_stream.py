@@ -1,134 +1,94 @@
-"""Flattening results documents continuously, as fetches land.
-
-The document table is read as a file stream. Each micro-batch is flattened
-with the batch flattener and merged into a landed results table partitioned
-by (series, season):
-
-* per round, the rows of the latest fetch (greatest fetched_at, then doc_id)
-  win, whether they are already landed or arrive in this batch, so a re-fetch
-  replaces a round and an older fetch arriving late changes nothing;
-* only the (series, season) partitions a batch touches are rewritten, with
-  dynamic partition overwrite;
-* raceResultId is renumbered per series-season from per-round counts, so it
-  matches the batch ingest whatever the batch boundaries.
-
-The merge is a pure function of the landed table and the batch, so replaying
-a batch after a failure (Structured Streaming's at-least-once foreachBatch)
-leaves the same table: together with the checkpointed source offsets, a stop
-and restart neither loses nor repeats rows.
+"""Flattening race results and pit stops continuously, as fetches land.
+
+The document table is read as a file stream. Each micro-batch keeps the latest
+valid fetch of every document it holds, takes out the entries, and adds them to
+a landed folder as `batch=<n>`, partitioned by (series, season). Readers pick
+the latest fetch of each document over all batches and number its entries, with
+the same functions as the batch flatteners. So:
+
+* a fetch without entries is stored too, and replaces an earlier one that had some;
+* an older fetch that arrives late changes nothing;
+* batches never read or rewrite what others landed. A batch that is replayed
+  after a failure writes its own folder again, so nothing is lost or repeated.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.operators.flatten import RESULT_COLUMNS, flatten_race_results
-from pitwall.operators.joins import join_null_safe
+from pitwall.operators import flatten
+from pitwall.sources import feed as fd
 
 FEED_SCHEMA = (
     "doc_id bigint, series string, season int, round int, endpoint string, page_offset int, "
     "request_url string, fetched_at timestamp_ntz, http_status int, body string"
 )
-LANDED_COLUMNS = RESULT_COLUMNS + ["load_ts", "doc_id", "element_index"]
-ROUND = ["series", "season", "round"]
-
 
-def _read_landed(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
-    except AnalysisException:
-        return None
 
+class Endpoint(NamedTuple):
+    """How the documents of one endpoint are told apart, read and flattened."""
 
-def with_element_index(rows: DataFrame) -> DataFrame:
-    """Position (1..) of each row within its round's document.
+    name: str
+    keys: list[str]
+    documents: Callable[[DataFrame], DataFrame]
+    rows: Callable[[DataFrame], DataFrame]
 
-    The batch flattener numbers a round's rows contiguously in document
-    order, so the position is the id minus the round's first id, plus one.
-    """
-    first = rows.groupBy(*ROUND).agg(F.min("raceResultId").alias("_first"))
-    out = join_null_safe(rows, first, ROUND)
-    return out.withColumn("element_index", (F.col("raceResultId") - F.col("_first") + 1).cast("int")).drop("_first")
 
+RESULTS = Endpoint("results", fd.ROUND_KEYS, flatten.result_documents, flatten.result_rows)
+PIT_STOPS = Endpoint("pitstops", fd.PAGE_KEYS, flatten.pit_stop_documents, flatten.pit_stop_rows)
 
-def renumber(rows: DataFrame) -> DataFrame:
-    """raceResultId 1.. per series-season, by round then document order.
 
-    Each round is shifted by the number of rows in earlier rounds, computed on
-    one row per round, so no window spans a whole season of rows.
-    """
-    per_round = rows.groupBy(*ROUND).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = (
-        Window.partitionBy("series", "season")
-        .orderBy(F.asc_nulls_last("round"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = per_round.select(*ROUND, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    out = join_null_safe(rows, offsets, ROUND)
-    new_id = (F.col("_offset") + F.col("element_index")).cast("int")
-    return out.withColumn("raceResultId", new_id).select(*rows.columns)
-
-
-def merge_batch(landed: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
-    """The landed rows of the batch's seasons after merging the batch's rows."""
-    incoming = batch_rows.select(*LANDED_COLUMNS)
-    if landed is not None:
-        seasons = incoming.select("series", "season").distinct()
-        current = join_null_safe(landed.select(*LANDED_COLUMNS), seasons, ["series", "season"], "left_semi")
-        both = current.unionByName(incoming)
-    else:
-        both = incoming
-    winners = both.groupBy(*ROUND).agg(F.max(F.struct("load_ts", "doc_id")).alias("_win"))
-    kept = join_null_safe(both, winners, ROUND).filter(
-        (F.col("load_ts") == F.col("_win.load_ts")) & (F.col("doc_id") == F.col("_win.doc_id"))
-    ).drop("_win").dropDuplicates(["series", "season", "round", "doc_id", "element_index"])
-    return renumber(kept)
-
-
-def results_batch_writer(landed_path: str):
-    """A foreachBatch function that merges each batch into `landed_path`."""
+def batch_writer(landed_path: str, endpoint: Endpoint) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that lands each batch's documents in a folder of its own."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = with_element_index(flatten_race_results(batch))
-        landed = _read_landed(spark, landed_path, rows.select(*LANDED_COLUMNS).schema)
-        merged = merge_batch(landed, rows)
-        # A reliable checkpoint cuts the lineage to the files being replaced.
-        merged = merged.checkpoint(eager=True)
+        documents = endpoint.documents(batch)
         (
-            merged.hint("rebalance", "series", "season")
+            documents.hint("rebalance", "series", "season")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "static")
             .partitionBy("series", "season")
-            .parquet(landed_path)
+            .parquet(f"{landed_path}/batch={epoch_id}")
         )
 
     return write
 
 
-def start_results_stream(
+def start_stream(
     spark: SparkSession,
     source_dir: str,
     landed_path: str,
     checkpoint_path: str,
+    endpoint: Endpoint = RESULTS,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream from Parquet files of feed documents in `source_dir`."""
+    """Start the stream from Parquet files of feed documents in `source_dir`.
+
+    `landed_path` and `checkpoint_path` belong together: keep both or start both anew.
+    """
     reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    docs = reader.parquet(source_dir).filter(F.col("endpoint") == "results")
-    writer = docs.writeStream.foreachBatch(results_batch_writer(landed_path)).option(
+    docs = reader.parquet(source_dir).filter(F.col("endpoint") == endpoint.name)
+    writer = docs.writeStream.foreachBatch(batch_writer(landed_path, endpoint)).option(
         "checkpointLocation", checkpoint_path
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_stream_landed(spark: SparkSession, landed_path: str) -> DataFrame:
-    return spark.read.option("basePath", landed_path).parquet(landed_path)
+def read_stream_landed(spark: SparkSession, landed_path: str, endpoint: Endpoint = RESULTS) -> DataFrame:
+    """The landed rows of the latest fetch of each document. Filters on series and season prune folders."""
+    schema = endpoint.documents(spark.createDataFrame([], FEED_SCHEMA)).schema
+    stored = spark.read.schema(schema).option("basePath", landed_path).parquet(landed_path)
+    picked = stored.groupBy(*endpoint.keys).agg(
+        F.max_by(F.struct("fetched_at", "doc_id", "elems"), F.struct("fetched_at", "doc_id")).alias("_d")
+    )
+    return endpoint.rows(picked.select(*endpoint.keys, "_d.*"))

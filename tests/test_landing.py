@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pitwall.operators.flatten import RESULT_COLUMNS, flatten_race_results
 from pitwall.operators.prediction import entry_features, predict_outcomes
 from pitwall.operators.quality import result_typing_failures
-from pitwall.plans.feed import feed_fetch_health, upsert_feed_results_job
+from pitwall.plans.feed import feed_fetch_health, ingest_feed_results_job, upsert_feed_results_job
+from pitwall.plans.lake import lake_race_results_job, partition_manifest_job
 from pitwall.plans.marts import driver_standings_job
 from pitwall.sources import files
 from pitwall.sources.feed import is_json_text
@@ -56,6 +57,24 @@ def test_merged_results_feed_the_standings(spark, small_root):
     assert driver_standings_job(spark, folder).count() >= driver_standings_job(spark, small_root).count() > 0
 
 
+def test_a_rerun_empties_a_season_that_has_no_rows_any_more(spark):
+    folder = tempfile.mkdtemp(prefix="pitwall-land-")
+    other = (9, "t + é", *document(1, BODY)[2:])
+    empty = '{"MRData": {"RaceTable": {"Races": []}}}'
+    for name, docs in [("first", [document(1, BODY), other]), ("second", [(8, "t + é", *document(2, empty)[2:])])]:
+        spark.createDataFrame(docs, FEED_SCHEMA).write.parquet(f"{folder}/{name}/feed_document.parquet")
+        got = ingest_feed_results_job(spark, f"{folder}/{name}", f"{folder}/landed").collect()
+    assert [(r.series, r.driverId) for r in got] == [("s", "d1")]
+
+
+def test_the_lake_stays_in_place_and_is_read_not_rewritten(spark, small_root):
+    lake = tempfile.mkdtemp(prefix="pitwall-lake-") + "/race_result"
+    rows = lake_race_results_job(spark, small_root, lake).count()
+    assert lake_race_results_job(spark, small_root, lake).count() == rows > 0
+    assert partition_manifest_job(spark, "/no/landed/tables", lake).agg(F.sum("rows")).first()[0] == rows
+    assert spark.read.parquet(f"{lake}/_manifest").agg(F.sum("rows")).first()[0] == rows
+
+
 def test_http_errors_and_silence_are_retried():
     calls = []
 

@@ -10,6 +10,8 @@ from tests.compare import assert_same_rows
 CASES = [
     ("season_summary", reports.season_summary_job, reports.SEASON_SUMMARY_SQL),
     ("points_progression", reports.points_progression_job, reports.POINTS_PROGRESSION_SQL),
+    ("standings_after_round", reports.standings_after_round_job, reports.STANDINGS_AFTER_ROUND_SQL),
+    ("stint_lengths", reports.stint_lengths_job, reports.STINT_LENGTHS_SQL),
     ("positions_gained", reports.positions_gained_job, reports.POSITIONS_GAINED_SQL),
     ("driver_career_summary", reports.driver_career_summary_job, reports.DRIVER_CAREER_SUMMARY_SQL),
     ("constructor_name_history", reports.constructor_name_history_job, reports.CONSTRUCTOR_NAME_HISTORY_SQL),

@@ -1,4 +1,4 @@
-"""The continuous results flattener against the batch flattener."""
+"""The continuous flatteners against the batch flatteners."""
 
 from __future__ import annotations
 
@@ -6,11 +6,14 @@ import os
 import tempfile
 
 import duckdb
+import pytest
 
 from pitwall.operators.flatten import flatten_race_results
-from pitwall.session import ensure_checkpoint_dir
+from pitwall.plans.streaming import STREAM_FLATTEN_PITSTOPS_SQL, stream_flatten_pitstops_job
 from pitwall.sources.landed import read_landed
-from pitwall.streaming.results_stream import read_stream_landed, start_results_stream
+from pitwall.streaming.results_stream import FEED_SCHEMA, RESULTS, batch_writer, read_stream_landed, start_stream
+from tests.compare import assert_same_rows
+from tests.test_landing import BODY, document
 
 COLS = ["series", "season", "round", "driverId", "position", "points", "status", "raceResultId"]
 
@@ -41,13 +44,12 @@ def _rows(df):
 
 
 def test_stream_in_batches_with_restart_equals_batch_ingest(spark, mid_root):
-    ensure_checkpoint_dir(spark)
     src, _ = _split_feed(mid_root, 6)
     base = tempfile.mkdtemp(prefix="pitwall-stream-")
     landed, ckpt = f"{base}/landed", f"{base}/checkpoint"
-    first = start_results_stream(spark, src, landed, ckpt, max_files_per_trigger=1)
+    first = start_stream(spark, src, landed, ckpt, max_files_per_trigger=1)
     first.awaitTermination()
-    again = start_results_stream(spark, src, landed, ckpt, max_files_per_trigger=1)
+    again = start_stream(spark, src, landed, ckpt, max_files_per_trigger=1)
     again.awaitTermination()
     got = _rows(read_stream_landed(spark, landed))
     want = _rows(flatten_race_results(read_landed(spark, mid_root, "feed_document")))
@@ -56,14 +58,13 @@ def test_stream_in_batches_with_restart_equals_batch_ingest(spark, mid_root):
 
 
 def test_stream_stop_midway_and_resume(spark, mid_root):
-    ensure_checkpoint_dir(spark)
     src, write_part = _split_feed(mid_root, 4, range(1, 4))
     base = tempfile.mkdtemp(prefix="pitwall-stream-")
     landed, ckpt = f"{base}/landed", f"{base}/checkpoint"
-    q1 = start_results_stream(spark, src, landed, ckpt, file_glob="part-*.parquet", max_files_per_trigger=1)
+    q1 = start_stream(spark, src, landed, ckpt, file_glob="part-*.parquet", max_files_per_trigger=1)
     q1.awaitTermination()
     write_part(4)
-    q2 = start_results_stream(spark, src, landed, ckpt, file_glob="part-*.parquet", max_files_per_trigger=1)
+    q2 = start_stream(spark, src, landed, ckpt, file_glob="part-*.parquet", max_files_per_trigger=1)
     q2.awaitTermination()
     got = _rows(read_stream_landed(spark, landed))
     want = _rows(flatten_race_results(read_landed(spark, mid_root, "feed_document")))
@@ -74,11 +75,30 @@ def test_stream_on_odd_rows_equals_batch_ingest(spark):
     from tests.conftest import data_root
 
     root = os.path.join(data_root(), "odd")
-    ensure_checkpoint_dir(spark)
     src, _ = _split_feed(root, 3)
     base = tempfile.mkdtemp(prefix="pitwall-stream-")
-    q = start_results_stream(spark, src, f"{base}/landed", f"{base}/checkpoint", max_files_per_trigger=1)
+    q = start_stream(spark, src, f"{base}/landed", f"{base}/checkpoint", max_files_per_trigger=1)
     q.awaitTermination()
     got = _rows(read_stream_landed(spark, f"{base}/landed"))
     want = _rows(flatten_race_results(read_landed(spark, root, "feed_document")))
     assert got == want
+
+
+# A made-up answer for a round that was not raced.
+NO_RACE = '{"MRData": {"RaceTable": {"Races": []}}}'
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_a_newest_fetch_without_entries_empties_its_round(spark, order):
+    """In either order of arrival, and after a batch is replayed; the other round stays."""
+    other = (9, "s", 2024, 2, *document(1, BODY)[4:])
+    batches = [[document(1, BODY), other], [document(2, NO_RACE)]]
+    landed = tempfile.mkdtemp(prefix="pitwall-stream-")
+    for epoch, i in [*enumerate(order), (1, order[1])]:
+        batch_writer(landed, RESULTS)(spark.createDataFrame(batches[i], FEED_SCHEMA), epoch)
+    got = read_stream_landed(spark, landed).select("round", "driverId", "raceResultId").collect()
+    assert [tuple(r) for r in got] == [(2, "d1", 1)]
+
+
+def test_streamed_stops_match_check_sql(spark, mid_root):
+    assert assert_same_rows(stream_flatten_pitstops_job(spark, mid_root), STREAM_FLATTEN_PITSTOPS_SQL, mid_root) > 0
