@@ -5,7 +5,7 @@
 JOB is a name from `pitwall.plans.catalog.JOBS` (`--list` prints them), ROOT
 the folder holding the landed tables. The result is written as Parquet to
 PATH (which must not exist yet) or, with `--show`, its first N rows are
-printed. Jobs that land tables or write the lake keep them in TABLE from run to
+printed, reports in their order of presentation. Jobs that land tables or write the lake keep them in TABLE from run to
 run; a rerun replaces only the seasons or months it writes.
 """
 
@@ -15,7 +15,7 @@ import argparse
 import inspect
 import sys
 
-from pitwall.plans.catalog import JOBS
+from pitwall.plans.catalog import JOBS, ORDERS
 from pitwall.session import build_session
 
 
@@ -42,7 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:
-        df.show(args.show or 20, truncate=False)
+        shown = ORDERS[args.job](df) if args.job in ORDERS else df
+        shown.show(args.show or 20, truncate=False)
     return 0
 
 

@@ -190,12 +190,19 @@ def flatten_pit_stops(feed: DataFrame) -> DataFrame:
     return pit_stop_rows(pit_stop_documents(feed))
 
 
+def season_documents(feed: DataFrame, endpoint: str) -> DataFrame:
+    """The latest valid fetch of each season for one endpoint, unless it lacks a leaf that the endpoint requires."""
+    docs = fd.latest_valid(feed, endpoint, fd.SEASON_KEYS)
+    missing = missing_required(endpoint)
+    return docs if missing is None else docs.filter(~missing)
+
+
 def flatten_drivers(feed: DataFrame) -> DataFrame:
     """One roster row per driver of the latest drivers fetch of each season.
 
     A document missing any required leaf is rejected whole.
     """
-    docs = fd.latest_valid(feed, "drivers", fd.SEASON_KEYS).filter(~missing_required("drivers"))
+    docs = season_documents(feed, "drivers")
     rows = number_elements(
         docs.select(*fd.SEASON_KEYS, "fetched_at", F.col(f"{MR}.DriverTable.Drivers").alias("elems")),
         "elems", fd.SEASON_KEYS, [], "driverKeyId",
@@ -215,7 +222,7 @@ def flatten_drivers(feed: DataFrame) -> DataFrame:
 
 def flatten_constructors(feed: DataFrame) -> DataFrame:
     """One roster row per team of the latest constructors fetch of each season."""
-    docs = fd.latest_valid(feed, "constructors", fd.SEASON_KEYS).filter(~missing_required("constructors"))
+    docs = season_documents(feed, "constructors")
     rows = number_elements(
         docs.select(*fd.SEASON_KEYS, "fetched_at", F.col(f"{MR}.ConstructorTable.Constructors").alias("elems")),
         "elems", fd.SEASON_KEYS, [], "constructorKeyId",
@@ -238,7 +245,7 @@ def flatten_driver_standings(feed: DataFrame) -> DataFrame:
     The team is the first listed constructor ("N/A" if none); a missing
     number is 0. `list_index` is the list's position (0 is the latest round).
     """
-    docs = fd.latest_valid(feed, "driverStandings", fd.SEASON_KEYS)
+    docs = season_documents(feed, "driverStandings")
     lists = _arr(F.col(f"{MR}.StandingsTable.StandingsLists"), fd.STANDINGS_LIST)
     elems = F.flatten(
         F.transform(
@@ -277,7 +284,7 @@ def flatten_constructor_standings(feed: DataFrame) -> DataFrame:
     An element without a constructor id is left out; other missing leaves
     are NULL.
     """
-    docs = fd.latest_valid(feed, "constructorStandings", fd.SEASON_KEYS)
+    docs = season_documents(feed, "constructorStandings")
     first = F.get(F.col(f"{MR}.StandingsTable.StandingsLists"), 0)
     elems = F.filter(
         _arr(first["ConstructorStandings"], fd.CONSTRUCTOR_STANDING),
@@ -305,7 +312,7 @@ def flatten_constructor_standings(feed: DataFrame) -> DataFrame:
 
 def flatten_circuits(feed: DataFrame) -> DataFrame:
     """One row per circuit of the season, with its location lifted."""
-    docs = fd.latest_valid(feed, "circuits", fd.SEASON_KEYS)
+    docs = season_documents(feed, "circuits")
     rows = number_elements(
         docs.select(*fd.SEASON_KEYS, F.col(f"{MR}.CircuitTable.Circuits").alias("elems")),
         "elems", fd.SEASON_KEYS, [], "circuitKeyId",
@@ -331,7 +338,7 @@ def flatten_schedule(feed: DataFrame) -> DataFrame:
     A document missing a required leaf is rejected whole. An absent session
     gives NULL date and time; a session without a time gives time "".
     """
-    docs = fd.latest_valid(feed, "schedule", fd.SEASON_KEYS).filter(~missing_required("schedule"))
+    docs = season_documents(feed, "schedule")
     rows = number_elements(
         docs.select(*fd.SEASON_KEYS, F.col(f"{MR}.RaceTable.Races").alias("elems")),
         "elems", fd.SEASON_KEYS, [], "raceScheduleId",
@@ -388,4 +395,5 @@ __all__ = [
     "flatten_race_results",
     "flatten_schedule",
     "rejected_documents",
+    "season_documents",
 ]

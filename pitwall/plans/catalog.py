@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.operators.marts import sort_constructor_standings, sort_driver_standings, sort_pit_report
 from pitwall.plans import as_written, core, feed, lake, marts, prediction, quality, reports, streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -80,3 +81,10 @@ JOBS: dict[str, Job] = {
     "quarantine_results": quality.quarantine_results_job,
     "declared_checks": quality.declared_checks_job,
 }
+
+#: The order in which a report is presented, for those that have one.
+ORDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "driver_standings": sort_driver_standings,
+    "constructor_standings": sort_constructor_standings,
+    "pitstop_performance": sort_pit_report,
+}

@@ -67,6 +67,11 @@ def land(df: DataFrame, name: str, path: str | None = None, seasons: DataFrame |
     return spark.read.schema(df.schema).option("basePath", path).parquet(path).select(*df.columns)
 
 
+def land_seasons(feed_documents: DataFrame, endpoint: str, rows: DataFrame, name: str, path: str | None) -> DataFrame:
+    """Land the rows of season documents; a season whose newest document lists nothing is emptied."""
+    return land(rows, name, path, flatten.season_documents(feed_documents, endpoint).select(*SEASON_PARTITIONS))
+
+
 # ---- check SQL pieces -------------------------------------------------
 
 VALID = "(http_status = 200 AND body IS NOT NULL AND json_valid(body))"
@@ -185,7 +190,9 @@ FROM k
 
 def ingest_feed_drivers_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Driver roster documents flattened and landed by (series, season)."""
-    return land(flatten.flatten_drivers(read_feed(spark, root)).drop("load_ts"), "driver_roster", landed_path)
+    documents = read_feed(spark, root)
+    rows = flatten.flatten_drivers(documents).drop("load_ts")
+    return land_seasons(documents, "drivers", rows, "driver_roster", landed_path)
 
 
 _DRIVER_BAD = " OR ".join(
@@ -222,7 +229,9 @@ INGEST_FEED_DRIVERS_SQL = f"SELECT * EXCLUDE (load_ts) FROM ({FEED_DRIVER_ROWS_S
 
 def ingest_feed_constructors_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Team roster documents flattened and landed by (series, season)."""
-    return land(flatten.flatten_constructors(read_feed(spark, root)).drop("load_ts"), "constructor_roster", landed_path)
+    documents = read_feed(spark, root)
+    rows = flatten.flatten_constructors(documents).drop("load_ts")
+    return land_seasons(documents, "constructors", rows, "constructor_roster", landed_path)
 
 
 INGEST_FEED_CONSTRUCTORS_SQL = f"""
@@ -246,8 +255,9 @@ DRIVER_STANDINGS_COLUMNS = [
 
 def ingest_feed_driver_standings_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Published driver standings, every list, one row per driver and list."""
-    rows = flatten.flatten_driver_standings(read_feed(spark, root)).select(*DRIVER_STANDINGS_COLUMNS)
-    return land(rows, "driver_performance", landed_path)
+    documents = read_feed(spark, root)
+    rows = flatten.flatten_driver_standings(documents).select(*DRIVER_STANDINGS_COLUMNS)
+    return land_seasons(documents, "driverStandings", rows, "driver_performance", landed_path)
 
 
 FEED_DRIVER_STANDING_ROWS_SQL = f"""
@@ -271,8 +281,9 @@ INGEST_FEED_DRIVER_STANDINGS_SQL = f"SELECT * EXCLUDE (list_index) FROM ({FEED_D
 
 def ingest_feed_constructor_standings_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Published team standings of the first list, one row per team."""
-    rows = flatten.flatten_constructor_standings(read_feed(spark, root))
-    return land(rows, "constructor_performance", landed_path)
+    documents = read_feed(spark, root)
+    rows = flatten.flatten_constructor_standings(documents)
+    return land_seasons(documents, "constructorStandings", rows, "constructor_performance", landed_path)
 
 
 INGEST_FEED_CONSTRUCTOR_STANDINGS_SQL = f"""
@@ -294,7 +305,8 @@ FROM k
 
 def ingest_feed_circuits_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Season circuit documents flattened, one row per circuit and season."""
-    return land(flatten.flatten_circuits(read_feed(spark, root)), "circuits", landed_path)
+    documents = read_feed(spark, root)
+    return land_seasons(documents, "circuits", flatten.flatten_circuits(documents), "circuits", landed_path)
 
 
 INGEST_FEED_CIRCUITS_SQL = f"""
@@ -310,7 +322,8 @@ FROM e
 
 def ingest_feed_schedule_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
     """Season schedules flattened, one row per scheduled round."""
-    return land(flatten.flatten_schedule(read_feed(spark, root)), "race_schedule", landed_path)
+    documents = read_feed(spark, root)
+    return land_seasons(documents, "schedule", flatten.flatten_schedule(documents), "race_schedule", landed_path)
 
 
 def _session(part: str, leaf: str, absent: str | None) -> str:

@@ -36,13 +36,9 @@ def core_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def check_not_null_job(spark: SparkSession, root: str) -> DataFrame:
-    """NULL counts of every declared not-null column of the core tables."""
-    tables = core_tables(spark, root)
-    parts = [quality.check_not_null(tables[t], t, cols) for t, cols in quality.NOT_NULL_COLUMNS.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """NULL counts of every declared not-null column of the core tables, from one pass over each dimension."""
+    suite = quality_suite_job(spark, root)
+    return suite.where(F.col("check") == "not_null").select("table_name", "column_name", "failures")
 
 
 def _nn(table: str, sql: str, cols: list[str]) -> str:

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from pitwall.operators.flatten import RESULT_COLUMNS, flatten_race_results
 from pitwall.operators.prediction import entry_features, predict_outcomes
 from pitwall.operators.quality import result_typing_failures
-from pitwall.plans.feed import feed_fetch_health, ingest_feed_results_job, upsert_feed_results_job
+from pitwall.plans.feed import (
+    feed_fetch_health,
+    ingest_feed_circuits_job,
+    ingest_feed_drivers_job,
+    ingest_feed_results_job,
+    upsert_feed_results_job,
+)
 from pitwall.plans.lake import lake_race_results_job, partition_manifest_job
 from pitwall.plans.marts import driver_standings_job
 from pitwall.sources import files
@@ -67,6 +73,26 @@ def test_a_rerun_empties_a_season_that_has_no_rows_any_more(spark):
     assert [(r.series, r.driverId) for r in got] == [("s", "d1")]
 
 
+# Made-up season documents: one entry, none, and one without the names that a roster needs.
+ROSTER = '{"MRData": {"DriverTable": {"Drivers": [%s]}}}'
+ENTRY = '{"driverId": "d1", "givenName": "G", "familyName": "F", "dateOfBirth": "2000-01-01", "nationality": "N"}'
+CIRCUITS = '{"MRData": {"CircuitTable": {"Circuits": [%s]}}}'
+
+
+@pytest.mark.parametrize("job, endpoint, first, second, left", [
+    (ingest_feed_drivers_job, "drivers", ROSTER % ENTRY, ROSTER % "", 0),
+    (ingest_feed_drivers_job, "drivers", ROSTER % ENTRY, ROSTER % '{"driverId": "d1"}', 1),
+    (ingest_feed_circuits_job, "circuits", CIRCUITS % '{"circuitId": "c1"}', CIRCUITS % "", 0),
+])
+def test_a_season_document_without_entries_empties_its_season(spark, job, endpoint, first, second, left):
+    folder = tempfile.mkdtemp(prefix="pitwall-season-")
+    for i, body in enumerate([first, second]):
+        row = (i, "s", 2024, None, endpoint, 0, "u", dt.datetime(2024, 3, 1 + i), 200, body)
+        spark.createDataFrame([row], FEED_SCHEMA).write.parquet(f"{folder}/{i}/feed_document.parquet")
+        counts = job(spark, f"{folder}/{i}", f"{folder}/landed").count()
+        assert counts == (left if i else 1)
+
+
 def test_the_lake_stays_in_place_and_is_read_not_rewritten(spark, small_root):
     lake = tempfile.mkdtemp(prefix="pitwall-lake-") + "/race_result"
     rows = lake_race_results_job(spark, small_root, lake).count()
