@@ -26,7 +26,7 @@ SENTENCES = {
     "apache-2-as-is": r"unless required by applicable law or agreed to in writing,? software distributed under the license is distributed on an as is basis,? .*",
     "mit-notice": r"(?:this \w+ is )?(?:licensed|released|distributed) under the (?:terms of the )?mit license",
     "mit-grant": r"permission is hereby granted,? free of charge,? to any person obtaining a copy of this software and associated documentation files .*",
-    "isc-grant": r"permission to use,? copy,? modify,? and/?(?:or)? distribute this software for any purpose with or without fee is hereby granted,? .*",
+    "isc-grant": r"permission to use,? copy,? modify,? and(?: or)? distribute this software for any purpose with or without fee is hereby granted,? .*",
     "keep-notice": r"the above copyright notice and this permission notice .*shall be included in all copies or substantial portions of the software",
     "as-is": r"the software is provided as is,? .*",
     "no-liability": r"in no event shall the (?:authors?|copyright holders?)\b.* be liable .*",
@@ -35,15 +35,18 @@ SENTENCES = {
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice,? .*",
     "bsd-names": r"neither the name of .* may be used to endorse or promote products derived from this software without specific prior written permission",
     "bsd-as-is": r"this software is provided by .* as is and any express or implied warranties,? .* are disclaimed",
-    "gpl-2-notice": r"(?:this \w+ is )?(?:licensed|released|distributed) under the (?:terms of the )?gnu general public license,? version 2(?:\.0)?",
-    "gpl-3-notice": r"(?:this \w+ is )?(?:licensed|released|distributed) under the (?:terms of the )?gnu general public license,? version 3(?:\.0)?",
-    "gpl-2-or-later": r"this program is free software you can redistribute it .* gnu general public license .* version 2 .*any later version",
-    "gpl-3-or-later": r"this program is free software you can redistribute it .* gnu general public license .* version 3 .*any later version",
-    "gpl-no-warranty": r"this program is distributed in the hope that it will be useful,? but without any warranty.*",
-    "mpl-2-notice": r"this source code form is subject to the terms of the mozilla public license,? v\. ?2\.0",
-    "cc-by-4": r"(?:this work is )?licensed under (?:a )?(?:cc by|creative commons attribution)(?: 4\.0)?(?: international)?(?: license)?",
-    "cc-by-sa-4": r"(?:this work is )?licensed under (?:a )?(?:cc by-sa|creative commons attribution-sharealike)(?: 4\.0)?(?: international)?(?: license)?",
-    "cc-by-nc-4": r"(?:this work is )?licensed under (?:a )?(?:cc by-nc|creative commons attribution-noncommercial)(?: 4\.0)?(?: international)?(?: license)?",
+    "mpl-2-notice": r"this source code form is subject to the terms of the mozilla public license,? v(?:\.|ersion)? ?2\.0",
+    "free-software": r".{1,80} is free software",
+    "no-warranty": r"(?:this|the) [\w ]+ is distributed in the hope that it will be useful,? but without any warranty.*",
+    "no-fitness": r"without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gnu-details": r"see the gnu [a-z ]*general public license for more details",
+    "gnu-copy": r"you should have received a copy of the gnu [a-z ]*general public license along with this .*",
+    "cc0-waiver": r"to the extent possible under law,? .* (?:waived|dedicated) all copyright and related (?:or|and) neighbou?ring rights to .*",
+    "cc0-notice": r"(?:this \w+ is )?(?:licensed|released|distributed|dedicated) .*\b(?:cc0|creative commons zero)(?: v?1\.0)?(?: universal)?(?: .*)?",
+    "boost-notice": r"(?:this \w+ is )?(?:licensed|released|distributed) under the boost software license,? version 1\.0",
+    "zlib-as-is": r"this software is provided as-is,? without any express or implied warranty",
+    "zlib-grant": r"permission is granted to anyone to use this software for any purpose,? including commercial applications,? and to alter it and redistribute it freely,? .*",
+    "epl-2-notice": r"this program and the accompanying materials are made available under the terms of the eclipse public license,? (?:v(?:ersion)?\.? ?)?2\.0\b.*",
     "unlicense": r"this is free and unencumbered software released into the public domain",
 }
 #: Licence: its rules, each an ordered list of sentence identifiers. The longest rule that fits wins.
@@ -53,19 +56,61 @@ RULES = {
     "ISC": ["isc-grant as-is no-liability", "isc-grant as-is", "isc-grant"],
     "BSD-3-Clause": ["bsd-grant bsd-source bsd-binary bsd-names bsd-as-is", "bsd-grant bsd-source bsd-binary bsd-names"],
     "BSD-2-Clause": ["bsd-grant bsd-source bsd-binary bsd-as-is", "bsd-grant bsd-source bsd-binary"],
-    "GPL-2.0-only": ["gpl-2-notice"],
-    "GPL-3.0-only": ["gpl-3-notice"],
-    "GPL-2.0-or-later": ["gpl-2-or-later gpl-no-warranty", "gpl-2-or-later"],
-    "GPL-3.0-or-later": ["gpl-3-or-later gpl-no-warranty", "gpl-3-or-later"],
     "MPL-2.0": ["mpl-2-notice"],
-    "CC-BY-4.0": ["cc-by-4"],
-    "CC-BY-SA-4.0": ["cc-by-sa-4"],
-    "CC-BY-NC-4.0": ["cc-by-nc-4"],
+    "CC0-1.0": ["cc0-waiver", "cc0-notice"],
+    "BSL-1.0": ["boost-notice"],
+    "Zlib": ["zlib-as-is zlib-grant", "zlib-grant"],
+    "EPL-2.0": ["epl-2-notice"],
     "Unlicense": ["unlicense"],
 }
+
+#: GNU licences: what the name holds before "general public license", and the versions.
+GNU = {"GPL": ("", "2.0 3.0"), "LGPL": ("(?:lesser|library) ", "2.0 2.1 3.0"), "AGPL": ("affero ", "3.0")}
+#: Creative Commons licences by the parts of their short and long names.
+COMMONS = {
+    "BY": "attribution", "BY-SA": "attribution-sharealike", "BY-ND": "attribution-noderivatives", "BY-NC": "attribution-noncommercial",
+    "BY-NC-SA": "attribution-noncommercial-sharealike", "BY-NC-ND": "attribution-noncommercial-noderivatives",
+}
+
+
+def _add_gnu() -> None:
+    """A GNU notice is one sentence or up to three, as its writer set commas, colons or semicolons."""
+    later = r",? or (?:at your option )?(?:any )?later(?: version)?"
+    for kind, (word, versions) in GNU.items():
+        name, low = rf"gnu {word}general public license(?: {kind.lower()})?", kind.lower()
+        start = r"(?:.{1,80} is free software,? )?(?:and )?you (?:can|may) redistribute it and ?(?:or)? modify it under the terms (?:and conditions )?of "
+        by = r",? as published by the free software foundation"
+        SENTENCES[f"{low}-terms"] = rf"{start}the {name}{by}"
+        for version in versions.split():
+            v = rf"v(?:ersion )?{re.escape(version.removesuffix('.0'))}(?:\.0)?"
+            whole = rf"{start}(?:the {name}{by},? (?:either )?{v}(?: of the license)?|the {name},? {v}{by}|{v} of the {name}{by})"
+            notice = rf"(?:this \w+ is )?(?:licensed|released|distributed) under the (?:terms of the )?{name},? {v}"
+            for end, tail in (("only", "(?:,? only)?"), ("or-later", later)):
+                SENTENCES[f"{low}-{version}-{end}"] = rf"(?:{whole}|{notice}){tail}"
+                SENTENCES[f"version-{version}-{end}"] = rf"(?:either )?{v}(?: of the license)?{tail}"
+                RULES[f"{kind}-{version}-{end}"] = [
+                    f"free-software {low}-terms version-{version}-{end}", f"{low}-terms version-{version}-{end}",
+                    f"free-software {low}-{version}-{end}", f"{low}-{version}-{end}",
+                ]
+
+
+def _add_commons() -> None:
+    """Without a version, the newest is meant."""
+    for short, long in COMMONS.items():
+        for version, number in (("4.0", r"(?: 4\.0)?"), ("3.0", r" 3\.0")):
+            key = f"cc-{short.lower()}-{version[0]}"
+            SENTENCES[key] = rf"(?:this \w+ is )?licensed under (?:an? |the )?(?:cc[ -]{short.lower()}|creative commons {long}){number}(?: (?:international|unported))?(?: license)?"
+            RULES[f"CC-{short}-{version}"] = [key]
+
+
+_add_gnu()
+_add_commons()
 _KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
 _ORDERED = sorted(((tuple(r.split()), name) for name, rules in RULES.items() for r in rules), key=lambda r: (-len(r[0]), r))
-_END = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n")
+#: Sentence ends; "v. 2.0" has none.
+_END = re.compile(r"(?<=[.!?:;])(?<!\b[vV]\.)\s+|\n\s*\n")
+#: Words of sentences that belong to a licence without speaking of one.
+_PART = re.compile(r"software|you may not|program|version \d|under law|cc0|cc[ -]by|creative commons")
 
 
 def normalise(sentence: str) -> str:
@@ -88,7 +133,7 @@ def sentence_ids(text: str) -> tuple[list[str], int]:
     """
     found, unknown = [], 0
     for sentence in _END.split(text):
-        if not re.search(HINT, sentence) and "software" not in (low := sentence.lower()) and "you may not" not in low and "program" not in low:
+        if not re.search(HINT, sentence) and not _PART.search(sentence.lower()):
             continue
         lines = sentence.split("\n")
         name = next((n for i in range(len(lines)) if (n := identify("\n".join(lines[i:])))), None)

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from pitwall.llm.language import codewords, with_known_language, with_language
-from pitwall.llm.licences import find_licences
+from pitwall.llm.licences import RULES, find_licences, match_rules, sentence_ids
 from pitwall.llm.mixing import mix_sources, mixed_documents, source_targets
 from pitwall.llm.packing import pack_documents
 from pitwall.llm.sharding import shard_by_bytes
@@ -145,6 +145,93 @@ def test_licences_follow_their_sentences(spark):
     assert got == {1: (["MIT"], 0), 2: (["CC-BY-NC-4.0"], 0), 3: (["MIT", "Apache-2.0"], 0), 4: ([], 1), 5: ([], 0), 6: ([], 0)}
 
 
+AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.'
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation.
+"""
+BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+BSD_END = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING FITNESS, ARE DISCLAIMED."""
+GNU = """ * This {what} is free software{a} you can redistribute it and/or modify
+ * it under the terms of the GNU {name}General Public License as published by
+ * the Free Software Foundation{b} {version}.
+ *
+ * This {what} is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU {name}General Public License for more details.
+ *
+ * You should have received a copy of the GNU {name}General Public License
+ * along with this {what}.  If not, see <https://www.gnu.org/licenses/>."""
+NOTICES = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+""" + AS_IS,
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+""" + AS_IS,
+    "BSD-3-Clause": BSD + BSD_NAMES + BSD_END,
+    "BSD-2-Clause": BSD + BSD_END,
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "CC0-1.0": """To the extent possible under law, the person who associated CC0 with this work
+has waived all copyright and related or neighboring rights to this work.""",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.\n(See accompanying file LICENSE_1_0.txt)",
+    "Zlib": """This software is provided 'as-is', without any express or implied warranty.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:""",
+    "EPL-2.0": """This program and the accompanying materials are made
+available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+}
+for kind, name, what, versions in (("GPL", "", "program", "2.0 3.0"), ("LGPL", "Lesser ", "library", "2.0 2.1 3.0"), ("AGPL", "Affero ", "program", "3.0")):
+    for v in versions.split():
+        of = f"version {v.removesuffix('.0')} of the License"
+        a, b = (":", ",") if v == "3.0" else (";", ";")
+        NOTICES[f"{kind}-{v}-only"] = GNU.format(name=name, what=what, a=a, b=b, version=of)
+        NOTICES[f"{kind}-{v}-or-later"] = GNU.format(name=name, what=what, a=a, b=b, version=f"either {of}, or\n * (at your option) any later version")
+for short, long in {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for v, where in (("4.0", "International"), ("3.0", "Unported")):
+        NOTICES[f"CC-{short}-{v}"] = f"This work is licensed under a Creative Commons {long} {v} {where} License."
+
+
+@pytest.mark.parametrize("licence", RULES)
+def test_standard_notices_are_found(licence):
+    text = "A tool\nCopyright (c) 2020 The Authors\n\n" + NOTICES[licence]
+    assert match_rules(sentence_ids(text)[0]) == [licence]
+
+
+@pytest.mark.parametrize("licence", RULES)
+def test_every_rule_can_be_spelt(licence):
+    for rule in RULES[licence]:
+        assert match_rules(rule.split()) == [licence]
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # Personal data below is made up for the test.
     rows = [
