@@ -112,6 +112,12 @@ def exact_copies(docs: DataFrame, id_bytes: int = ID_BYTES) -> DataFrame:
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` whose text no row of larger doc_id repeats."""
-    dropped = exact_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(stored(dropped, "exact-copies"), docs.doc_id.eqNullSafe(F.col("_dropped")), "left_anti").select(*docs.columns)
+    """The rows of `docs` whose text no row of larger doc_id repeats.
+
+    A row goes by its doc_id and text together, so other texts of the same doc_id,
+    or without one, stay.
+    """
+    dropped = exact_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"), F.col("text_sha256").alias("_digest")).distinct()
+    digest = F.sha2(F.coalesce(docs.text, F.lit("")).cast("binary"), 256)
+    same = docs.doc_id.eqNullSafe(F.col("_dropped")) & (digest == F.col("_digest"))
+    return docs.join(stored(dropped, "exact-copies"), same, "left_anti").select(*docs.columns)

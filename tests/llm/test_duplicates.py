@@ -88,6 +88,12 @@ def test_exact_copies_match_grouping(spark, rows):
     assert left.count() == len(set(text.values()))
 
 
+def test_only_the_copy_of_a_reused_or_missing_id_goes(spark):
+    rows = [(None, "copied"), (None, "only here"), (None, None), (9, "copied"), (5, "copied é"), (5, "also only here"), (7, "copied é")]
+    left = without_exact_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, left)) == sorted(map(str, spark.createDataFrame([r for i, r in enumerate(rows) if i not in (0, 4)], "doc_id long, text string").collect()))
+
+
 def test_clashing_identifiers_are_made_anew(spark, rows):
     short = exact_copies(spark.createDataFrame(rows, SCHEMA), id_bytes=1).select("doc_id", "keep_id").distinct().collect()
     long = exact_copies(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "keep_id").distinct().collect()
