@@ -1,9 +1,9 @@
 """Replacing personal data by surrogates that read alike.
 
-Detected entities are e-mail addresses, access tokens, IP addresses, phone, card
-and national id numbers, and names of people. An entity's surrogate depends on a
+Detected entities are e-mail addresses, access tokens, IP addresses, phone, card,
+bank account and national id numbers, and names of people. An entity's surrogate depends on a
 secret key, its kind and its value: digits become digits, vowels vowels and
-capitals capitals of the same script, a card number stays a valid one, a given
+capitals capitals of the same script, card and account numbers stay valid ones, a given
 name stays one of its gender and script. The same entity gets the same surrogate
 everywhere, also a surname that follows a title in one place and a given name in another. Surrogates of
 different entities, and of no entity and a real one, are checked for collisions
@@ -22,12 +22,43 @@ from pitwall.llm.storage import stored
 
 #: Given names by script and gender. A surrogate is another name of the same list.
 GIVEN_NAMES = {
-    "latin, female": "Mary Anna Emma Julia Sarah Laura Marie Claire Sophie Camille Katharina Ursula Petra Carmen Lucia Elena",
-    "latin, male": "John James Peter Thomas David Michael Pierre Jacques Antoine Henri Hans Klaus Stefan Carlos Javier Miguel",
-    "cyrillic, female": "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана",
-    "cyrillic, male": "Иван Сергей Алексей Дмитрий Андрей Николай Михаил Владимир",
-    "greek, female": "Μαρία Ελένη Κατερίνα Σοφία Άννα Ιωάννα",
-    "greek, male": "Γιώργος Νίκος Δημήτρης Κώστας Γιάννης Παναγιώτης",
+    "latin, female":
+        "Mary Anna Emma Julia Sarah Laura Marie Claire Sophie Camille Katharina Ursula Petra Carmen Lucia Elena Patricia Jennifer "
+        "Linda Elizabeth Barbara Susan Jessica Karen Lisa Nancy Betty Sandra Margaret Ashley Kimberly Emily Donna Michelle Carol "
+        "Amanda Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Shirley Brenda Pamela Nicole Samantha Katherine "
+        "Catherine Christine Debra Rachel Carolyn Janet Maria Heather Diane Ruth Julie Olivia Joyce Kelly Lauren Christina Joan Evelyn "
+        "Judith Hannah Cheryl Megan Martha Jacqueline Frances Gloria Ann Anne Teresa Kathryn Sara Janice Alice Doris Abigail Judy "
+        "Denise Marilyn Amber Danielle Theresa Diana Brittany Natalie Isabella Amelia Harper Ella Lucy Helen Jane Eleanor Nora Zoe "
+        "Chloe Ellen Fiona Gemma Holly Louise Monika Sabine Susanne Claudia Birgit Heike Ingrid Renate Helga Gisela Anja Katja Silke "
+        "Ulrike Martina Nadine Johanna Lena Lea Greta Isabelle Nathalie Sylvie Monique Françoise Hélène Émilie Céline Aurélie Chantal "
+        "Valérie Brigitte Amélie Juliette Manon Ana Isabel Dolores Pilar Rosa Cristina Marta Beatriz Mercedes Raquel Silvia Lucía "
+        "María Sofía Inés Giulia Francesca Chiara Paola Valentina Alessandra Elisa Federica Ingeborg Astrid Karin Kristina Sofia "
+        "Linnea Agnieszka Małgorzata Joanna Ewa Magdalena Zofia Fatima Aisha Priya Anjali",
+    "latin, male":
+        "John James Peter Thomas David Michael Pierre Jacques Antoine Henri Hans Klaus Stefan Carlos Javier Miguel Robert William "
+        "Richard Joseph Charles Christopher Daniel Matthew Anthony Mark Donald Steven Andrew Paul Joshua Kenneth Kevin Brian George "
+        "Timothy Ronald Jason Edward Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin Scott Brandon Benjamin Samuel "
+        "Gregory Alexander Patrick Frank Raymond Jack Dennis Jerry Tyler Aaron Jose Adam Nathan Henry Zachary Douglas Kyle Noah Ethan "
+        "Jeremy Walter Christian Keith Roger Terry Sean Gerald Carl Harold Dylan Arthur Lawrence Jesse Bryan Bruce Gabriel Joe Logan "
+        "Albert Willie Alan Juan Wayne Elijah Randy Roy Vincent Ralph Eugene Russell Bobby Philip Louis Oliver Harry Simon Martin Ian "
+        "Neil Graham Stuart Colin Hugh Leo Luke Oscar Tom Tim Jim Mike Steve Bob Dave Dan Ben Sam Chris Matt Nick Greg Jeff Tony "
+        "Wolfgang Jürgen Uwe Bernd Andreas Matthias Markus Tobias Sebastian Florian Dieter Günter Helmut Manfred Werner Heinz Karl "
+        "Friedrich Johann Lukas Jonas Felix Maximilian François Philippe Nicolas Laurent Olivier Guillaume Julien Étienne Gérard André "
+        "René Mathieu Luc Marcel José Antonio Manuel Francisco Luis Jesús Pedro Alejandro Diego Fernando Rafael Sergio Pablo Jorge "
+        "Alberto Álvaro Enrique Ramón Marco Giuseppe Giovanni Luca Matteo Alessandro Lorenzo Francesco Paolo Roberto Lars Erik Anders "
+        "Sven Nils Olaf Piotr Krzysztof Andrzej Tomasz Jan Mohammed Muhammad Ahmed Ali Omar Hassan Raj Arjun Sanjay",
+    "cyrillic, female":
+        "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Анастасия Людмила Галина Юлия Надежда Валентина Марина Дарья "
+        "Ксения Виктория Полина Софья Нина Лариса Тамара Оксана Евгения Александра Алина",
+    "cyrillic, male":
+        "Иван Сергей Алексей Дмитрий Андрей Николай Михаил Владимир Александр Павел Пётр Юрий Виктор Олег Игорь Максим Евгений "
+        "Константин Антон Денис Роман Виталий Борис Григорий Василий Анатолий Артём Кирилл Илья Георгий",
+    "greek, female":
+        "Μαρία Ελένη Κατερίνα Σοφία Άννα Ιωάννα Αικατερίνη Βασιλική Γεωργία Ευαγγελία Δήμητρα Χριστίνα Αγγελική Παναγιώτα Κωνσταντίνα "
+        "Ειρήνη",
+    "greek, male":
+        "Γιώργος Νίκος Δημήτρης Κώστας Γιάννης Παναγιώτης Γεώργιος Ιωάννης Δημήτριος Νικόλαος Κωνσταντίνος Βασίλης Χρήστος Αθανάσιος "
+        "Μιχάλης Ευάγγελος Σπύρος Ανδρέας Αλέξανδρος",
 }
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora"
 
@@ -39,20 +70,47 @@ ALPHABETS = [
 HEX = "0123456789abcdef"
 
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_SURNAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
-_GIVEN = "(?:" + "|".join(" ".join(GIVEN_NAMES.values()).split()) + ")"
+_SURNAME = r"(?:(?:van|von|de|da|di|del|della|der|den|du|la|le|ten|ter) ){0,3}(?:Mc|Mac|[OD]['’])?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+
+
+def _any_of(words: list[str]) -> str:
+    """A pattern for any of the words, sorted by first letter so that most places are left at once."""
+    tails: dict[str, list[str]] = {}
+    for word in words:
+        tails.setdefault(word[0], []).append(word[1:])
+    return "(?:" + "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in tails.items()) + ")"
+
+
+_GIVEN = _any_of(" ".join(GIVEN_NAMES.values()).split())
+#: Countries by the length of their account numbers (IBAN).
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{'|'.join(c.split())})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items())
+_GROUP = "[0-9A-Fa-f]{1,4}"
+#: With a country code; ten digits in American groups; nine or more after a leading zero, dates excepted.
+_PHONES = [
+    r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)",
+    r"(?<![\p{L}\d+])(?<!\d[.,-])(?:1[ .-])?(?:\([2-9]\d\d\)[ -]?[2-9]\d\d[ .-]|[2-9]\d\d-[2-9]\d\d-|[2-9]\d\d\.[2-9]\d\d\.|[2-9]\d\d [2-9]\d\d )\d{4}(?!\d|[.,-]\d)",
+    r"(?<![\p{L}\d+])(?<!\d[.,:/-])(?!\d\d[-./ ]\d\d[-./ ]\d{4}(?!\d))(?=(?:[ /().-]{0,2}\d){9})(?:\(0[1-9]\d{0,3}\)[ -]?|0[1-9]\d{0,3}[ /.-])\d{2,8}(?:[ .-]\d{2,8}){0,4}(?!\d|[.,:]\d)",
+]
 PATTERNS = {
     "email": r"[\p{L}\d][\p{L}\d._%+-]*+@[\p{L}\d-]++(?:\.[\p{L}\d-]++)+",
     "token": r"(?<![\p{L}\d])[0-9a-f]{32,}+(?![\p{L}\d])",
     "ip": rf"(?<![\d.]){_BYTE}(?:\.{_BYTE}){{3}}(?![\d]|\.\d)",
-    "phone": r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)",
+    "ip6": rf"(?<![\p{{L}}\d.])(?=[23Ff][0-9A-Fa-f]{{3}}:)(?=[A-Fa-f:]*\d)(?:{_GROUP}(?::{_GROUP}){{7}}|{_GROUP}(?::{_GROUP}){{0,5}}::(?:{_GROUP}(?::{_GROUP}){{0,5}})?)(?![\p{{L}}\d]|:[0-9A-Fa-f])",
+    "iban": rf"(?<![\p{{L}}\d])(?=[A-Z]{{2}}\d\d)(?:{_IBAN})(?![\p{{L}}\d])",
     "national_id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<!\d)\d{13,19}(?!\d)",
-    "name": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_GIVEN} {_SURNAME}|(?:{'|'.join(TITLES.split())})\.? (?:{_GIVEN} )?{_SURNAME})",
+    "phone": "|".join(_PHONES),
+    "card": r"(?<!\d)(?:\d{13,19}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5})(?!\d)",
+    "name": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_GIVEN}|(?:{'|'.join(TITLES.split())})\.?(?: {_GIVEN})?)(?: {_GIVEN})?(?: \p{{Lu}}\.)? {_SURNAME}",
 }
 EVERY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: A quick test that spares most texts the patterns above.
-HINT = rf"[0-9@]|(?<!\p{{L}})(?=\p{{Lu}})(?:{_GIVEN}|{'|'.join(TITLES.split())})\.? \p{{Lu}}"
+HINT = rf"[0-9@]|(?<!\p{{L}})(?=\p{{Lu}})(?:{_GIVEN}|{'|'.join(TITLES.split())})\.? \p{{L}}"
 #: Draws before a surrogate may be longer than its entity, and at most.
 SAME_LENGTH, DRAWS = 4, 40
 
@@ -95,6 +153,34 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(F.substring(digits, F.lit(1), n - 1), ((10 - total % 10) % 10).cast("string"))
 
 
+def _mod_97(account: Column) -> Column:
+    """The remainder of an account number's digits, where letters count from 10 and its first four characters go last."""
+    turned = F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4))
+
+    def add(rest: Column, i: Column) -> Column:
+        n = F.instr(F.lit("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"), F.substring(turned, i, F.lit(1))) - 1
+        return (rest * F.when(n > 9, 100).otherwise(10) + n) % 97
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(turned)), F.lit(0), add)
+
+
+def _is_valid(kind: Column, hit: Column, value: Column) -> Column:
+    """Whether check digits are right, where other text could look alike."""
+    grouped = (kind == "card") & (hit != value)
+    return F.when(kind == "iban", _mod_97(value) == 1).when(grouped, _with_check_digit(value) == value).otherwise(True)
+
+
+def _spaced_like(hit: Column, surrogate: Column) -> Column:
+    """`surrogate` with the spaces and hyphens of `hit`."""
+
+    def one(i: Column) -> Column:
+        c = F.substring(hit, i, F.lit(1))
+        return F.when(c.isin(" ", "-"), c).otherwise(F.substring(surrogate, F.length(F.regexp_replace(F.substring(hit, F.lit(1), i), "[ -]", "")), F.lit(1)))
+
+    laid = F.array_join(F.transform(F.sequence(F.lit(1), F.length(hit)), one), "")
+    return F.concat(laid, F.substring(surrogate, F.length(F.regexp_replace(hit, "[ -]", "")) + 1, F.length(surrogate)))
+
+
 def _draw(key: str, draw: int) -> Column:
     """The surrogate of (kind, value) at a draw."""
     kind, value = F.col("kind"), F.col("value")
@@ -106,13 +192,18 @@ def _draw(key: str, draw: int) -> Column:
     def octet(i: Column) -> Column:
         return (F.conv(F.substring(digest, i * 2 + 1, F.lit(2)), 16, 10).cast("int") % 254 + 1).cast("string")
 
-    country = F.regexp_extract(value, r"^\+\d{1,3}[ -]?", 0)
+    groups = F.transform(F.sequence(F.lit(0), F.lit(6)), lambda i: F.substring(digest, i * 4 + 1, F.lit(4)))
+    account = F.concat(F.substring(value, 1, 2), F.lit("00"), _like(F.substring(value, F.lit(5), F.length(value)), digest, ALPHABETS))
+    checked = F.concat(F.substring(value, 1, 2), F.lpad((98 - _mod_97(account)).cast("string"), 2, "0"), F.substring(account, F.lit(5), F.length(account)))
+    country = F.regexp_extract(value, r"^(?:\+\d{1,3}[ -]?|1[ .-]|\(?0)", 0)
     number = F.concat(value, F.lit("7" * more))
     host = F.regexp_extract(value, r"@(.*)\.[^.]+$", 1)
     user = F.concat(F.substring_index(value, "@", 1), F.lit("an" * more))
     return (
         F.when(kind == "email", F.concat(_like(user, digest, ALPHABETS), F.lit("@"), _like(host, F.reverse(digest), ALPHABETS), F.lit(".example")))
         .when(kind == "ip", F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), octet), "."))
+        .when(kind == "ip6", F.concat(F.substring(value, 1, 4), F.lit(":"), F.array_join(groups, ":")))
+        .when(kind == "iban", checked)
         .when(kind == "token", _like(value, digest, [HEX]))
         .when(kind == "phone", F.concat(country, _like(F.substring(number, F.length(country) + 1, F.length(number)), digest, ALPHABETS)))
         .when(kind == "card", _with_check_digit(_like(number, digest, ALPHABETS)))
@@ -157,14 +248,19 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     found = docs.select("doc_id", hits.alias("hits")).where("size(hits) > 0")
     found = stored(found.select("doc_id", F.explode(F.array_distinct("hits")).alias("hit")).distinct(), "personal-data")
 
-    # Names keep their title; the surname is what is looked up.
-    found = found.withColumn("kind", _kind(F.col("hit"))).withColumn(
-        "value", F.when(F.col("kind") == "name", F.substring_index("hit", " ", -1)).otherwise(F.col("hit"))
+    # Names keep their title; the surname is what is looked up. Numbers are the same however they are grouped.
+    kind, hit = F.col("kind"), F.col("hit")
+    found = found.withColumn("kind", _kind(hit)).withColumn(
+        "value",
+        F.when(kind == "name", F.substring_index("hit", " ", -1)).when(kind.isin("card", "iban"), F.regexp_replace(hit, "[ -]", ""))
+        .when(kind == "ip6", F.lower(hit)).otherwise(hit),
     )
+    found = stored(found.where(_is_valid(kind, hit, F.col("value"))), "entities-in-documents")
     new = distinct_surrogates(found.select("kind", "value"), key)
     given = F.create_map(*[F.lit(x) for pair in _given_names(key).items() for x in pair])
     before = F.transform(F.split(F.expr("substr(hit, 1, length(hit) - length(value))"), " "), lambda w: F.coalesce(F.try_element_at(given, w), w))
-    named = F.when(F.col("kind") == "name", F.concat(F.array_join(before, " "), "surrogate")).otherwise(F.col("surrogate"))
+    named = F.when(F.col("kind") == "name", F.concat(F.array_join(before, " "), "surrogate"))
+    named = named.when(kind.isin("card", "iban"), _spaced_like(hit, F.col("surrogate"))).otherwise(F.col("surrogate"))
     by_doc = (
         found.join(new, ["kind", "value"]).select("doc_id", "hit", named.alias("new"))
         .groupBy(F.col("doc_id").alias("_doc")).agg(F.map_from_entries(F.collect_list(F.struct("hit", "new"))).alias("_new"))
@@ -178,5 +274,5 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     columns = [c for c in docs.columns if c != "n_replaced"]
     return docs.join(by_doc, docs.doc_id.eqNullSafe(F.col("_doc")), "left").select(
         *[F.when(F.col("_new").isNull(), text).otherwise(rewritten).alias(c) if c == "text" else F.col(c) for c in columns],
-        F.when(F.col("_new").isNull(), 0).otherwise(F.size(places)).alias("n_replaced"),
+        F.when(F.col("_new").isNull(), 0).otherwise(F.size(F.filter(places, lambda h: F.map_contains_key(F.col("_new"), h)))).alias("n_replaced"),
     )

@@ -249,6 +249,25 @@ def test_surrogates_keep_format_and_identity(spark):
     assert re.search(r"\+1 \(\d{3}\) \d{3}-\d{4}", text) and re.search(r"[А-Я]\w+ [А-Я][а-я]{5}", text)
 
 
+def test_surrogates_cover_national_formats(spark):
+    # Personal data below is made up for the test.
+    private = [
+        "(414) 555-4653", "414-555-4653", "020 7946 0958", "01 23 45 67 89", "4012 8888 8888 1881", "3782-822463-10005", "2001:db8::8a2e:370:7334",
+        "fe80:0:0:0:1:2:3:4", "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "BE68 5390 0754 7034", "Robert Miller", "William J. McDonald", "Jennifer van der Berg",
+    ]
+    public = ["4012 8888 8888 1882", "DE88 3704 0044 0532 0130 00", "std::face::Detect", "05-12-2020 10:30", "2020-01-02 03:04:05", "0.123 456 789", "Robert and I"]
+    rows = [(i, f"See {t} NOW: yes") for i, t in enumerate(private + public)] + [(99, "4012888888881881")]
+    got = {r.doc_id: r for r in with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), "a key").collect()}
+    for i, value in enumerate(private):
+        new = got[i].text.removeprefix("See ").removesuffix(" NOW: yes")
+        assert got[i].n_replaced == 1 and not set(re.findall(r"\w{4,}", value)) & set(re.findall(r"\w{4,}", new)) - {"2001", "fe80"}, (value, new)
+        if ":" not in value:
+            assert re.sub(r"\w", "x", new) == re.sub(r"\w", "x", value) or value[0] in "RWJ"
+    assert got[4].text.replace(" ", "")[3:19] == got[99].text
+    for i, value in enumerate(public, len(private)):
+        assert (got[i].text, got[i].n_replaced) == (f"See {value} NOW: yes", 0)
+
+
 def test_short_surnames_never_share_a_surrogate(spark):
     names = [(("name"), a + b) for a in "BCDFGHJKLM" for b in "aeiou"]
     got = distinct_surrogates(spark.createDataFrame(names, "kind string, value string"), "k").collect()
