@@ -7,7 +7,9 @@
 3. The adjacency lists of all shards are united. Each shard is searched for its own
    nodes, with the neighbours that other shards added: a greedy walk from the
    shard's medoid, then an expansion through everything within range.
-4. Every link is verified with the cosine in double precision, and the links found
+4. A shard too large for one task is cut into blocks. All pairs of blocks are
+   compared, each in a task of its own, and a node's links are summed over them.
+5. Every link is verified with the cosine in double precision, and the links found
    for a sample are audited against a scan of all vectors. If too many are missing,
    the graph is built again with more ties.
 """
@@ -28,6 +30,9 @@ from pitwall.llm.storage import stored
 THRESHOLD = 0.98
 #: Nodes of a label for each cluster centre.
 SHARD = 1500
+#: Nodes of a shard that one task searches. A label with a larger shard is compared in blocks of about BLOCK nodes.
+LARGEST = 8 * SHARD
+BLOCK = 1 << 12
 #: Vectors that centres are fitted on, over all labels.
 FITTED = 20_000
 TIES = 24
@@ -82,17 +87,18 @@ def _centres(nodes: DataFrame) -> dict[str, np.ndarray]:
 
 
 def _deal(centres: dict[str, np.ndarray]):
-    """Each node with its nearest shard, and again with its second nearest."""
+    """Each node with its nearest shard, and again with its second nearest; `other` is the one that a row is not in."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in frames:
             for key, part in rows.groupby(rows.label + "/" + rows.embedding.map(len).astype(str)):
                 if key not in centres or len(centres[key]) < 2:
-                    yield part.assign(shard=key, home=True)
+                    yield part.assign(shard=key, home=True, other=None)
                     continue
                 order = np.argsort(-(_units(part.embedding) @ centres[key].T), axis=1)
+                names = [[f"{key}/{c}" for c in order[:, rank]] for rank in (0, 1)]
                 for rank in (0, 1):
-                    yield part.assign(shard=[f"{key}/{c}" for c in order[:, rank]], home=rank == 0)
+                    yield part.assign(shard=names[rank], home=rank == 0, other=names[1 - rank])
 
     return run
 
@@ -180,6 +186,51 @@ def _search(threshold: float):
     return run
 
 
+def _compare(threshold: float):
+    """Links between two blocks of a shard, or within one: each node's number, and edges that join what they link.
+
+    Two nodes may meet in both of their shards. A link counts for a node where the
+    node is at home, and elsewhere only if the other node is not in that home.
+    """
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id", ignore_index=True)
+        x, ids, copies, home = _units(rows.embedding), rows.id.to_numpy(), rows.copies.to_numpy(), rows.home.to_numpy(dtype=bool)
+        other = pd.factorize(rows.other)[0]
+        a, b = np.flatnonzero(rows.block == rows.low), np.flatnonzero(rows.block == rows.high)
+        within = rows.low[0] == rows.high[0]
+        n_links = np.where(home & within, copies - 1, 0)
+        root, joined = np.arange(len(ids)), [ids[:0]] * len(ids)
+        for at in range(0, len(a), 256):
+            some = a[at : at + 256]
+            linked = (x[some] @ x[b].T >= threshold) & (some[:, None] != b)
+            apart = other[some][:, None] != other[b]
+            n_links[some] += (linked & (home[some][:, None] | apart)) @ copies[b]
+            if not within:
+                n_links[b] += copies[some] @ (linked & (home[b] | apart))
+            for q, hits in zip(some, linked):
+                near = b[hits]
+                near = near[root[near] != root[q]]
+                if len(near):
+                    near = near[np.unique(root[near], return_index=True)[1]]
+                    root[np.isin(root, root[near])] = root[q]
+                    joined[q] = ids[near]
+        return pd.DataFrame({"id": ids, "n_links": n_links, "joined": joined})
+
+    return run
+
+
+def _in_blocks(dealt: DataFrame, threshold: float, block: int) -> DataFrame:
+    """Links of all nodes in `dealt`, in several rows for a node that met several blocks."""
+    sizes = dealt.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    rows = dealt.join(sizes, "shard").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    rows = rows.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pairs = rows.select(
+        "shard", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"), "block", "id", "embedding", "copies", "home", "other"
+    )
+    return pairs.groupBy("shard", "low", "high").applyInPandas(_compare(threshold), "id long, n_links long, joined array<long>")
+
+
 def _audit(nodes: DataFrame, found: DataFrame, threshold: float) -> float:
     """The share of a sample's links that were found, against a scan of all nodes."""
     sample = found.join(nodes, "id").orderBy(F.xxhash64("id")).limit(AUDITED).select("id", "label", "embedding", "copies", "n_links").toPandas()
@@ -200,7 +251,7 @@ def _audit(nodes: DataFrame, found: DataFrame, threshold: float) -> float:
     return float(np.minimum(both.n_links, wanted).sum() / wanted.sum()) if wanted.sum() else 1.0
 
 
-def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, largest: int = LARGEST, block: int = BLOCK) -> DataFrame:
     """(vec_id, n_links, component_id, kept, recall) for each row of `vectors` (vec_id, embedding, label).
 
     Vectors of one label are linked if their cosine is at least `threshold`; n_links
@@ -213,9 +264,15 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), "label")
     nodes = stored(_nodes(vectors), "vectors")
     dealt = stored(
-        nodes.mapInPandas(_deal(_centres(nodes)), "label string, embedding array<double>, id long, copies long, shard string, home boolean"),
+        nodes.mapInPandas(_deal(_centres(nodes)), "label string, embedding array<double>, id long, copies long, shard string, home boolean, other string"),
         "vector-shards",
     )
+    large = dealt.groupBy("label", "shard").count().where(F.col("count") > largest).select("label").distinct()
+    large = stored(large, "large-labels")
+    compared = None
+    if large.limit(1).count():
+        compared = stored(_in_blocks(dealt.join(large, "label", "left_semi"), threshold, block), "block-links")
+        dealt = dealt.join(large, "label", "left_anti")
     ties = TIES
     while True:
         ends = dealt.groupBy("shard").applyInPandas(_build(ties), "id long, next long")
@@ -226,12 +283,16 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             own.select("shard", F.explode("neighbours").alias("id"), F.lit(False).alias("home"))
         ).groupBy("shard", "id").agg(F.max("home").alias("home"))
         regions = members.join(graph, "id").join(nodes.select("id", "embedding", "copies"), "id")
-        found = stored(regions.groupBy("shard").applyInPandas(_search(threshold), "id long, n_links long, joined array<long>"), "vector-links")
+        links = stored(regions.groupBy("shard").applyInPandas(_search(threshold), "id long, n_links long, joined array<long>"), "vector-links")
+        found = links.select("id", "n_links")
+        if compared is not None:
+            links = links.union(compared)
+            found = found.union(compared.groupBy("id").agg(F.sum("n_links").alias("n_links")))
         recall = _audit(nodes, found, threshold)
         if recall >= RECALL or ties >= 8 * TIES:
             break
         ties *= 2
-    groups = connected_components(found.select(F.col("id").alias("a"), F.explode("joined").alias("b")))
+    groups = connected_components(links.select(F.col("id").alias("a"), F.explode("joined").alias("b")))
     named = found.join(groups, "id", "left").join(nodes, "id").select(
         F.col("label").alias("node_label"), F.col("embedding").alias("node"), "n_links", F.coalesce("component", "id").alias("component_id")
     )

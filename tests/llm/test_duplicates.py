@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+from pitwall.llm import vector_graph
 from pitwall.llm.chunk_recipes import exact_copies, text_chunks, without_exact_copies
 from pitwall.llm.components import connected_components
 from pitwall.llm.shingle_join import keep_one_of_each, similar_documents
@@ -139,3 +140,23 @@ def test_near_vectors_match_all_pairs(spark):
     assert {i: r.component_id for i, r in got.items()} == groups
     for i, r in got.items():
         assert r.n_links == sum(i in pair for pair in links) and r.kept == (groups[i] == i)
+
+
+@pytest.mark.parametrize("nodes_of_a_centre", [1500, 60])
+def test_large_groups_of_vectors_are_compared_in_blocks(spark, monkeypatch, nodes_of_a_centre):
+    monkeypatch.setattr(vector_graph, "SHARD", nodes_of_a_centre)
+    tasks = []
+    monkeypatch.setattr(vector_graph, "_in_blocks", lambda *a, run=vector_graph._in_blocks: tasks.append(a) or run(*a))
+    rng = np.random.default_rng(5)
+    hot, cold = rng.normal(size=8), rng.normal(size=(60, 8))
+    x = np.concatenate([hot + rng.normal(size=(150, 8)) * 0.12, cold, cold[:20] * 1.5, cold[:5]]).astype(np.float32)
+    labels = [1] * 210 + [1] * 20 + [1] * 5
+    rows = [(i, [float(c) for c in v], lab) for i, (v, lab) in enumerate(zip(x, labels))] + [(1000 + i, [1.0, float(i)], 2) for i in range(9)]
+    got = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), largest=50, block=20).collect()}
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.98
+    np.fill_diagonal(linked, False)
+    groups = brute_components([(int(a), int(b)) for a, b in np.argwhere(linked)], set(range(len(x))))
+    assert len(tasks) == 1 and len(got) == len(rows)
+    assert [got[i].n_links for i in range(len(x))] == linked.sum(axis=1).tolist()
+    assert {i: got[i].component_id for i in groups} == groups
