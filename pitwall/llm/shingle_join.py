@@ -271,13 +271,13 @@ def _tile_links(percent: int):
     return run
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, percent: int) -> DataFrame:
     """(id, tile, side): blocks of each neighbourhood by set size, and the pairs of blocks whose sizes can match."""
     w = W.partitionBy("component").orderBy("n_shingles", "id")
     rows = members.withColumn("block", F.floor((F.sum("n_shingles").over(w) - 1) / BLOCK))
     blocks = rows.groupBy("component", "block").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     other = blocks.select("component", F.col("block").alias("next"), F.col("least").alias("next_least"))
-    pairs = blocks.join(other, "component").where("next >= block").where(F.col("next_least") * PERCENT <= F.col("most") * 100)
+    pairs = blocks.join(other, "component").where("next >= block").where(F.col("next_least") * percent <= F.col("most") * 100)
     pairs = pairs.select("component", "block", "next", F.concat_ws("-", "component", "block", "next").alias("tile"))
     ends = pairs.select("component", "tile", "block", F.lit(0).alias("side")).union(
         pairs.where("next > block").select("component", "tile", F.col("next").alias("block"), F.lit(1).alias("side"))
@@ -326,7 +326,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, largest_tile: int
         .mapInArrow(_tile_candidates(percent), "a long, b long")
     )
     members = connected_components(near).join(sizes.select("id", "n_shingles"), "id")
-    tiles = stored(_tiles(stored(members, "neighbourhoods")), "tiles")
+    tiles = stored(_tiles(stored(members, "neighbourhoods"), percent), "tiles")
 
     texts = likely_members(docs.withColumnRenamed("doc_id", "id"), tiles)
     sets = texts.join(tiles.select("id").distinct(), "id").dropDuplicates(["id"])

@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from pitwall.llm import vector_graph
+from pitwall.llm import shingle_join, vector_graph
 from pitwall.llm.chunk_recipes import exact_copies, text_chunks, without_exact_copies
 from pitwall.llm.components import connected_components
 from pitwall.llm.shingle_join import keep_one_of_each, similar_documents
@@ -76,6 +76,14 @@ def test_similar_documents_match_all_pairs(spark, rows):
     assert {r.doc_id for r in kept.collect()} == {i for i in sets if groups[i] == i}
 
 
+def test_blocks_of_unlike_sizes_meet_at_a_low_threshold(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK", 60)
+    text = [f"word{i}" for i in range(100)]
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(text[:70]))], "doc_id long, text string")
+    assert {r.component_id for r in similar_documents(docs, 60).collect()} == {1}
+    assert {r.component_id for r in similar_documents(docs, 80).collect()} == {1, 2}
+
+
 def test_exact_copies_match_grouping(spark, rows):
     rows = [*rows, *[(900 + i, rows[20][1], 0, "") for i in range(5)]]
     got = exact_copies(spark.createDataFrame(rows, SCHEMA)).collect()
