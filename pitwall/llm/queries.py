@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.chunk_recipes import exact_copies
+from pitwall.llm.importance import importance_sample
 from pitwall.llm.language import with_language
 from pitwall.llm.licences import find_licences
+from pitwall.llm.line_cleaning import clean_lines
 from pitwall.llm.mixing import mix_sources, word_count
 from pitwall.llm.packing import pack_documents
 from pitwall.llm.sharding import shard_by_bytes
@@ -91,3 +93,14 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's group of equal texts and the row that stays."""
     return exact_copies(_table(spark, root, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's likeness to the benchmark's words, and a tenth of the documents drawn by it."""
+    drawn = importance_sample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def cleaned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's line and word counts, and whether it is kept after its lines are cleaned."""
+    return clean_lines(_table(spark, root, "documents"), with_text=False).drop("clean_text", "failed_lines")

@@ -110,3 +110,29 @@ def byte_window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=total[1:])
     return (total[width:] - total[:-width]) * down[: len(data) - width + 1]
+
+
+def text_word_hashes(
+    texts: pa.Array, fold: np.ndarray | None = None, limit: int = SLICE_BYTES
+) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Yield (first row, end row, word hashes, bounds), where bounds has each row's first word and the end.
+
+    `fold` maps bytes before they are hashed. A text longer than the limit is read in
+    pieces that end between words, so only its hashes are held at once.
+    """
+    for first, end, data, offsets in text_slices(texts, limit):
+        if len(data) <= limit:
+            starts, ends = spans(~IS_SPACE[data], offsets)
+            yield first, end, span_hashes(data if fold is None else fold[data], starts, ends), row_bounds(starts, offsets)
+            continue
+        found, at = [], 0
+        while at < len(data):
+            to = at + limit
+            while to < len(data) and not IS_SPACE[data[to]]:
+                to += 1
+            piece = data[at:to]
+            starts, ends = spans(~IS_SPACE[piece], np.array([0, len(piece)]))
+            found.append(span_hashes(piece if fold is None else fold[piece], starts, ends))
+            at = to
+        words = np.concatenate(found)
+        yield first, end, words, np.array([0, len(words)])
