@@ -78,10 +78,9 @@ def missing_required(endpoint: str) -> Column | None:
     return None
 
 
-def result_documents(feed: DataFrame) -> DataFrame:
-    """The latest valid results fetch of each round, with its result entries in `elems`."""
-    docs = fd.latest_valid(feed, "results", fd.ROUND_KEYS)
-    elems = F.flatten(
+def _result_elements() -> Column:
+    """The result entries of a parsed document, each with its race's name and date."""
+    return F.flatten(
         F.transform(
             _races(),
             lambda r: F.transform(
@@ -90,7 +89,24 @@ def result_documents(feed: DataFrame) -> DataFrame:
             ),
         )
     )
-    return docs.select(*fd.ROUND_KEYS, "fetched_at", "doc_id", elems.alias("elems"))
+
+
+def result_documents(feed: DataFrame) -> DataFrame:
+    """The latest valid results fetch of each round, with its result entries in `elems`."""
+    docs = fd.latest_valid(feed, "results", fd.ROUND_KEYS)
+    return docs.select(*fd.ROUND_KEYS, "fetched_at", "doc_id", _result_elements().alias("elems"))
+
+
+def every_fetched_result(feed: DataFrame) -> DataFrame:
+    """The result entries of every valid results fetch, superseded ones included, with their place in the document."""
+    docs = fd.with_parsed(feed.filter(F.col("endpoint") == "results"), "results")
+    rows = docs.select(*fd.ROUND_KEYS, "fetched_at", "doc_id", "is_valid", F.posexplode(_result_elements()).alias("place", "_el"))
+    x = F.col("_el.x")
+    return rows.filter("is_valid").select(
+        *fd.ROUND_KEYS, with_default(x["Driver"]["driverId"]).alias("driverId"),
+        with_default(x["Constructor"]["constructorId"]).alias("constructorId"),
+        *[with_default(x[c]).alias(c) for c in ("position", "points", "status")], F.col("fetched_at").alias("load_ts"), "doc_id", "place",
+    )
 
 
 def result_rows(documents: DataFrame) -> DataFrame:

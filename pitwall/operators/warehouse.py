@@ -124,10 +124,7 @@ def dim_race_result(results: DataFrame, drivers: DataFrame, constructors: DataFr
     return out.select(*DIM_RACE_RESULT_COLUMNS)
 
 
-FCT_RACE_DATA_COLUMNS = [
-    "race_result_sk", "driver_sk", "constructor_sk", "series", "season", "round",
-    "driver_id", "constructor_id", "position", "points", "status", "stop", "time", "duration",
-]
+FCT_RACE_DATA_COLUMNS = [*[c for c in DIM_RACE_RESULT_COLUMNS if c != "race_resultid"], "stop", "time", "duration"]
 
 
 def fct_race_data(race_results: DataFrame, stops: DataFrame) -> DataFrame:

@@ -140,25 +140,24 @@ def publish_season(landed: DataFrame, path: str, series: str, season: int) -> No
     sink_parquet_partitioned(part, path, SEASON_PARTITIONS)
 
 
-SEASON_REFRESH_COLUMNS = ["raceResultId", "series", "driverId", "season", "round", "points", "status", "load_ts"]
-
-
-def season_refresh_job(spark: SparkSession, root: str, series: str | None = None, season: int | None = None) -> DataFrame:
-    """Publish all landed results, then republish one series-season twice.
-
-    Without arguments the first (series, season) in sort order is refreshed.
-    The result is the published table after the refresh.
+def season_refresh_job(
+    spark: SparkSession, root: str, series: str | None = None, season: int | None = None, published_path: str | None = None
+) -> DataFrame:
+    """Republish one series-season of landed results in the published table and return the whole table.
+
+    The table at `published_path` is refreshed in place: only that season's folder is
+    rewritten. If none is there yet, all landed results are published first. Without
+    arguments a new table is made, and the first (series, season) in sort order refreshed.
     """
     landed = read_landed(spark, root, RACE_RESULT)
     if series is None or season is None:
-        first = landed.select("series", "season").orderBy("series", "season").first()
+        first = landed.agg(F.min(F.struct("series", "season")).alias("s")).select("s.*").first()
         series, season = first["series"], first["season"]
-    path = run_folder(f"{warehouse_dir(spark)}/published", "race_result")
-    sink_parquet_partitioned(landed, path, SEASON_PARTITIONS)
-    publish_season(landed, path, series, season)
+    path = published_path or run_folder(f"{warehouse_dir(spark)}/published", "race_result")
+    if not has_rows(spark, path):
+        sink_parquet_partitioned(landed, path, SEASON_PARTITIONS)
     publish_season(landed, path, series, season)
-    stored = spark.read.schema(landed.schema).option("basePath", path).parquet(path)
-    return stored.select(*SEASON_REFRESH_COLUMNS)
+    return spark.read.schema(landed.schema).option("basePath", path).parquet(path).select(*landed.columns)
 
 
-SEASON_REFRESH_SQL = "SELECT raceResultId, series, driverId, season, round, points, status, load_ts FROM race_result"
+SEASON_REFRESH_SQL = "SELECT * FROM race_result"

@@ -115,8 +115,11 @@ DIM_RACE_RESULT = (
     f"LEFT JOIN ({DIM_DRIVER}) d ON r.series = d.series AND r.season = d.season AND r.driver_id = d.driver_id"
 )
 FCT_RACE_DATA = (
-    "SELECT r.race_result_sk, r.driver_sk, r.constructor_sk, r.series, r.season, r.round, r.driver_id, "
-    "r.constructor_id, r.position, r.points, r.status, s.stop, s.time, s.duration "
+    "SELECT r.* EXCLUDE (race_resultid), s.stop, s.time, s.duration "
     f"FROM ({DIM_RACE_RESULT}) r LEFT JOIN ({DIM_PITSTOP}) s ON r.series = s.series AND r.season = s.season "
     "AND r.round = s.round AND r.driver_id = s.driver_id"
 )
+CURRENT_QUALIFYING = (
+    "SELECT * EXCLUDE (rn_) FROM (SELECT *, row_number() OVER (PARTITION BY series, season, round, driverId "
+    "ORDER BY load_ts DESC, qualifyingResultId) AS rn_ FROM qualifying_result) WHERE rn_ = 1"
+)

@@ -14,6 +14,7 @@ DRIVER_ROSTER = "driver_roster"
 CONSTRUCTOR_ROSTER = "constructor_roster"
 RACE_SCHEDULE = "race_schedule"
 CIRCUIT = "circuit"
+QUALIFYING_RESULT = "qualifying_result"
 FEED_DOCUMENT = "feed_document"
 
 

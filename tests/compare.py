@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "race_result", "pit_stop", "driver_roster", "constructor_roster",
-    "race_schedule", "circuit", "feed_document",
+    "race_schedule", "circuit", "feed_document", "qualifying_result",
 ]
 
 
