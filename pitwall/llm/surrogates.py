@@ -18,7 +18,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.storage import stored
+from pitwall.llm.storage import shuffle_partitions, stored
 
 #: Given names by script and gender. A surrogate is another name of the same list.
 GIVEN_NAMES = {
@@ -97,8 +97,10 @@ _PHONES = [
     r"(?<![\p{L}\d+])(?<!\d[.,-])(?:1[ .-])?(?:\([2-9]\d\d\)[ -]?[2-9]\d\d[ .-]|[2-9]\d\d-[2-9]\d\d-|[2-9]\d\d\.[2-9]\d\d\.|[2-9]\d\d [2-9]\d\d )\d{4}(?!\d|[.,-]\d)",
     r"(?<![\p{L}\d+])(?<!\d[.,:/-])(?!\d\d[-./ ]\d\d[-./ ]\d{4}(?!\d))(?=(?:[ /().-]{0,2}\d){9})(?:\(0[1-9]\d{0,3}\)[ -]?|0[1-9]\d{0,3}[ /.-])\d{2,8}(?:[ .-]\d{2,8}){0,4}(?!\d|[.,:]\d)",
 ]
+#: An address starts a run of its characters, after marks such as bullets; a long word is thus read once.
+_ADDRESS_START = r"(?:(?<![\p{L}\d._%+-])|(?<=[._%+-])(?<=(?<![\p{L}\d._%+-])[._%+-]{1,40}))"
 PATTERNS = {
-    "email": r"[\p{L}\d][\p{L}\d._%+-]*+@[\p{L}\d-]++(?:\.[\p{L}\d-]++)+",
+    "email": _ADDRESS_START + r"[\p{L}\d][\p{L}\d._%+-]*+@[\p{L}\d-]++(?:\.[\p{L}\d-]++)+",
     "token": r"(?<![\p{L}\d])[0-9a-f]{32,}+(?![\p{L}\d])",
     "ip": rf"(?<![\d.]){_BYTE}(?:\.{_BYTE}){{3}}(?![\d]|\.\d)",
     "ip6": rf"(?<![\p{{L}}\d.])(?=[23Ff][0-9A-Fa-f]{{3}}:)(?=[A-Fa-f:]*\d)(?:{_GROUP}(?::{_GROUP}){{7}}|{_GROUP}(?::{_GROUP}){{0,5}}::(?:{_GROUP}(?::{_GROUP}){{0,5}})?)(?![\p{{L}}\d]|:[0-9A-Fa-f])",
@@ -217,10 +219,11 @@ def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
 
     Of values that draw the same surrogate the least keeps it; the others draw again.
     """
-    values = stored(values.distinct(), "entities")
+    # Draws are long expressions; spread them, though the rows are few.
+    values = stored(values.distinct().repartition(shuffle_partitions(values), "value"), "entities")
     done, left, draw = None, values, 0
     while True:
-        drawn = left.withColumn("surrogate", _draw(key, draw))
+        drawn = left.repartition(shuffle_partitions(left), "value").withColumn("surrogate", _draw(key, draw))
         free = drawn.join(values.select(F.col("value").alias("surrogate")), "surrogate", "left_anti")
         if done is not None:
             free = free.join(done.select("surrogate"), "surrogate", "left_anti")
@@ -244,9 +247,12 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     already named n_replaced is replaced.
     """
     text = F.col("text")
+    columns = [c for c in docs.columns if c != "n_replaced"]
     hits = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(EVERY), F.lit(0)))
-    found = docs.select("doc_id", hits.alias("hits")).where("size(hits) > 0")
-    found = stored(found.select("doc_id", F.explode(F.array_distinct("hits")).alias("hit")).distinct(), "personal-data")
+    marked = docs.select(*columns, F.monotonically_increasing_id().alias("_row"), hits.alias("_hits"))
+    marked = stored(marked, "marked-documents")
+    private = F.coalesce(F.size("_hits") > 0, F.lit(False))
+    found = marked.where(private).select("_row", F.explode(F.array_distinct("_hits")).alias("hit"))
 
     # Names keep their title; the surname is what is looked up. Numbers are the same however they are grouped.
     kind, hit = F.col("kind"), F.col("hit")
@@ -261,18 +267,17 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     before = F.transform(F.split(F.expr("substr(hit, 1, length(hit) - length(value))"), " "), lambda w: F.coalesce(F.try_element_at(given, w), w))
     named = F.when(F.col("kind") == "name", F.concat(F.array_join(before, " "), "surrogate"))
     named = named.when(kind.isin("card", "iban"), _spaced_like(hit, F.col("surrogate"))).otherwise(F.col("surrogate"))
-    by_doc = (
-        found.join(new, ["kind", "value"]).select("doc_id", "hit", named.alias("new"))
-        .groupBy(F.col("doc_id").alias("_doc")).agg(F.map_from_entries(F.collect_list(F.struct("hit", "new"))).alias("_new"))
+    by_row = stored(
+        found.join(new, ["kind", "value"]).groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct("hit", named.alias("new")))).alias("_new")),
+        "replacements",
     )
-    by_doc = stored(by_doc, "replacements")
     between = F.split(text, EVERY, -1)
-    places = F.regexp_extract_all(text, F.lit(EVERY), F.lit(0))
     rewritten = F.array_join(
-        F.zip_with(between, places, lambda b, h: F.concat(b, F.when(h.isNull(), "").otherwise(F.coalesce(F.try_element_at(F.col("_new"), h), h)))), ""
+        F.zip_with(between, F.col("_hits"), lambda b, h: F.concat(b, F.when(h.isNull(), "").otherwise(F.coalesce(F.try_element_at(F.col("_new"), h), h)))), ""
     )
-    columns = [c for c in docs.columns if c != "n_replaced"]
-    return docs.join(by_doc, docs.doc_id.eqNullSafe(F.col("_doc")), "left").select(
+    # Only texts with personal data are moved to their replacements.
+    changed = marked.where(private).join(by_row, "_row", "left").select(
         *[F.when(F.col("_new").isNull(), text).otherwise(rewritten).alias(c) if c == "text" else F.col(c) for c in columns],
-        F.when(F.col("_new").isNull(), 0).otherwise(F.size(F.filter(places, lambda h: F.map_contains_key(F.col("_new"), h)))).alias("n_replaced"),
+        F.when(F.col("_new").isNull(), 0).otherwise(F.size(F.filter("_hits", lambda h: F.map_contains_key(F.col("_new"), h)))).alias("n_replaced"),
     )
+    return changed.union(marked.where(~private).select(*columns, F.lit(0).alias("n_replaced")))
