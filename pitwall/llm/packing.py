@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from pitwall.llm.textbytes import release_memory
 from pitwall.llm.tokens import TextEncoder
 
 CONTEXTS = (2048, 1024, 512, 256, 128, 64)
@@ -108,19 +109,24 @@ class Packer:
         total = sum(context for context, _ in self.done)
         steps = [(0, self.steps + i) for i in range(max(1, round(total / STEP_TOKENS)))]
         self.steps += len(steps)
-        rows = []
+        rows, held = [], []
         for context, pieces in sorted(self.done, key=lambda x: -x[0]):
             tokens, step = steps[0]
             heapq.heapreplace(steps, (tokens + context, step))
             offset = 0
             for doc, start, ids, size in pieces:
-                rows.append((doc, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes()), size,
-                             self.sequences, offset, context, step, ids.astype(np.int32) if with_ids else None))
+                rows.append((doc, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes()), size, self.sequences, offset, context, step))
+                held.append(ids)
                 offset += len(ids)
             self.sequences += 1
         self.done = []
-        columns = zip(*rows) if rows else [[]] * len(FIELDS)
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, FIELDS.values())], names=list(FIELDS))
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(FIELDS), FIELDS.values())]
+        if with_ids and rows:
+            places = np.cumsum([0, *map(len, held)], dtype=np.int32)
+            columns.append(pa.ListArray.from_arrays(pa.array(places), pa.array(np.concatenate(held).view(np.int32))))
+        elif rows:
+            columns.append(pa.nulls(len(rows), FIELDS["ids"]))
+        return pa.RecordBatch.from_arrays(columns, names=list(FIELDS))
 
 
 def pack_documents(
@@ -141,6 +147,7 @@ def pack_documents(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = TextEncoder(definition), Packer(contexts, TaskContext.get().partitionId())
         for batch in batches:
+            release_memory()
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
                 packer.add(doc, np.append(ids, np.uint32(end_id)))
                 if packer.tokens > BLOCK or len(packer.done) > 1000:

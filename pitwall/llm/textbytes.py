@@ -7,6 +7,7 @@ so memory follows the slice, not the batch.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,6 +51,13 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, so they would keep what earlier tasks once needed."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only the GNU C library has it
+        trim(0)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, bytes, row offsets) for runs of rows of about `limit` bytes.
 

@@ -7,6 +7,7 @@ punctuation are cut with numpy; any other word goes to the tokenizer whole.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -74,8 +75,9 @@ class TextEncoder:
         raise ValueError("this tokenizer's ids depend on the white space between words")
 
     def clear(self) -> None:
+        #: Each known piece's place in `ends`; its ids end there in `ids`, after those of the piece before.
         self.known: dict[int, int] = {}
-        self.ids: list[np.ndarray] = []
+        self.ids, self.ends = array("I"), array("q", [0])
 
     def _ids(self, piece: bytes, kind: int) -> list[int]:
         if kind == OTHER:
@@ -96,16 +98,15 @@ class TextEncoder:
             for h, i in zip(piece.tolist(), at.tolist()):
                 place = self.known.get(h)
                 if place is None:
-                    place = self.known[h] = len(self.ids)
-                    self.ids.append(np.array(self._ids(low[starts[i] : ends[i]].tobytes(), kinds[i]), dtype=np.uint32))
+                    place = self.known[h] = len(self.ends)
+                    self.ids.extend(self._ids(low[starts[i] : ends[i]].tobytes(), kinds[i]))
+                    self.ends.append(len(self.ids))
                 places.append(place)
-            found = [self.ids[p] for p in places]
-            size = np.fromiter(map(len, found), np.int64, len(found))
-            table = np.concatenate(found) if found else np.zeros(0, np.uint32)
-            begin = np.cumsum(size) - size
+            place = np.array(places, dtype=np.int64)
+            begin, size = np.array(self.ends)[place - 1], np.diff(self.ends, prepend=0)[place]
             length = size[which]
             total = np.concatenate([[0], np.cumsum(length)])
-            flat = table[np.repeat(begin[which] - total[:-1], length) + np.arange(total[-1])]
+            flat = np.array(self.ids)[np.repeat(begin[which] - total[:-1], length) + np.arange(total[-1])]
             row = total[row_bounds(starts, offsets)]
             for i in range(end - first):
                 yield flat[row[i] : row[i + 1]]
