@@ -107,39 +107,58 @@ _add_gnu()
 _add_commons()
 _KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
 _ORDERED = sorted(((tuple(r.split()), name) for name, rules in RULES.items() for r in rules), key=lambda r: (-len(r[0]), r))
+_HINT = re.compile(HINT)
+_MARKS, _SPACES = re.compile(r"[\"'“”‘’()\[\]*#;/]+"), re.compile(r"\s+")
+_ITEM = re.compile(r"^\s*(?:\d+|[a-z])?[.)\s-]*\s(?=\w)")
+#: Characters that a known sentence has at most.
+LONGEST = 2000
 #: Sentence ends; "v. 2.0" has none.
 _END = re.compile(r"(?<=[.!?:;])(?<!\b[vV]\.)\s+|\n\s*\n")
 #: Words of sentences that belong to a licence without speaking of one.
 _PART = re.compile(r"software|you may not|program|version \d|under law|cc0|cc[ -]by|creative commons")
 
 
+def _plain(text: str) -> str:
+    """Lower case, one spelling of license, no quotes, brackets or comment marks."""
+    return _MARKS.sub(" ", text.lower()).replace("licence", "license")
+
+
+def _trimmed(plain: str) -> str:
+    """No list mark or end mark, single spaces."""
+    return _SPACES.sub(" ", _ITEM.sub("", " " + plain)).strip(" .:!?,-")
+
+
 def normalise(sentence: str) -> str:
-    """Lower case, one spelling of license, no quotes, brackets, list marks or end mark, single spaces."""
-    s = re.sub(r"[\"'“”‘’()\[\]*#;/]+", " ", sentence.lower()).replace("licence", "license")
-    s = re.sub(r"^\s*(?:\d+|[a-z])?[.)\s-]*\s(?=\w)", "", " " + s)
-    return re.sub(r"\s+", " ", s).strip(" .:!?,-")
+    """The form in which sentences are compared."""
+    return _trimmed(_plain(sentence))
+
+
+def _known(plain: str) -> str | None:
+    text = _trimmed(plain)
+    return next((name for name, pattern in _KNOWN if pattern.fullmatch(text)), None)
 
 
 def identify(sentence: str) -> str | None:
     """The identifier of a known sentence."""
-    plain = normalise(sentence)
-    return next((name for name, pattern in _KNOWN if pattern.fullmatch(plain)), None)
+    return _known(_plain(sentence))
 
 
 def sentence_ids(text: str) -> tuple[list[str], int]:
     """Identifiers of the known sentences in order, and how many unknown ones speak of a licence.
 
-    Lines may be wrapped, so a sentence is first read as a whole and then from each of its line starts.
+    Lines may be wrapped, so a sentence is first read as a whole and then from each of its
+    line starts, up to LONGEST characters.
     """
     found, unknown = [], 0
     for sentence in _END.split(text):
-        if not re.search(HINT, sentence) and not _PART.search(sentence.lower()):
+        if not _HINT.search(sentence) and not _PART.search(sentence.lower()):
             continue
-        lines = sentence.split("\n")
-        name = next((n for i in range(len(lines)) if (n := identify("\n".join(lines[i:])))), None)
+        plain = _plain(sentence)
+        starts = [0, *(m.end() for m in re.finditer("\n", plain))]
+        name = next((n for at in starts if (n := _known(plain[at : at + LONGEST]))), None)
         if name:
             found.append(name)
-        elif ABOUT.search(normalise(sentence)):
+        elif ABOUT.search(plain):
             unknown += 1
     return found, unknown
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -268,6 +269,17 @@ def test_surrogates_cover_national_formats(spark):
         assert (got[i].text, got[i].n_replaced) == (f"See {value} NOW: yes", 0)
 
 
+def test_long_words_and_lines_take_seconds(spark):
+    # A word, a dotted name and a table of a megabyte each; the address is made up for the test.
+    text = "x" * 1_000_000 + " " + "a.b" * 300_000 + " - -mary@mail.example " + "A licence for row\n" * 50_000
+    docs = spark.createDataFrame([(1, text), (None, "mail joe@mail.example"), (None, "mail ann@mail.example")], "doc_id long, text string")
+    began = time.monotonic()
+    got = with_surrogates(docs, "a key").collect()
+    assert sorted(r.n_replaced for r in got) == [1, 1, 1] and not any(x in r.text for r in got for x in ("mary", "joe", "ann@"))
+    assert find_licences(docs).where("n_unknown = 1").count() == 1
+    assert time.monotonic() - began < 60
+
+
 def test_short_surnames_never_share_a_surrogate(spark):
     names = [(("name"), a + b) for a in "BCDFGHJKLM" for b in "aeiou"]
     got = distinct_surrogates(spark.createDataFrame(names, "kind string, value string"), "k").collect()
