@@ -344,6 +344,12 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, largest_tile: int
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The rows of `docs` without near-copies: each group keeps its document of least doc_id."""
-    copies = similar_documents(docs, percent).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(stored(copies, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of `docs` (text, ...) without near-copies: each group keeps its first row.
+
+    Rows are told apart by their place, so a doc_id that is null or stands on several
+    texts does no harm. Null and blank texts stay. An empty table gives no rows.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), percent)
+    copies = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(stored(copies, "near-copies"), "_row", "left_anti").select(*docs.columns)

@@ -168,3 +168,11 @@ def test_large_groups_of_vectors_are_compared_in_blocks(spark, monkeypatch, node
     assert len(tasks) == 1 and len(got) == len(rows)
     assert [got[i].n_links for i in range(len(x))] == linked.sum(axis=1).tolist()
     assert {i: got[i].component_id for i in groups} == groups
+
+
+def test_reused_ids_lose_no_other_text(spark):
+    rng = random.Random(9)
+    text, other = (" ".join(words(rng, 80)) for _ in range(2))
+    rows = [(1, text), (2, text + " end"), (2, other), (None, text), (None, None), (3, "")]
+    got = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(1, text), (2, other), (None, None), (3, "")]))
