@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.storage import stored
+from pitwall.llm.storage import split_by_members, stored
 from pitwall.llm.textbytes import byte_window_hashes, text_slices
 
 WINDOW = 32
@@ -118,6 +118,9 @@ def without_exact_copies(docs: DataFrame) -> DataFrame:
     or without one, stay.
     """
     dropped = exact_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"), F.col("text_sha256").alias("_digest")).distinct()
-    digest = F.sha2(F.coalesce(docs.text, F.lit("")).cast("binary"), 256)
-    same = docs.doc_id.eqNullSafe(F.col("_dropped")) & (digest == F.col("_digest"))
-    return docs.join(stored(dropped, "exact-copies"), same, "left_anti").select(*docs.columns)
+    dropped = stored(dropped, "exact-copies")
+    # Only texts that may have to go are hashed and moved.
+    suspects, others = split_by_members(docs, dropped.select(F.col("_dropped").alias("doc_id")), "doc_id")
+    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
+    same = F.col("doc_id").eqNullSafe(F.col("_dropped")) & (digest == F.col("_digest"))
+    return suspects.join(dropped, same, "left_anti").union(others)

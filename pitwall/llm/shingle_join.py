@@ -29,7 +29,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
-from pitwall.llm.storage import likely_members, shuffle_partitions, stored
+from pitwall.llm.storage import likely_members, shuffle_partitions, split_by_members, stored
 from pitwall.llm.textbytes import IS_SPACE, LOWER, mix, row_bounds, span_hashes, spans, text_slices
 
 WORDS = 5
@@ -352,4 +352,6 @@ def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), percent)
     copies = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(stored(copies, "near-copies"), "_row", "left_anti").select(*docs.columns)
+    copies = stored(copies, "near-copies")
+    suspects, others = split_by_members(rows, copies, "_row")
+    return suspects.join(copies, "_row", "left_anti").select(*docs.columns).union(others.select(*docs.columns))
