@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators.marts import sort_constructor_standings, sort_driver_standings, sort_pit_report
 from pitwall.plans import (
-    as_written, comparisons, core, dashboard, external, feed, lake, marts, prediction, quality, refresh, reports, streaming,
+    as_written, benchmarks, comparisons, core, dashboard, external, feed, fetching, lake, marts, prediction, quality, refresh, reports, streaming,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -43,6 +43,8 @@ JOBS: dict[str, Job] = {
     "ingest_feed_constructor_standings": feed.ingest_feed_constructor_standings_job,
     "ingest_feed_circuits": feed.ingest_feed_circuits_job,
     "ingest_feed_schedule": feed.ingest_feed_schedule_job,
+    "feed_fetch_plan": fetching.feed_fetch_plan_job,
+    "fetch_documents": fetching.fetch_documents_job,
     "feed_fetch_health": feed.feed_fetch_health_job,
     "feed_round_coverage": feed.feed_round_coverage_job,
     "quarantine_documents": feed.quarantine_documents_job,
@@ -61,6 +63,10 @@ JOBS: dict[str, Job] = {
     "teammate_head_to_head": comparisons.teammate_head_to_head_job,
     "qualifying_gap": comparisons.qualifying_gap_job,
     "pit_strategy_outcomes": comparisons.pit_strategy_outcomes_job,
+    "driver_strength_ratings": benchmarks.driver_strength_ratings_job,
+    "car_driver_split": benchmarks.car_driver_split_job,
+    "dashboard_cube": benchmarks.dashboard_cube_job,
+    "driver_age_benchmarks": benchmarks.driver_age_benchmarks_job,
     "driver_standings": marts.driver_standings_job,
     "constructor_standings": marts.constructor_standings_job,
     "pitstop_performance": marts.pitstop_performance_job,

@@ -5,36 +5,30 @@ fetches its rows in order through a transport, throttled to a minimum
 interval between calls and retrying throttled or failed calls. Every attempt
 becomes one row of the document table, as the service answered it.
 
-Discovery runs in three passes, each a Spark job over the previous output:
+What to request is planned from the documents already stored (`fetch_plan`), so a
+run sends only what is missing or failed before. Schedules name rounds, and first
+pages say how many follow, so each pass is planned from the output of the last.
 
-1. season documents (schedule, rosters, circuits, standings) per series and
-   season;
-2. round documents (results, pit stops) for every round listed in the
-   fetched schedule;
-3. further pages wherever a first page says `total` exceeds its `limit`.
-
-The transport is any picklable callable `url -> (status, body)`, so tests and
-offline runs swap the network for files. `FileTransport` serves documents
-from a folder tree laid out like the service's URL paths.
+How requests are answered is a function from requests to document rows: `fetch`
+with an `HttpTransport`, or `replay`, which looks them up in a document table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 import sys
 import time
 import urllib.error
 import urllib.request
-import urllib.parse
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.operators.joins import join_null_safe
 from pitwall.session import ensure_checkpoint_dir
 from pitwall.sources import feed as fd
 
@@ -65,35 +59,14 @@ DOCUMENT_SCHEMA = T.StructType(
     ]
 )
 
-Transport = Callable[[str], tuple[int, str | None]]
-
-
-class FileTransport:
-    """Serves `<base_url>/<path>` from `<folder>/<path>`; a missing file is a 404."""
-
-    def __init__(self, folder: str, base_url: str):
-        self.folder = folder.rstrip("/")
-        self.base_url = base_url.rstrip("/")
+REQUEST = ["series", "season", "round", "endpoint", "page_offset"]
 
-    def __call__(self, url: str) -> tuple[int, str | None]:
-        path = archive_path(self.folder, self.base_url, url)
-        if path is None or not os.path.exists(path):
-            return 404, None
-        with open(path, encoding="utf-8") as f:
-            return 200, f.read()
-
-
-def archive_path(folder: str, base_url: str, url: str) -> str | None:
-    """File that holds the document for `url` in an archive folder."""
-    if not url.startswith(base_url):
-        return None
-    parts = urllib.parse.urlsplit(url[len(base_url):])
-    rel = parts.path.lstrip("/")
-    query = urllib.parse.quote(parts.query, safe="") if parts.query else "_"
-    return os.path.join(folder, rel, query)
+Transport = Callable[[str], tuple[int, str | None]]
+#: Requests to document rows without doc_id.
+Send = Callable[[DataFrame], DataFrame]
 
 
-def request_url(base_url: str, series, season, endpoint, round_=None, offset=0) -> F.Column:
+def request_url(base_url: str, series, season, endpoint, round_=None, offset=0) -> Column:
     """Column of service URLs: <base>/<series>/<season>[/<round>]/<endpoint>.json?offset=N."""
     parts = [F.lit(base_url.rstrip("/") + "/"), F.col(series), F.lit("/"), F.col(season).cast("string")]
     if round_ is not None:
@@ -102,43 +75,46 @@ def request_url(base_url: str, series, season, endpoint, round_=None, offset=0)
     return F.concat(*parts)
 
 
-def season_requests(seasons: DataFrame, base_url: str) -> DataFrame:
-    """One request per season-level endpoint for each (series, season) row."""
-    eps = F.array(*[F.lit(e) for e in SEASON_ENDPOINTS])
-    req = seasons.select("series", "season").distinct().select(
-        "series", "season", F.lit(None).cast("int").alias("round"), F.explode(eps).alias("endpoint"),
-        F.lit(0).alias("page_offset"),
+def fetch_plan(documents: DataFrame, seasons: DataFrame | None = None) -> DataFrame:
+    """Requests still to be sent: every wanted document that `documents` has no valid fetch of.
+
+    Wanted are all requests ever tried; the season documents of each (series, season)
+    in `documents` or `seasons`; results and pit stops of each round in a season's
+    latest schedule; and all pages up to a document's latest total. `attempts` and
+    `last_status` tell how often a request was tried, and its latest answer.
+    """
+    parsed = fd.with_parsed(documents, fd.ENVELOPE)
+    newest = F.struct("fetched_at", "doc_id")
+    tried = parsed.groupBy(*REQUEST).agg(
+        F.count(F.lit(1)).alias("attempts"), F.max_by("http_status", newest).alias("last_status"), F.max("is_valid").alias("stored")
+    )
+    known = documents.select("series", "season")
+    known = (known if seasons is None else known.union(seasons.select("series", "season"))).distinct()
+    nothing, first = F.lit(None).cast("int"), F.lit(0)
+
+    def each(endpoints: list[str]) -> Column:
+        return F.explode(F.array(*map(F.lit, endpoints))).alias("endpoint")
+
+    season = known.select("series", "season", nothing.alias("round"), each(SEASON_ENDPOINTS), first.alias("page_offset"))
+    schedule = fd.latest_valid(documents, "schedule", fd.SEASON_KEYS)
+    rounds = schedule.select("series", "season", F.explode("doc.MRData.RaceTable.Races.round").alias("round"))
+    rounds = rounds.select("series", "season", _positive("round").alias("round")).where("round is not null")
+    of_round = rounds.select("series", "season", "round", each(ROUND_ENDPOINTS), first.alias("page_offset"))
+    sizes = parsed.where("is_valid").groupBy("series", "season", "round", "endpoint").agg(
+        F.max_by(F.struct(_positive("doc.MRData.limit").alias("limit"), _positive("doc.MRData.total").alias("total")), newest).alias("page")
+    )
+    pages = sizes.where("page.total > page.limit").select(
+        "series", "season", "round", "endpoint", F.explode(F.sequence("page.limit", F.col("page.total") - 1, "page.limit")).alias("page_offset")
     )
-    return req.withColumn("request_url", request_url(base_url, "series", "season", "endpoint", None, "page_offset"))
-
-
-def round_requests(documents: DataFrame, base_url: str) -> DataFrame:
-    """First-page requests for every round listed in fetched schedule documents."""
-    sched = fd.with_parsed(documents.filter(F.col("endpoint") == "schedule"), "schedule").filter("is_valid")
-    rounds = sched.select(
-        "series", "season", F.explode("doc.MRData.RaceTable.Races").alias("race")
-    ).select("series", "season", F.col("race.round").try_cast("int").alias("round")).filter(
-        F.col("round").isNotNull()
-    ).distinct()
-    eps = F.array(*[F.lit(e) for e in ROUND_ENDPOINTS])
-    req = rounds.select("series", "season", "round", F.explode(eps).alias("endpoint"), F.lit(0).alias("page_offset"))
-    return req.withColumn("request_url", request_url(base_url, "series", "season", "endpoint", "round", "page_offset"))
-
-
-def page_requests(documents: DataFrame, base_url: str) -> DataFrame:
-    """Requests for the pages after each valid first page, from its total and limit."""
-    first = fd.with_parsed(documents.filter(F.col("page_offset") == 0), fd.ENVELOPE).filter("is_valid")
-    total = F.col("doc.MRData.total").try_cast("int")
-    limit = F.col("doc.MRData.limit").try_cast("int")
-    offs = F.when(
-        (limit > 0) & (total > limit), F.sequence(limit, total - 1, limit)
-    ).otherwise(F.array().cast("array<int>"))
-    req = first.select("series", "season", "round", "endpoint", F.explode(offs).alias("page_offset")).distinct()
-    has_round = F.col("round").isNotNull()
-    url = F.when(
-        has_round, request_url(base_url, "series", "season", "endpoint", "round", "page_offset")
-    ).otherwise(request_url(base_url, "series", "season", "endpoint", None, "page_offset"))
-    return req.withColumn("request_url", url)
+    wanted = season.union(of_round).union(pages).union(tried.select(*REQUEST)).distinct()
+    plan = join_null_safe(wanted, tried, REQUEST, "left").where("stored is null or not stored")
+    return plan.select(*REQUEST, F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_status")
+
+
+def _positive(number) -> Column:
+    """Text to a positive int; anything else gives NULL."""
+    found = F.when(F.col(number).rlike("^[0-9]+$"), F.col(number).try_cast("int"))
+    return F.when(found > 0, found)
 
 
 class HttpTransport:
@@ -212,20 +188,45 @@ def with_doc_id(documents: DataFrame) -> DataFrame:
     )
 
 
-def fetch_feed_documents(seasons: DataFrame, base_url: str, transport: Transport, **kwargs) -> DataFrame:
-    """Fetch every document of the given (series, season) rows, paging through results.
+def replay(documents: DataFrame) -> Send:
+    """Answers requests from a document table: each URL's latest valid body, or status 404."""
+    valid = fd.with_parsed(documents, fd.ENVELOPE).where("is_valid")
+    bodies = valid.groupBy("request_url").agg(F.max_by(F.struct("fetched_at", "http_status", "body"), F.struct("fetched_at", "doc_id")).alias("answer"))
+
+    def send(requests: DataFrame) -> DataFrame:
+        return requests.join(bodies, "request_url", "left").select(
+            *REQUEST_SCHEMA.fieldNames(), F.coalesce("answer.fetched_at", F.current_timestamp().cast("timestamp_ntz")).alias("fetched_at"),
+            F.coalesce("answer.http_status", F.lit(404)).alias("http_status"), "answer.body",
+        )
+
+    return send
+
+
+def fetch_missing(documents: DataFrame, base_url: str, send: Send, seasons: DataFrame | None = None) -> DataFrame:
+    """Fetch what `fetch_plan` lists, and what the fetched documents then ask for; returns the new document rows.
 
-    Each pass's output is the next pass's input. Fetched pages are stored with
-    a reliable checkpoint before they are used again, so recomputing a later
-    step never fetches a document twice.
+    A request is sent in one pass of a run only; if it fails, the next run lists it
+    again. Each pass is stored with a reliable checkpoint before the next is planned,
+    so recomputing a step never fetches a document twice.
     """
-    ensure_checkpoint_dir(seasons.sparkSession)
-    season_docs = fetch(season_requests(seasons, base_url), transport, **kwargs).checkpoint(eager=True)
-    round_docs = fetch(round_requests(season_docs, base_url), transport, **kwargs).checkpoint(eager=True)
-    first_pages = season_docs.unionByName(round_docs)
-    more = fetch(page_requests(first_pages, base_url), transport, **kwargs)
-    # Stored once more, so every later action sees the same fetches.
-    return with_doc_id(first_pages.unionByName(more)).checkpoint(eager=True)
+    ensure_checkpoint_dir(documents.sparkSession)
+    columns = ["doc_id", *DOCUMENT_SCHEMA.fieldNames()]
+    documents = documents.select(*columns)
+    fetched = documents.limit(0)
+    while True:
+        plan = join_null_safe(fetch_plan(documents.union(fetched), seasons), fetched.select(*REQUEST).distinct(), REQUEST, "left_anti")
+        season, round_ = [request_url(base_url, "series", "season", "endpoint", r, "page_offset") for r in (None, "round")]
+        plan = plan.withColumn("request_url", F.when(F.col("round").isNull(), season).otherwise(round_))
+        new = with_doc_id(send(plan.select(*REQUEST_SCHEMA.fieldNames()))).checkpoint()
+        if new.isEmpty():
+            return fetched
+        fetched = fetched.union(new)
+
+
+def service_address(documents: DataFrame) -> str | None:
+    """The service's address, as the stored requests have it."""
+    address = F.expr("substring_index(request_url, concat('/', series, '/', season, '/'), 1)")
+    return documents.agg(F.max(address)).first()[0]
 
 
 def store_documents(documents: DataFrame, path: str) -> DataFrame:
