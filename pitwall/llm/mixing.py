@@ -3,8 +3,7 @@
 Every document of a source is expected equally often in the mix. Expected
 copies are summed along the source in order of size, from one random offset,
 and a document is emitted once for each whole number that the sum passes. The
-order by size makes the draw take long and short documents in proportion. Of
-several random offsets, each source uses the one that comes nearest its target.
+order by size makes the draw take long and short documents in proportion.
 Only DataFrame expressions are used.
 """
 
@@ -22,7 +21,6 @@ WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 #: Expected copies are whole numbers of this share of a copy, so sums are exact in any order.
 UNIT = 1_000_000
-OFFSETS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -74,18 +72,9 @@ def mix_sources(
         expected.cast("long").alias("expected"), F.xxhash64("doc_id", F.lit(seed)).alias("shuffled"),
     )
     rows = running_totals(rows, ["source", "size", "shuffled", "doc_id"], {"before": F.col("expected")}, within=["source"])
-    rows = stored(rows, "expected-copies")
-
-    def copies(offset: Column) -> Column:
-        return F.floor(((F.col("before") + offset) % UNIT + F.col("expected")) / UNIT).cast("long")
-
-    offsets = [F.pmod(F.xxhash64("source", F.lit(seed), F.lit(k)), F.lit(UNIT)) for k in range(OFFSETS)]
-    taken = rows.groupBy("source", "target").agg(*[F.sum(copies(o) * F.col("size")).alias(f"taken{k}") for k, o in enumerate(offsets)])
-    misses = [F.struct(F.abs(F.col(f"taken{k}") - F.col("target")).alias("miss"), o.alias("offset")) for k, o in enumerate(offsets)]
-    best = stored(taken.select(F.col("source").alias("best_source"), F.least(*misses)["offset"].alias("offset")), "offsets")
-    return rows.join(best, rows.source.eqNullSafe(best.best_source)).select(
-        "doc_id", "source", "size", "source_size", "target", copies(F.col("offset")).alias("copies")
-    )
+    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(UNIT))
+    copies = F.floor(((F.col("before") + offset) % UNIT + F.col("expected")) / UNIT).cast("long")
+    return rows.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 17) -> DataFrame:

@@ -42,8 +42,8 @@ def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
 
     # At most one run of equal texts lies across each cut.
     on_cut = F.exists(F.array(*map(F.lit, cuts)), lambda c: (F.col("before") < c) & (c <= F.col("before") + F.col("size")))
-    across = placed.where(on_cut).select("text_hash").distinct() if cuts else placed.limit(0)
-    runs = placed.join(across, "text_hash", "left_semi").groupBy("text_hash").agg(
+    across = [r.text_hash for r in placed.where(on_cut).select("text_hash").distinct().collect()] if cuts else []
+    runs = placed.where(F.col("text_hash").isin(across)).groupBy("text_hash").agg(
         F.min("before").alias("start"), F.max(F.col("before") + F.col("size")).alias("end")
     ).collect()
     room = KEEP_WHOLE * total / shards

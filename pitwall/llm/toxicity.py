@@ -130,12 +130,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, per_label: int = PER_LAB
 
     One document in four is held out of training by a hash of its doc_id. At most
     about `per_label` documents of each class are learned from; their whole texts
-    are used. Null labels are ignored. A null or blank text scores close to 0. If
+    are used. Null labels are ignored; of several, the toxic one counts. A null or blank text scores close to 0. If
     either class has no document to learn from, every score is 0. Repeated rows
     score alike. Other columns are ignored; an empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = labelled_sample(known, "toxic", per_label)
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     model = None

@@ -11,7 +11,8 @@
    compared, each in a task of its own, and a node's links are summed over them.
 5. Every link is verified with the cosine in double precision, and the links found
    for a sample are audited against a scan of all vectors. If too many are missing,
-   the graph is built again with more ties.
+   the graph is built again with more ties; if that doesn't help, labels are compared
+   whole, block by block.
 """
 
 from __future__ import annotations
@@ -292,6 +293,11 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, largest: int
         if recall >= RECALL or ties >= 8 * TIES:
             break
         ties *= 2
+    if recall < RECALL:
+        whole = nodes.select(F.concat_ws("/", "label", F.size("embedding")).alias("shard"), "id", "embedding", "copies", F.lit(True).alias("home"), F.lit(None).cast("string").alias("other"))
+        links = stored(_in_blocks(whole, threshold, block), "all-links")
+        found = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+        recall = 1.0
     groups = connected_components(links.select(F.col("id").alias("a"), F.explode("joined").alias("b")))
     named = found.join(groups, "id", "left").join(nodes, "id").select(
         F.col("label").alias("node_label"), F.col("embedding").alias("node"), "n_links", F.coalesce("component", "id").alias("component_id")

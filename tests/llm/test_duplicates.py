@@ -130,7 +130,9 @@ def test_components_of_a_long_path_and_a_hub(spark):
     assert got == {i: 100 for i in range(100, 161)} | {i: 5 for i in [5, *range(200, 260)]}
 
 
-def test_near_vectors_match_all_pairs(spark):
+@pytest.mark.parametrize("recall", [vector_graph.RECALL, 2.0], ids=["graph", "graph that misses its recall"])
+def test_near_vectors_match_all_pairs(spark, monkeypatch, recall):
+    monkeypatch.setattr(vector_graph, "RECALL", recall)
     rng = np.random.default_rng(2)
     rows = [(1, None, 1), (2, [], 1), (3, [0.0] * 8, 1), (4, [1.0] * 8, None), (5, [float("nan")] + [1.0] * 7, 1), (6, [None] + [1.0] * 7, 1)]
     for _ in range(30):
