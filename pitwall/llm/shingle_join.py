@@ -29,6 +29,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
+from pitwall.llm.prefix_sums import running_totals
 from pitwall.llm.storage import likely_members, shuffle_partitions, split_by_members, stored
 from pitwall.llm.textbytes import IS_SPACE, LOWER, mix, row_bounds, span_hashes, spans, text_slices
 
@@ -273,8 +274,8 @@ def _tile_links(percent: int):
 
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
     """(id, tile, side): blocks of each neighbourhood by set size, and the pairs of blocks whose sizes can match."""
-    w = W.partitionBy("component").orderBy("n_shingles", "id")
-    rows = members.withColumn("block", F.floor((F.sum("n_shingles").over(w) - 1) / BLOCK))
+    rows = running_totals(members, ["component", "n_shingles", "id"], {"before": F.col("n_shingles")}, within=["component"])
+    rows = rows.withColumn("block", F.floor((F.col("before") + F.col("n_shingles") - 1) / BLOCK)).drop("before")
     blocks = rows.groupBy("component", "block").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     other = blocks.select("component", F.col("block").alias("next"), F.col("least").alias("next_least"))
     pairs = blocks.join(other, "component").where("next >= block").where(F.col("next_least") * percent <= F.col("most") * 100)
