@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators.marts import sort_constructor_standings, sort_driver_standings, sort_pit_report
 from pitwall.plans import (
-    as_written, benchmarks, comparisons, core, dashboard, external, feed, fetching, lake, marts, prediction, quality, refresh, reports, streaming,
+    as_written, benchmarks, comparisons, core, dashboard, external, feed, fetching, forecasts, lake, marts, prediction, quality, refresh, reports, streaming,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -67,6 +67,8 @@ JOBS: dict[str, Job] = {
     "car_driver_split": benchmarks.car_driver_split_job,
     "dashboard_cube": benchmarks.dashboard_cube_job,
     "driver_age_benchmarks": benchmarks.driver_age_benchmarks_job,
+    "race_prediction_features": forecasts.race_prediction_features_job,
+    "title_chances": forecasts.title_chances_job,
     "driver_standings": marts.driver_standings_job,
     "constructor_standings": marts.constructor_standings_job,
     "pitstop_performance": marts.pitstop_performance_job,
