@@ -54,6 +54,7 @@ JOBS: dict[str, Job] = {
     "feed_driver_standings": feed.feed_driver_standings_job,
     "stream_flatten_results": streaming.stream_flatten_results_job,
     "stream_flatten_pitstops": streaming.stream_flatten_pitstops_job,
+    "live_race_report": streaming.live_race_report_job,
     # stored warehouse and published tables
     "warehouse_refresh": refresh.warehouse_refresh_job,
     "external_season_tables": external.external_season_tables_job,
