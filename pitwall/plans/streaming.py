@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.plans import sqltext as q
 from pitwall.plans.feed import INGEST_FEED_PITSTOPS_SQL, INGEST_FEED_RESULTS_SQL
 from pitwall.session import checkpoint_dir, run_folder, warehouse_dir
+from pitwall.sources.landed import FEED_DOCUMENT, table_pattern
 from pitwall.streaming.race_report import read_race_report, start_race_report
 from pitwall.streaming.results_stream import PIT_STOPS, RESULTS, Endpoint, read_stream_landed, start_stream
 
@@ -17,7 +18,7 @@ def _run(spark: SparkSession, root: str, endpoint: Endpoint) -> DataFrame:
     """Stream all documents available under `root` into a new landed folder and read it."""
     landed = run_folder(f"{warehouse_dir(spark)}/streams", endpoint.name)
     ckpt = run_folder(checkpoint_dir(spark), f"stream_flatten_{endpoint.name}")
-    query = start_stream(spark, root, landed, ckpt, endpoint, file_glob="feed_document.parquet")
+    query = start_stream(spark, table_pattern(root, FEED_DOCUMENT), landed, ckpt, endpoint)
     query.awaitTermination()
     return read_stream_landed(spark, landed, endpoint)
 
@@ -25,8 +26,8 @@ def _run(spark: SparkSession, root: str, endpoint: Endpoint) -> DataFrame:
 def stream_flatten_results_job(spark: SparkSession, root: str) -> DataFrame:
     """Race results flattened as their documents arrive.
 
-    The stream reads `feed_document.parquet` under `root` as a file source,
-    processes everything available, and stops; a later run with the same
+    The stream reads `feed_document.parquet` under `root`, one file or a folder of
+    them, as a file source, processes everything available, and stops; a later run with the same
     folders would pick up only new files.
     """
     return _run(spark, root, RESULTS).select(*STREAM_COLUMNS)
@@ -47,7 +48,7 @@ def live_race_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Every race's places, points and pit stops, from all documents available under `root` as streams."""
     landed = run_folder(f"{warehouse_dir(spark)}/streams", "race_report")
     ckpt = run_folder(checkpoint_dir(spark), "live_race_report")
-    for query in start_race_report(spark, root, landed, ckpt, file_glob="feed_document.parquet"):
+    for query in start_race_report(spark, table_pattern(root, FEED_DOCUMENT), landed, ckpt):
         query.awaitTermination()
     return read_race_report(spark, landed)
 

@@ -69,7 +69,7 @@ def start_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream from Parquet files of feed documents in `source_dir`.
+    """Start the stream from Parquet files of feed documents in `source_dir`, a folder or a pattern.
 
     `landed_path` and `checkpoint_path` belong together: keep both or start both anew.
     """

@@ -102,3 +102,11 @@ def test_a_newest_fetch_without_entries_empties_its_round(spark, order):
 
 def test_streamed_stops_match_check_sql(spark, mid_root):
     assert assert_same_rows(stream_flatten_pitstops_job(spark, mid_root), STREAM_FLATTEN_PITSTOPS_SQL, mid_root) > 0
+
+
+@pytest.mark.parametrize("job", [stream_flatten_pitstops_job])
+def test_documents_stored_as_a_folder_of_files_are_streamed(spark, small_root, job):
+    root = tempfile.mkdtemp(prefix="pitwall-feed-")
+    read_landed(spark, small_root, "feed_document").repartition(3).write.parquet(f"{root}/feed_document.parquet")
+    got, want = [sorted(map(str, job(spark, r).collect())) for r in (root, small_root)]
+    assert got == want and got
