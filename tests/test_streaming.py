@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from pitwall.operators.flatten import flatten_race_results
-from pitwall.plans.streaming import STREAM_FLATTEN_PITSTOPS_SQL, stream_flatten_pitstops_job
+from pitwall.plans.streaming import STREAM_FLATTEN_PITSTOPS_SQL, live_race_report_job, stream_flatten_pitstops_job, stream_flatten_results_job
 from pitwall.sources.landed import read_landed
 from pitwall.streaming.results_stream import FEED_SCHEMA, RESULTS, batch_writer, read_stream_landed, start_stream
 from tests.compare import assert_same_rows
@@ -104,7 +104,7 @@ def test_streamed_stops_match_check_sql(spark, mid_root):
     assert assert_same_rows(stream_flatten_pitstops_job(spark, mid_root), STREAM_FLATTEN_PITSTOPS_SQL, mid_root) > 0
 
 
-@pytest.mark.parametrize("job", [stream_flatten_pitstops_job])
+@pytest.mark.parametrize("job", [stream_flatten_results_job, stream_flatten_pitstops_job, live_race_report_job])
 def test_documents_stored_as_a_folder_of_files_are_streamed(spark, small_root, job):
     root = tempfile.mkdtemp(prefix="pitwall-feed-")
     read_landed(spark, small_root, "feed_document").repartition(3).write.parquet(f"{root}/feed_document.parquet")
