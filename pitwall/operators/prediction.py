@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import parse_decimal, parse_int
 from pitwall.operators.current import current_results
+from pitwall.sources.sinks import materialize_table
 
 FORM_RACES = 5
 FEATURES = [
@@ -118,8 +119,9 @@ def predict_outcomes(race_result: DataFrame, holdout_season: int | None = None)
     Trains on seasons before `holdout_season` (default: the latest season in
     the data) and scores all entries. Without an earlier season there is
     nothing to learn from: probabilities are NULL and the grid gives the order.
+    Features are stored once, since training and scoring both read them.
     """
-    feats = entry_features(race_result)
+    feats = materialize_table(entry_features(race_result), "race_entry_features")
     if holdout_season is None:
         holdout_season = feats.agg(F.max("season")).first()[0]
     earlier = feats.filter(F.col("season") < F.lit(holdout_season))

@@ -28,3 +28,9 @@ def test_form_features_only_look_backwards(spark, mid_root):
     feats = entry_features(read_landed(spark, mid_root, "race_result"))
     first = feats.filter(F.col("drv_starts") == 0)
     assert first.filter(F.col("has_history") != 0).count() == 0
+
+
+def test_training_and_scoring_read_stored_features(spark, small_root):
+    pred = race_outcome_prediction_job(spark, small_root)
+    stored = spark.table("race_entry_features")
+    assert stored.inputFiles() and stored.count() == pred.count()
