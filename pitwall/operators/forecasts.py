@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
+import functools
+import itertools
+import math
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ RACE = ["series", "season", "round"]
 CLOSING = 10 * 3_600_000_000
 RECENT = 5
 FOREVER = 1 << 30
-#: Simulated rests of a season: an estimate then lies within 0.03 of the exact chance, six standard errors away.
+#: Rests of a season to draw if there are more: an estimate then lies within 0.03 of the exact chance, six standard errors away.
 DRAWS = 10_000
 
 
@@ -99,42 +100,52 @@ def race_prediction_features(race_result: DataFrame, race_schedule: DataFrame, q
     )
 
 
-def _chances(points: np.ndarray, left: int, seed: int, draws: int = DRAWS) -> np.ndarray:
+@functools.lru_cache(maxsize=256)
+def _rests(rounds: int, left: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each of `rounds` rounds is repeated in the `left` later ones, and how likely each such rest is.
+
+    All rests are listed if there are at most DRAWS, else as many are drawn. They are the same for every season.
+    """
+    if math.comb(rounds + left - 1, left) > DRAWS:
+        drawn = np.random.default_rng(rounds * 1000 + left).multinomial(left, np.full(rounds, 1 / rounds), size=DRAWS)
+        return drawn.astype(float), np.full(DRAWS, 1 / DRAWS)
+    picks = np.array(list(itertools.combinations_with_replacement(range(rounds), left)), dtype=int)
+    counts = np.zeros((len(picks), rounds))
+    np.add.at(counts, (np.arange(len(picks))[:, None], picks), 1)
+    orders = np.append(0, np.log(np.arange(1, left + 1)).cumsum())
+    likely = np.exp(orders[left] - orders[counts.astype(int)].sum(axis=1) - left * math.log(rounds))
+    return counts, likely / likely.sum()
+
+
+def _chances(points: np.ndarray, left: int) -> np.ndarray:
     """Each driver's chance to end with most points if `left` more rounds repeat rows of `points` (round, driver)."""
-    rounds, drivers = points.shape
     total = points.sum(axis=0)
-    if not left:
-        best = total == total.max()
-        return best / best.sum()
-    rng, won, done = np.random.default_rng(seed), np.zeros(drivers), 0
-    while done < draws:
-        n = min(draws - done, max(1, (1 << 20) // drivers))
-        final = total + rng.multinomial(left, np.full(rounds, 1 / rounds), size=n) @ points
+    # Who stays behind the leader even if every later round repeats their best one against the leader has no chance.
+    leader = total.argmax()
+    able = total - total[leader] + left * (points - points[:, [leader]]).max(axis=0) >= 0
+    counts, likely = _rests(len(points), left)
+    chances, step = np.zeros(len(total)), max(1, (1 << 20) // able.sum())
+    for i in range(0, len(counts), step):
+        final = total[able] + counts[i : i + step] @ points[:, able]
         best = final == final.max(axis=1, keepdims=True)
-        won += (best / best.sum(axis=1, keepdims=True)).sum(axis=0)
-        done += n
-    return won / draws
+        chances[able] += (likely[i : i + step] / best.sum(axis=1)) @ best
+    return chances
 
 
 def _season_chances(season: pd.DataFrame) -> pd.DataFrame:
     """Chances after every round of one season, from rows (series, season, round, driverId, micropoints)."""
-    series, year = season["series"].iloc[0], season["season"].iloc[0]
+    numbers, at = np.unique(season["round"].to_numpy(), return_inverse=True)
+    codes, drivers = pd.factorize(season["driverId"])
     # Whole millionths of a point stay exact in doubles, so level drivers are found level.
-    table = season.pivot(index="round", columns="driverId", values="micropoints").sort_index()
-    raced = table.notna().cummax().to_numpy()
-    points = table.fillna(0).to_numpy(dtype=float)
-
-    def after_each_round() -> Iterator[pd.DataFrame]:
-        for i, number in enumerate(table.index):
-            here = raced[i]
-            so_far = points[: i + 1, here]
-            seed = zlib.crc32(f"{series}/{year}/{number}".encode())
-            yield pd.DataFrame({
-                "series": series, "season": year, "round": number, "driver_id": table.columns[here],
-                "total_points": so_far.sum(axis=0) / 1e6, "title_chance": _chances(so_far, len(table) - i - 1, seed),
-            })
-
-    return pd.concat(after_each_round(), ignore_index=True)
+    points, raced = np.zeros((len(numbers), len(drivers))), np.zeros((len(numbers), len(drivers)), dtype=bool)
+    points[at, codes], raced[at, codes] = season["micropoints"], True
+    raced = np.logical_or.accumulate(raced)
+    rounds, who = np.nonzero(raced)
+    return pd.DataFrame({
+        "series": season["series"].iloc[0], "season": season["season"].iloc[0], "round": numbers[rounds], "driver_id": drivers.to_numpy()[who],
+        "total_points": points.cumsum(axis=0)[raced] / 1e6,
+        "title_chance": np.concatenate([_chances(points[: i + 1, here], len(numbers) - i - 1) for i, here in enumerate(raced)]),
+    })
 
 
 def title_chances(race_result: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ import datetime as dt
 import itertools
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.operators.forecasts import race_prediction_features, title_chances
+from pitwall.operators.forecasts import _chances, race_prediction_features, title_chances
 from pitwall.plans import forecasts as jobs
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
@@ -63,3 +64,13 @@ def test_chances_match_all_possible_rests_of_a_season(spark):
 def test_chances_of_a_round_add_up(spark, mid_root):
     sums = jobs.title_chances_job(spark, mid_root).groupBy("series", "season", "round").agg(F.sum("title_chance").alias("s"))
     assert sums.where("abs(s - 1) > 1e-9").count() == 0 and sums.count() > 0
+
+
+def test_chances_are_exact_when_all_rests_can_be_listed():
+    """Made-up season: two of five rounds are left; the third driver can only draw level if both repeat round 3."""
+    points = np.array([[10, 0, 0], [0, 10, 0], [8, 0, 9]], dtype=float)
+    want = np.zeros(3)
+    for rest in itertools.product(range(3), repeat=2):
+        best = (final := points.sum(axis=0) + points[list(rest)].sum(axis=0)) == final.max()
+        want += best / best.sum() / 9
+    assert _chances(points, 2) == pytest.approx(want, abs=1e-12)
