@@ -19,13 +19,28 @@ from pitwall.sources.landed import (
 )
 
 
+#: Landed columns that decide keys, current rows or what is checked.
+CHECKED_COLUMNS = {
+    RACE_RESULT: {"series", "season", "round", "driverId", "constructorId", "raceResultId", "raceName", "status", "load_ts"},
+    DRIVER_ROSTER: {"series", "season", "driverId", "driverKeyId", "dateOfBirth", "load_ts"},
+    CONSTRUCTOR_ROSTER: {"series", "season", "constructorId", "constructorKeyId", "load_ts"},
+    PIT_STOP: {"series", "season", "round", "driverId", "stop", "pitstopId", "load_ts"},
+}
+
+
+def _read_checked(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A landed table whose other columns are NULL, so that they are neither read nor moved."""
+    table = read_landed(spark, root, name)
+    keep = CHECKED_COLUMNS[name]
+    return table.select(*[f.name if f.name in keep else F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema])
+
+
 def core_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The five core tables, built lazily from the landed tables."""
-    rr = read_landed(spark, root, RACE_RESULT)
-    drivers = warehouse.dim_driver(read_landed(spark, root, DRIVER_ROSTER))
-    teams = warehouse.dim_constructors(read_landed(spark, root, CONSTRUCTOR_ROSTER))
-    stops = warehouse.dim_pitstop(read_landed(spark, root, PIT_STOP))
-    results = warehouse.dim_race_result(warehouse.typed_current_results(rr), drivers, teams)
+    """The five core tables, built lazily from the landed tables. Columns that no check reads are NULL."""
+    drivers = warehouse.dim_driver(_read_checked(spark, root, DRIVER_ROSTER))
+    teams = warehouse.dim_constructors(_read_checked(spark, root, CONSTRUCTOR_ROSTER))
+    stops = warehouse.dim_pitstop(_read_checked(spark, root, PIT_STOP))
+    results = warehouse.dim_race_result(warehouse.typed_current_results(_read_checked(spark, root, RACE_RESULT)), drivers, teams)
     return {
         "dim_driver": drivers,
         "dim_constructors": teams,

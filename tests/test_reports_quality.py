@@ -46,3 +46,9 @@ def test_suite_from_dimensions_equals_suite_of_separate_checks(spark, mid_root):
     combined = qo.suite_from_dimensions(t["dim_driver"], t["dim_constructors"], t["dim_pitstop"], t["dim_race_result"])
     separate = qo.quality_suite(t, quality._orphans(spark, mid_root))
     assert sorted(combined.collect()) == sorted(separate.collect())
+
+
+def test_columns_that_no_check_reads_are_left_out(spark, small_root):
+    tables = quality.core_tables(spark, small_root)
+    for table, column in [("dim_pitstop", "duration"), ("dim_driver", "driver_name"), ("dim_race_result", "points")]:
+        assert tables[table].where(f"{column} is not null").isEmpty() and not tables[table].isEmpty()
