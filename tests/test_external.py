@@ -4,11 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pitwall.plans import external
 from pitwall.sources.landed import read_landed
 from tests.compare import assert_same_rows
 
 
+@pytest.fixture(autouse=True)
+def drop_external_tables(spark):
+    """External tables belong to the whole session; other tests publish theirs elsewhere. Dropping one keeps its files."""
+    yield
+    for table in spark.catalog.listTables():
+        if table.name.endswith("_ext") and not table.isTemporary:
+            spark.sql(f"DROP TABLE {table.name}")
+
+
 def test_tables_match_check_sql_and_views_hold_the_landed_rows(spark, small_root, tmp_path):
     got = external.external_season_tables_job(spark, small_root, str(tmp_path))
     assert assert_same_rows(got, external.EXTERNAL_SEASON_TABLES_SQL, small_root) > 0

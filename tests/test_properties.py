@@ -68,7 +68,7 @@ def test_season_refresh_is_idempotent(spark, mid_root):
     rr = read_landed(spark, mid_root, "race_result")
     out = lake.season_refresh_job(spark, mid_root)
     assert out.count() == rr.count()
-    assert sorted(out.collect()) == sorted(rr.select(*lake.SEASON_REFRESH_COLUMNS).collect())
+    assert sorted(out.collect()) == sorted(rr.collect())
 
 
 def test_upsert_twice_changes_nothing(spark, mid_root):
