@@ -624,10 +624,19 @@ def upsert_results(landed: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def upsert_feed_results_job(spark: SparkSession, root: str, landed_path: str | None = None) -> DataFrame:
-    """Feed results merged into the landed results table, written by season."""
+    """Feed results merged into the landed results table.
+
+    A table at `landed_path` has a folder per series and season, since ingests replace
+    single ones there. A new table of this run's own has one per season: every series
+    adds folders otherwise, which take far longer to write than their few rows.
+    """
     incoming = flatten.flatten_race_results(read_feed(spark, root))
     merged = upsert_results(read_landed(spark, root, RACE_RESULT), incoming)
-    return land(merged, "race_result_merged", landed_path).select(*UPSERT_COLUMNS)
+    if landed_path:
+        return land(merged, "race_result_merged", landed_path).select(*UPSERT_COLUMNS)
+    path = run_folder(f"{warehouse_dir(spark)}/landed", "race_result_merged")
+    sink_parquet_partitioned(merged, path, ["season"])
+    return spark.read.schema(merged.schema).parquet(path).select(*UPSERT_COLUMNS)
 
 
 UPSERT_FEED_RESULTS_SQL = f"""

@@ -63,6 +63,12 @@ def test_merged_results_feed_the_standings(spark, small_root):
     assert driver_standings_job(spark, folder).count() >= driver_standings_job(spark, small_root).count() > 0
 
 
+def test_merged_results_have_no_folder_per_series(spark, small_root):
+    """Series grow in number with the results, and each folder takes time to write."""
+    files = upsert_feed_results_job(spark, small_root).inputFiles()
+    assert files and all("/season=" in f and "series=" not in f for f in files)
+
+
 def test_a_rerun_empties_a_season_that_has_no_rows_any_more(spark):
     folder = tempfile.mkdtemp(prefix="pitwall-land-")
     other = (9, "t + é", *document(1, BODY)[2:])
