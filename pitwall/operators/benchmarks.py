@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from pitwall.operators.current import current_results, latest_per_key
 from pitwall.operators.ratings import ROUND_KEY, placed_results
 
 CUBE = ["series", "season", "circuit_id", "constructor_id"]
+#: Results that one task of the cube takes. Each becomes a row for every combination of columns, so this bounds the task's memory.
+CUBE_ROWS = 25_000
 
 
 def dashboard_cube(race_result: DataFrame, race_schedule: DataFrame) -> DataFrame:
@@ -17,7 +21,9 @@ def dashboard_cube(race_result: DataFrame, race_schedule: DataFrame) -> DataFram
 
     `grouped_by` names the columns that a row is for; the others are NULL. The first
     result of a race, and of a team in a race, is marked beforehand. Races are then
-    plain sums of marks, which leaves drivers as the only distinct count.
+    plain sums of marks. A driver's results lie in one task, which adds them up for
+    each combination first, so drivers are counted without moving them again. The
+    number of tasks grows with the results.
     """
     results = current_results(race_result, ["constructorId", "position", "points"]).select(
         *ROUND_KEY, F.col("driverId").alias("driver_id"), F.col("constructorId").alias("constructor_id"),
@@ -31,13 +37,29 @@ def dashboard_cube(race_result: DataFrame, race_schedule: DataFrame) -> DataFram
         "first_of_race": (F.row_number().over(in_race) == 1).cast("int"),
         "first_of_team": (team.isNull() | ~team.eqNullSafe(F.struct("constructor_id"))).cast("int"),
     })
-    races = F.when(F.grouping("constructor_id") == 0, F.sum("first_of_team")).otherwise(F.sum("first_of_race"))
-    return marked.cube(*CUBE).agg(
-        F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in CUBE]).alias("grouped_by"),
-        F.count(F.lit(1)).alias("entries"), races.alias("races"), F.count_distinct("driver_id").alias("drivers"),
-        F.count_if(F.col("position") == 1).alias("wins"), F.count_if(is_podium(F.col("position"))).alias("podiums"),
-        F.sum("points").cast("double").alias("points"), F.avg("position").alias("avg_finish"),
-    ).select("grouped_by", *CUBE, "entries", "races", "drivers", "wins", "podiums", "points", "avg_finish")
+    spark = race_result.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, race_result.count() // CUBE_ROWS + 1)
+    # Several groups of drivers for each task, so that tasks get about equal shares.
+    groups = marked.withColumn("drivers", F.pmod(F.hash("driver_id"), F.lit(8 * tasks))).repartition(tasks, "drivers")
+    subsets = [[c for c in CUBE if c in chosen] for n in range(len(CUBE) + 1) for chosen in itertools.combinations(CUBE, n)]
+    combinations = F.inline(F.array(*[F.struct(
+        F.lit(",".join(subset)).alias("grouped_by"),
+        *[(F.col(c) if c in subset else F.lit(None).cast(marked.schema[c].dataType)).alias(c) for c in CUBE],
+        F.col("first_of_team" if "constructor_id" in subset else "first_of_race").alias("races"),
+    ) for subset in subsets]))
+    keys, sums = ["grouped_by", *CUBE], ["entries", "races", "wins", "podiums", "points", "positions", "placed"]
+    rows = groups.select(
+        "drivers", "driver_id", F.lit(1).alias("entries"), (F.col("position") == 1).cast("int").alias("wins"),
+        is_podium(F.col("position")).cast("int").alias("podiums"), "points", F.col("position").alias("positions"),
+        F.col("position").isNotNull().cast("int").alias("placed"), combinations,
+    )
+    per_driver = rows.groupBy("drivers", "driver_id", *keys).agg(*[F.sum(c).alias(c) for c in sums])
+    per_group = per_driver.groupBy("drivers", *keys).agg(F.count("driver_id").alias("n_drivers"), *[F.sum(c).alias(c) for c in sums])
+    totals = per_group.repartition(tasks, *keys).groupBy(*keys).agg(F.sum("n_drivers").alias("drivers"), *[F.sum(c).alias(c) for c in sums])
+    return totals.select(
+        *keys, "entries", "races", "drivers", F.coalesce("wins", F.lit(0)).alias("wins"), F.coalesce("podiums", F.lit(0)).alias("podiums"),
+        F.col("points").cast("double").alias("points"), F.try_divide("positions", "placed").alias("avg_finish"),
+    )
 
 
 def driver_age_benchmarks(race_result: DataFrame, driver_roster: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pitwall.operators import ratings
+from pitwall.operators import benchmarks, ratings
 from pitwall.operators.ratings import car_driver_split, driver_strength_ratings
 from pitwall.plans import benchmarks as jobs
 from tests.compare import assert_same_rows
@@ -27,6 +28,18 @@ def results(spark, races):
     return spark.createDataFrame(rows, "series string, season int, round int, driverId string, constructorId string, position string, status string, load_ts timestamp, raceResultId int")
 
 
+def test_the_cube_takes_more_tasks_for_more_results(spark, monkeypatch):
+    """However many results there are, a task takes a bounded share of them."""
+    monkeypatch.setattr(benchmarks, "CUBE_ROWS", 10, raising=False)
+    race_result = results(spark, some_races()).withColumn("points", F.lit("1.5"))
+    schedule = spark.createDataFrame([], "raceScheduleId int, series string, season int, round int, circuitId string, load_ts timestamp")
+    cube = benchmarks.dashboard_cube(race_result, schedule)
+    entries = race_result.count()
+    assert cube.rdd.getNumPartitions() >= entries / 10
+    total = cube.where("grouped_by = ''").first()
+    assert (total.entries, total.races, total.drivers, total.points) == (entries, 30, 8, 1.5 * entries)
+
+
 def some_races():
     """Races of eight drivers; one always wins, one has no position, two tie now and then."""
     rng = np.random.default_rng(5)
