@@ -1,9 +1,10 @@
 """Strengths of drivers and cars, fitted to all results at once.
 
-Both ratings are regularised regressions with one number per driver or car, so
-Spark's optimiser fits them: each step sums the slope over all tasks, and only the
-numbers themselves are held by the driver program. A fit is accepted once its slope
-shows how near the exact solution it is; else it is fitted again more closely.
+Both ratings are regularised regressions with one number per driver or car. Spark's
+optimiser fits strengths: each step sums the slope over all tasks, and only the numbers
+themselves are held by the driver program. The split of drivers and cars is a linear
+system, which is solved in tables, so no list of numbers leaves the tasks. A fit is
+accepted once its slope shows how near the exact solution it is.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,6 +106,35 @@ def driver_strength_ratings(race_result: DataFrame, within: float = WITHIN) -> D
     return totals.join(places, "driver_id").join(values, "place").select("driver_id", "comparisons", "wins", F.exp("value").alias("strength"))
 
 
+def _solved(subjects: DataFrame, links: DataFrame, within: float) -> DataFrame:
+    """(place, value) that solve (results + 1) * value + the sum of `shared` * the other's value = total, for every subject.
+
+    `subjects` has place, results and total; `links` has place, other and shared, the
+    results that both have in common. The method of conjugate gradients keeps its numbers
+    in one row per subject and takes only sums out of the tasks; merge joins keep the
+    rows from being gathered for a broadcast at every step. Each subject's own weight
+    exceeds those of its links by 1, so no value is further from the exact one than the
+    greatest rest of any equation.
+    """
+    weight = F.col("results") + 1
+    total = F.col("total")
+    state = subjects.select("place", weight.alias("weight"), F.lit(0.0).alias("value"), total.alias("rest"), (total / weight).alias("step"))
+    size, steepest = state.agg(F.sum(F.col("rest") ** 2 / F.col("weight")), F.coalesce(F.max(F.abs("rest")), F.lit(0.0))).first()
+    for _ in range(STEPS):
+        if steepest <= within:
+            return state.select("place", "value")
+        pulls = links.join(state.select(F.col("place").alias("other"), "step").hint("merge"), "other").groupBy("place").agg(F.sum(F.col("shared") * F.col("step")).alias("pull"))
+        state = state.join(pulls.hint("merge"), "place").withColumn("image", F.col("weight") * F.col("step") + F.col("pull")).drop("pull").checkpoint()
+        length = size / state.agg(F.sum(F.col("step") * F.col("image"))).first()[0]
+        state = state.select(
+            "place", "weight", (F.col("value") + length * F.col("step")).alias("value"), (F.col("rest") - length * F.col("image")).alias("rest"), "step"
+        )
+        before = size
+        size, steepest = state.agg(F.sum(F.col("rest") ** 2 / F.col("weight")), F.max(F.abs("rest"))).first()
+        state = state.withColumn("step", F.col("rest") / F.col("weight") + size / before * F.col("step"))
+    raise ArithmeticError(f"the split did not settle: an equation is still {steepest} off")
+
+
 def car_driver_split(race_result: DataFrame, within: float = WITHIN / 10) -> DataFrame:
     """What each driver and each car add to the share of rivals beaten.
 
@@ -122,21 +151,21 @@ def car_driver_split(race_result: DataFrame, within: float = WITHIN / 10) -> Dat
     ).where("others > 0")
     driver = F.struct(F.lit("driver").alias("kind"), F.lit(None).cast("string").alias("series"), F.lit(None).cast("int").alias("season"), F.col("driver_id").alias("subject_id"))
     car = F.struct(F.lit("car").alias("kind"), "series", "season", F.col("constructorId").alias("subject_id"))
-    shares = shares.select(driver.alias("driver"), car.alias("car"), (F.col("behind") / F.col("others") - 0.5).alias("label")).checkpoint()
-    totals = shares.select(F.explode(F.array("driver", "car")).alias("subject"), "label").groupBy("subject").agg(F.count(F.lit(1)).alias("results"))
-    places = _numbered(totals.select("subject")).checkpoint()
-    size = places.count()
-    columns = ["subject.kind", "subject.series", "subject.season", "subject.subject_id", "results"]
-    if not size:
-        return totals.select(*columns, F.lit(None).cast("double").alias("expected_share"))
-    examples = shares
-    for side in ("driver", "car"):
-        # Whole structs are compared as text, since their nulls must match.
-        examples = examples.withColumn("_key", F.to_json(side)).join(places.select(F.to_json("subject").alias("_key"), F.col("place").alias(f"{side}_place")), "_key").drop("_key")
-    examples = examples.select(
-        "label", F.lit(1.0).alias("weight"), F.array_sort(F.array("driver_place", "car_place")).alias("places"), F.array(F.lit(1.0), F.lit(1.0)).alias("signs")
+    # Subjects are compared as text, since their nulls must match. A driver's results in one car count together.
+    pairs = shares.groupBy(F.to_json(driver).alias("driver"), F.to_json(car).alias("car")).agg(
+        F.count(F.lit(1)).alias("shared"), F.sum(F.col("behind") / F.col("others") - 0.5).alias("total")
     ).checkpoint()
-    # Linear regression divides its penalty by the labels' deviation.
-    values = _fitted(LinearRegression(solver="l-bfgs"), F.stddev("label") / F.sum("weight"), F.col("prediction"), examples, size, within)
-    rated = places.join(values, "place").select(F.to_json("subject").alias("_key"), (F.col("value") + 0.5).alias("expected_share"))
-    return totals.withColumn("_key", F.to_json("subject")).join(rated, "_key").select(*columns, "expected_share")
+    each = F.explode(F.array("driver", "car")).alias("subject")
+    subjects = pairs.select(each, "shared", "total").groupBy("subject").agg(F.sum("shared").alias("results"), F.sum("total").alias("total"))
+    subjects = subjects.withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    links = pairs
+    for side in ("driver", "car"):
+        links = links.join(subjects.select(F.col("subject").alias(side), F.col("place").alias(f"{side}_place")).hint("merge"), side).drop(side)
+    ways = F.inline(F.array(*[F.struct(F.col(f"{x}_place").alias("place"), F.col(f"{y}_place").alias("other")) for x, y in (("driver", "car"), ("car", "driver"))]))
+    rated = subjects.join(_solved(subjects, links.select(ways, "shared").checkpoint(), within).hint("merge"), "place").select(
+        F.from_json("subject", "kind string, series string, season int, subject_id string").alias("subject"), "results", "value"
+    )
+    # In the exact solution drivers and cars have equal sums, so what is left of a difference is shared out.
+    side = F.when(F.col("subject.kind") == "driver", 1).otherwise(-1)
+    apart = rated.agg(F.avg(side * F.col("value"))).first()[0] or 0.0
+    return rated.select("subject.*", "results", (F.col("value") - side * apart + 0.5).alias("expected_share"))

@@ -95,6 +95,17 @@ def exact_split(races):
     return {n: (int(x[:, i].sum()), 0.5 + float(found[i])) for i, n in enumerate(names)}
 
 
+def test_split_is_solved_in_tables(spark, monkeypatch):
+    """No list with a number for every subject passes through the driver program, as the optimiser's does."""
+
+    def gathered(*_):
+        raise AssertionError("the optimiser holds all numbers in one place")
+
+    monkeypatch.setattr(ratings, "_fitted", gathered)
+    sums = dict(car_driver_split(results(spark, some_races())).groupBy("kind").agg(F.sum(F.col("expected_share") - 0.5)).collect())
+    assert sums["driver"] == pytest.approx(sums["car"], abs=1e-9)
+
+
 @pytest.mark.parametrize("races", [some_races(), [(2000, [("a", "x", "1"), ("b", "x", "1")])]], ids=["season", "one tie"])
 def test_split_matches_an_exact_solver(spark, races):
     got = {tuple(r)[:4]: tuple(r)[4:] for r in car_driver_split(results(spark, races)).collect()}
