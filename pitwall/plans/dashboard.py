@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.operators.marts import result_facts
 from pitwall.operators.numbering import number_lines
 from pitwall.plans import marts
 from pitwall.session import run_folder, warehouse_dir
+from pitwall.sources.landed import RACE_RESULT, read_landed
 
 #: Page: its report's job, its subject, its value, and its order before ties are settled.
 PAGES = {
@@ -33,12 +35,14 @@ def publish_page(report: DataFrame, order: list[str], folder: str) -> DataFrame:
 
 
 def dashboard_pages_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Publish all pages below `folder` and list their lines."""
+    """Publish all pages below `folder` and list their lines. Current results are picked once for all pages."""
     folder = folder or run_folder(f"{warehouse_dir(spark)}/dashboard", "pages")
+    result_facts(read_landed(spark, root, RACE_RESULT)).write.parquet(f"{folder}/facts")
+    facts = spark.read.parquet(f"{folder}/facts")
     listed = []
     for page, (job, subject, value, order) in PAGES.items():
         ties = [subject, "race_name"] if page == "pitstop" else [subject]
-        lines = publish_page(job(spark, root), [*order, *ties], f"{folder}/{page}")
+        lines = publish_page(job(spark, root, facts), [*order, *ties], f"{folder}/{page}")
         listed.append(lines.select(
             F.lit(page).alias("page"), "series", "line", "season", (F.col("round") if page == "pitstop" else F.lit(None)).cast("int").alias("round"),
             F.col(subject).alias("subject"), F.col(value).cast("double").alias("value"),

@@ -21,11 +21,11 @@ _RESULT_FACTS = (
 )
 
 
-def driver_standings_job(spark: SparkSession, root: str) -> DataFrame:
+def driver_standings_job(spark: SparkSession, root: str, facts: DataFrame | None = None) -> DataFrame:
     """Season standings of rostered drivers, materialized as `driver_standings`."""
     rr = read_landed(spark, root, RACE_RESULT)
     drivers = warehouse.dim_driver(read_landed(spark, root, DRIVER_ROSTER))
-    return materialize_table(marts.driver_standings(rr, drivers), "driver_standings")
+    return materialize_table(marts.driver_standings(rr, drivers, facts), "driver_standings")
 
 
 DRIVER_STANDINGS_SQL = f"""
@@ -56,11 +56,11 @@ FROM s
 """
 
 
-def constructor_standings_job(spark: SparkSession, root: str) -> DataFrame:
+def constructor_standings_job(spark: SparkSession, root: str, facts: DataFrame | None = None) -> DataFrame:
     """Season standings of rostered teams, materialized as `constructor_standings`."""
     rr = read_landed(spark, root, RACE_RESULT)
     teams = warehouse.dim_constructors(read_landed(spark, root, CONSTRUCTOR_ROSTER))
-    return materialize_table(marts.constructor_standings(rr, teams), "constructor_standings")
+    return materialize_table(marts.constructor_standings(rr, teams, facts), "constructor_standings")
 
 
 CONSTRUCTOR_STANDINGS_SQL = f"""
@@ -83,11 +83,11 @@ FROM s
 """
 
 
-def pitstop_performance_job(spark: SparkSession, root: str) -> DataFrame:
+def pitstop_performance_job(spark: SparkSession, root: str, facts: DataFrame | None = None) -> DataFrame:
     """Per race and team pit-stop report, materialized as `pitstop_performance`."""
     rr = read_landed(spark, root, RACE_RESULT)
     ps = read_landed(spark, root, PIT_STOP)
-    return materialize_table(marts.pitstop_performance(rr, ps), "pitstop_performance")
+    return materialize_table(marts.pitstop_performance(rr, ps, facts), "pitstop_performance")
 
 
 PITSTOP_PERFORMANCE_SQL = f"""

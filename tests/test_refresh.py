@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.operators import marts
 from pitwall.operators.numbering import number_lines
 from pitwall.plans import dashboard, refresh
 from pitwall.sources import versions
@@ -58,3 +59,12 @@ def test_lines_run_on_over_partitions(spark, tmp_path):
     for g in ("a", "b", None):
         rows = sorted((r.line, -r.v) for r in got if r.g == g)
         assert [line for line, _ in rows] == list(range(1, len(rows) + 1)) and [v for _, v in rows] == sorted(v for _, v in rows)
+
+
+def test_pages_pick_current_results_once(spark, small_root, monkeypatch):
+    """All three pages share the current results, which cost a pass over every landed row."""
+    picked = []
+    pick = marts.current_results
+    monkeypatch.setattr(marts, "current_results", lambda *args: picked.append(1) or pick(*args))
+    assert dashboard.dashboard_pages_job(spark, small_root).count() > 0
+    assert len(picked) == 1
