@@ -117,8 +117,12 @@ DIM_RACE_RESULT_SQL = q.DIM_RACE_RESULT
 
 def fct_race_data_job(spark: SparkSession, root: str) -> DataFrame:
     """Race fact: current results expanded to their own race's stops."""
-    stops = warehouse.dim_pitstop(read_landed(spark, root, PIT_STOP))
-    return materialize_table(warehouse.fct_race_data(build_dim_race_result(spark, root), stops), "fct_race_data")
+    drivers = warehouse.dim_driver(read_landed(spark, root, DRIVER_ROSTER))
+    constructors = warehouse.dim_constructors(read_landed(spark, root, CONSTRUCTOR_ROSTER))
+    fact = warehouse.fct_race_data_from_landed(
+        read_landed(spark, root, RACE_RESULT), read_landed(spark, root, PIT_STOP), drivers, constructors
+    )
+    return materialize_table(fact, "fct_race_data")
 
 
 FCT_RACE_DATA_SQL = q.FCT_RACE_DATA

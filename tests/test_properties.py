@@ -125,3 +125,16 @@ def test_weighted_fact_does_not_depend_on_input_partitioning(spark, mid_root):
     )
     cols = ["series", "season", "round", "race_resultid", "driver_id", "status", "fact_rows", "stop_micros"]
     assert sorted(a.select(*cols).collect()) == sorted(b.select(*cols).collect())
+
+
+def test_results_are_shuffled_once_for_both_rosters(spark, small_root):
+    results = read_landed(spark, small_root, "race_result")
+    drivers = warehouse.dim_driver(read_landed(spark, small_root, "driver_roster"), current=True)
+    teams = warehouse.dim_constructors(read_landed(spark, small_root, "constructor_roster"), current=True)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = _plan(warehouse.dim_race_result(warehouse.typed_current_results(results, current=True), drivers, teams))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found.count("Exchange hashpartitioning") == 3  # results and the two rosters
