@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from pitwall.operators import flatten, marts, warehouse
+from pitwall.operators import flatten, marts, quality, warehouse
 from pitwall.operators.lake import lake_race_results
 from pitwall.plans import feed, lake
 from pitwall.sources.landed import read_landed
@@ -138,3 +138,16 @@ def test_results_are_shuffled_once_for_both_rosters(spark, small_root):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert found.count("Exchange hashpartitioning") == 3  # results and the two rosters
+
+
+def test_checks_move_result_keys_as_bytes(spark, small_root, tmp_path):
+    """The join with stops takes the digest in bytes, not as text with all other keys."""
+    drivers = warehouse.dim_driver(read_landed(spark, small_root, "driver_roster"), current=True)
+    teams = warehouse.dim_constructors(read_landed(spark, small_root, "constructor_roster"), current=True)
+    stops = warehouse.dim_pitstop(read_landed(spark, small_root, "pit_stop"), current=True)
+    types = {"season": "int", "round": "int"}
+    rows = spark.range(1).select(*[F.col("id").cast(types.get(c, "string")).alias(c) for c in warehouse.DIM_RACE_RESULT_COLUMNS])
+    rows.write.parquet(str(tmp_path / "results"))
+    results = spark.read.parquet(str(tmp_path / "results"))
+    found = _plan(quality.suite_from_dimensions(drivers, teams, stops, results))
+    assert found.index("unhex(race_result_sk") > found.index("Join")
