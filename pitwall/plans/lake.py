@@ -18,7 +18,7 @@ from pitwall.operators.staging import project_rename, season_text
 from pitwall.plans import sqltext as q
 from pitwall.session import run_folder, warehouse_dir
 from pitwall.sources.landed import RACE_RESULT, RACE_SCHEDULE, read_landed
-from pitwall.sources.sinks import has_rows, materialize_view, partition_manifest, sink_parquet_partitioned
+from pitwall.sources.sinks import create_parquet_partitioned, has_rows, materialize_view, partition_manifest, sink_parquet_partitioned
 
 MONTH_PARTITIONS = ["year", "month"]
 SEASON_PARTITIONS = ["series", "season"]
@@ -155,7 +155,7 @@ def season_refresh_job(
         series, season = first["series"], first["season"]
     path = published_path or run_folder(f"{warehouse_dir(spark)}/published", "race_result")
     if not has_rows(spark, path):
-        sink_parquet_partitioned(landed, path, SEASON_PARTITIONS)
+        create_parquet_partitioned(landed, path, SEASON_PARTITIONS)
     publish_season(landed, path, series, season)
     return spark.read.schema(landed.schema).option("basePath", path).parquet(path).select(*landed.columns)
 

@@ -54,6 +54,15 @@ def sink_parquet_partitioned(df: DataFrame, path: str, partition_cols: list[str]
     )
 
 
+def create_parquet_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """First write of a partitioned table, where `path` holds no rows yet.
+
+    All rows of a value of the first partition column are written together, so
+    its whole folder is published by one rename instead of one per partition.
+    """
+    df.hint("rebalance", partition_cols[0]).write.mode("append").partitionBy(*partition_cols).parquet(path)
+
+
 def has_rows(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table with rows is stored at `path`; only a missing or empty folder counts as none."""
     try:

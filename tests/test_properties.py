@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pitwall.operators import flatten, marts, quality, warehouse
 from pitwall.operators.lake import lake_race_results
 from pitwall.plans import feed, lake
+from pitwall.sources import sinks
 from pitwall.sources.landed import read_landed
 
 
@@ -151,3 +152,14 @@ def test_checks_move_result_keys_as_bytes(spark, small_root, tmp_path):
     results = spark.read.parquet(str(tmp_path / "results"))
     found = _plan(quality.suite_from_dimensions(drivers, teams, stops, results))
     assert found.index("unhex(race_result_sk") > found.index("Join")
+
+
+def test_first_publication_writes_each_series_in_one_task(spark, small_root, tmp_path):
+    """A series' folder then moves to the new table as a whole, however many seasons it holds."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.create_parquet_partitioned(read_landed(spark, small_root, "race_result"), str(tmp_path / "t"), lake.SEASON_PARTITIONS)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for series in (tmp_path / "t").glob("series=*"):
+        assert len({file.name.split("-")[1] for file in series.rglob("part-*.parquet")}) == 1
