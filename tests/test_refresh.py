@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.operators import marts
+from pitwall.operators import marts, warehouse
 from pitwall.operators.numbering import number_lines
 from pitwall.plans import dashboard, refresh
 from pitwall.sources import versions
@@ -68,3 +68,13 @@ def test_pages_pick_current_results_once(spark, small_root, monkeypatch):
     monkeypatch.setattr(marts, "current_results", lambda *args: picked.append(1) or pick(*args))
     assert dashboard.dashboard_pages_job(spark, small_root).count() > 0
     assert len(picked) == 1
+
+
+def test_refresh_picks_current_rows_only_while_merging(spark, small_root, tmp_path, monkeypatch):
+    """Merged tables hold one row per key, and every further pick would shuffle them whole."""
+    picked = []
+    for module in (marts, warehouse):
+        for name in ("current_results", "current_stops", "current_drivers", "current_constructors"):
+            monkeypatch.setattr(module, name, lambda df, *_: picked.append(1) or df, raising=False)
+    assert refresh.warehouse_refresh_job(spark, small_root, str(tmp_path / "core")).count() > 0
+    assert not picked
