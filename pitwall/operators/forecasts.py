@@ -28,19 +28,10 @@ def _first_day_after(micros: Column) -> Column:
     return (F.floor((micros - F.lit(CLOSING)) / F.lit(MICROS_PER_DAY)) + 1).cast("int")
 
 
-def _known_results(race_result: DataFrame, days: DataFrame) -> DataFrame:
-    """Every version of every result, with the race days [since, until) on which it was the one to go by."""
-    versions = race_result.where(F.col("load_ts").isNotNull()).withColumn("_at", epoch_micros(race_result, "load_ts"))
-    versions = versions.groupBy(*RESULT_KEY, "_at").agg(
-        F.min_by(F.struct("constructorId", "position"), F.struct("raceResultId", "status")).alias("_row")
-    )
-    following = F.lead("_at").over(Window.partitionBy(*RESULT_KEY).orderBy("_at"))
-    versions = versions.select(*RESULT_KEY, "_row.*", "_at", following.alias("_next")).join(days, RACE)
-    return versions.select(
-        *RESULT_KEY, F.col("constructorId").alias("constructor_id"), "day", "circuit", parse_int("position").alias("position"),
-        F.greatest(F.col("day") + 1, _first_day_after(F.col("_at"))).alias("since"),
-        F.coalesce(_first_day_after(F.col("_next")), F.lit(FOREVER)).alias("until"),
-    ).where("since < until")
+def _versions(df: DataFrame, then_smallest: list[str], columns: list[str]) -> DataFrame:
+    """Rows per race entry that were the latest at some closing time, with the first such day in `since`."""
+    landed = df.withColumn("since", _first_day_after(epoch_micros(df, "load_ts")))
+    return latest_per_key(landed, [*RESULT_KEY, "since"], "load_ts", then_smallest, columns)
 
 
 def _mean(positions: Column) -> Column:
@@ -48,55 +39,72 @@ def _mean(positions: Column) -> Column:
     return F.when(F.size(positions) > 0, total / F.size(positions))
 
 
+def _known_on(rows: Column, day: Column, *conditions) -> Column:
+    """Positions among `rows` that were known on `day`, in the order of `rows`."""
+    rows = F.filter(rows, lambda r: (r.since <= day) & (day < r.until) & r.position.isNotNull())
+    for holds in conditions:
+        rows = F.filter(rows, holds)
+    return F.transform(rows, lambda r: r.position)
+
+
 def race_prediction_features(race_result: DataFrame, race_schedule: DataFrame, qualifying: DataFrame) -> DataFrame:
     """One row per current race entry: its finish, and what was known at 10:00 on race day.
 
     Later corrections of earlier races are left out until they land, so a model
     trained on these rows sees what it will see in use. Entries of races without
-    a day in the schedule are left out. A driver's career and a team's season are
+    a day in the schedule are left out. A team's season and a driver's career are
     each gathered in one row, whose size the racing calendar bounds.
+
+    Results move three times: to pick their versions, to meet the rest of their
+    season, and to meet the rest of their driver's career.
     """
-    days = latest_per_key(race_schedule, RACE, "load_ts", ["raceScheduleId"], ["raceDate", "circuitId"]).select(
+    days = latest_per_key(race_schedule.dropna(subset=RACE), RACE, "load_ts", ["raceScheduleId"], ["raceDate", "circuitId"]).select(
         *RACE, F.unix_date(parse_date("raceDate")).alias("day"), F.col("circuitId").alias("circuit")
     ).where("day is not null")
-    entries = current_results(race_result, ["constructorId", "position"]).join(days, RACE).select(
-        *RESULT_KEY, F.col("constructorId").alias("constructor_id"), parse_int("position").alias("finish"), "day", "circuit"
+    calendars = days.groupBy("series", "season").agg(
+        F.map_from_entries(F.collect_list(F.struct("round", F.struct("day", "circuit")))).alias("calendar")
     )
-    known = _known_results(race_result, days)
-
-    def on_day(day: Column, *conditions) -> Column:
-        """Positions that were known on `day`, latest race first."""
-        rows = F.filter("known", lambda r: (r.since <= day) & (day < r.until) & r.position.isNotNull())
-        for holds in conditions:
-            rows = F.filter(rows, holds)
-        return F.transform(rows, lambda r: r.position)
-
-    careers = known.groupBy("driverId").agg(
-        F.sort_array(F.collect_list(F.struct("day", *RACE, "circuit", "position", "since", "until")), asc=False).alias("known")
+    results = _versions(race_result, ["raceResultId", "status"], ["constructorId", "position"]).select(
+        *RESULT_KEY, "since", F.lit(False).alias("qualifying"), parse_int("position").alias("position"), F.col("constructorId").alias("constructor_id")
+    )
+    grid = _versions(qualifying.dropna(subset=RESULT_KEY), ["qualifyingResultId"], ["position"]).select(
+        *RESULT_KEY, "since", F.lit(True).alias("qualifying"), parse_int("position").alias("position"), F.lit(None).cast("string").alias("constructor_id")
+    )
+    # Partitioned by season, rows meet their calendar, qualifying and team without moving again.
+    rows = results.union(grid).repartition("series", "season").join(calendars, ["series", "season"])
+    rows = rows.withColumn("_race", F.try_element_at("calendar", F.col("round"))).where("_race is not null").select(
+        *RESULT_KEY, "since", "qualifying", "position", "constructor_id", "_race.*"
     )
-    starts = entries.groupBy("driverId").agg(F.collect_set(F.struct("day", "circuit")).alias("starts"))
-    form = starts.join(careers, "driverId").select("driverId", F.explode(F.transform("starts", lambda s: F.struct(
-        s.day.alias("day"), s.circuit.alias("circuit"),
-        F.size(F.filter("known", lambda r: (r.since <= s.day) & (s.day < r.until))).cast("long").alias("starts"),
-        _mean(F.slice(on_day(s.day), 1, RECENT)).alias("recent_finish"),
-        _mean(on_day(s.day, lambda r: r.circuit == s.circuit)).alias("circuit_finish"),
-    ))).alias("_form")).select("driverId", "_form.*")
-
-    team = ["series", "season", "constructor_id"]
-    seasons = known.groupBy(*team).agg(F.collect_list(F.struct("position", "since", "until")).alias("known"))
-    races = entries.groupBy(*team).agg(F.collect_set("day").alias("days"))
-    teams = races.join(seasons, team).select(*team, F.explode(F.transform("days", lambda d: F.struct(
-        d.alias("day"), _mean(on_day(d)).alias("team_finish")
-    ))).alias("_form")).select(*team, "_form.*")
-
-    early = qualifying.join(days.select(*RACE, "day"), RACE).where(_first_day_after(epoch_micros(qualifying, "load_ts")) <= F.col("day"))
-    grid = latest_per_key(early, RESULT_KEY, "load_ts", ["qualifyingResultId"], ["position"]).select(
-        *RESULT_KEY, parse_int("position").alias("qualifying_position")
+    following = F.lead("since").over(Window.partitionBy(*RESULT_KEY, "qualifying").orderBy("since"))
+    rows = rows.withColumn("until", F.coalesce(following, F.lit(FOREVER)))
+    early = F.when(F.col("qualifying") & (F.col("since") <= F.col("day")), F.struct("since", "position"))
+    rows = rows.withColumn("qualifying_position", F.max(early).over(Window.partitionBy(*RESULT_KEY))["position"]).where("not qualifying")
+
+    # A result counts from the day after its race; one without a landing time never does.
+    rows = rows.withColumn("since", F.when(F.col("since").isNotNull(), F.greatest("since", F.col("day") + 1)))
+    current = F.col("until") == FOREVER
+    rows = rows.where(current | (F.col("since") < F.col("until")))
+    team = F.collect_list(F.struct("position", "since", "until")).over(Window.partitionBy("series", "season", "constructor_id"))
+    rows = rows.withColumn("_team", team).withColumn(
+        "team_finish", F.when(current & F.col("constructor_id").isNotNull(), _mean(_known_on(F.col("_team"), F.col("day"))))
+    )
+
+    # Entries without a driver have no career in common.
+    unnamed = F.when(F.col("driverId").isNull(), F.struct(*RACE)).alias("_unnamed")
+    entry = F.when(current, F.struct("constructor_id", "qualifying_position", "team_finish")).alias("entry")
+    careers = rows.groupBy("driverId", unnamed).agg(
+        F.sort_array(F.collect_list(F.struct("day", *RACE, "circuit", "position", "since", "until", entry)), asc=False).alias("known")
     )
-    found = entries.join(grid, RESULT_KEY, "left").join(form, ["driverId", "day", "circuit"], "left").join(teams, [*team, "day"], "left")
-    return found.select(
-        *RACE, F.col("driverId").alias("driver_id"), "constructor_id", "finish", "qualifying_position",
-        F.coalesce("starts", F.lit(0).cast("long")).alias("starts"), "recent_finish", "circuit_finish", "team_finish",
+    known = F.col("known")
+    return careers.select(F.col("driverId").alias("driver_id"), F.inline(F.transform(F.filter(known, lambda r: r.entry.isNotNull()), lambda e: F.struct(
+        *(e[c].alias(c) for c in RACE), e.entry.constructor_id.alias("constructor_id"), e.position.alias("finish"),
+        e.entry.qualifying_position.alias("qualifying_position"),
+        F.size(F.filter(known, lambda r: (r.since <= e.day) & (e.day < r.until))).cast("long").alias("starts"),
+        _mean(F.slice(_known_on(known, e.day), 1, RECENT)).alias("recent_finish"),
+        _mean(_known_on(known, e.day, lambda r: r.circuit == e.circuit)).alias("circuit_finish"),
+        e.entry.team_finish.alias("team_finish"),
+    )))).select(
+        *RACE, "driver_id", "constructor_id", "finish", "qualifying_position", "starts", "recent_finish", "circuit_finish", "team_finish"
     )
 
 

@@ -41,6 +41,18 @@ def test_a_correction_counts_only_once_it_has_landed(spark):
     ]
 
 
+def test_features_read_each_table_once(spark, mid_root):
+    """Without broadcasts, as on large tables: results and qualifying are neither read nor picked repeatedly."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.race_prediction_features_job(spark, mid_root)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("FileScan parquet") == 3
+    assert plan.count("Exchange hashpartitioning") <= 6
+
+
 def test_chances_match_all_possible_rests_of_a_season(spark):
     """Made-up season of five rounds; ann and bob can end level."""
     points = {"ann": [10, 0, 6, 0, 10], "bob": [0, 10, 4, 10, 0], "cid": [None, 6, 6, 6, None]}
